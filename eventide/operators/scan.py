@@ -7,7 +7,7 @@ window partitioned by the key alone would send a hot key, which may hold a
 large share of all rows, to a single task. Here the key's sequence is cut into
 chunks (for example by minute of arrival); each chunk is scanned in its own
 task, a small summary per chunk is scanned per key, and the carried value is
-joined back. Max and min are associative, so the result is exact.
+joined back. Max, min and sum are associative, so the result is exact.
 """
 
 from __future__ import annotations
@@ -17,7 +17,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_AGG = {"max": (F.max, F.greatest), "min": (F.min, F.least)}
+def _add(a: Column, b: Column) -> Column:
+    return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+
+
+_AGG = {"max": (F.max, F.greatest), "min": (F.min, F.least), "sum": (F.sum, _add)}
 
 
 def running_agg(
