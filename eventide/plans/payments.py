@@ -10,7 +10,7 @@ timestamp is an integer of epoch milliseconds. Redelivered copies of one
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import is_nan_safe_gt, is_nan_safe_lt, java_string, parse_double, parse_long
@@ -196,3 +196,85 @@ def payments_quality_hourly(spark: SparkSession, root: str) -> DataFrame:
         "hour_start", "rows", "messages", (F.col("rows") - F.col("messages")).alias("copies"),
         "invalid", "repeated_values",
     )
+
+
+TYPED_COLUMNS = ["kpartition", "koffset", "id", "type", "volume", "ts", "event_ts", "event_date", "msg_key", "arrival_ts"]
+
+
+def write_typed_payments(decoded: DataFrame, table_path: str, quarantine_path: str) -> None:
+    """Write valid messages to a table partitioned by event date and set-aside
+    messages, with their raw value and reason, to a quarantine table.
+
+    Both writes replace only the partitions they touch (dynamic overwrite), so
+    rerunning over the same input leaves the tables unchanged.
+    """
+    valid = decoded.where("valid").withColumn("event_date", utc_date("event_ts"))
+    (valid.select(*TYPED_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(table_path))
+    bad = decoded.where(~F.col("valid")).withColumn("arrival_date", utc_date("arrival_ts"))
+    (bad.select("kpartition", "koffset", "msg_key", "value", "reason", "arrival_ts", "arrival_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("arrival_date").parquet(quarantine_path))
+
+
+def payments_typed_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Ingest the payments topic into a typed table partitioned by event date, with
+    unparsable messages quarantined; returns the typed table as written."""
+    from eventide.session import fresh_path
+
+    path = out_path or fresh_path(spark, "payments_typed")
+    decoded = decode_payments(distinct_messages(read_feed(spark, root, FEED)))
+    write_typed_payments(decoded, f"{path}/typed", f"{path}/quarantine")
+    return spark.read.parquet(f"{path}/typed").select(*TYPED_COLUMNS)
+
+
+def payments_parse_quarantine(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Decode every payments message; valid ones go to the typed table, set-aside
+    ones with their reason to the quarantine. Returns both, read back, as one frame."""
+    from eventide.session import fresh_path
+
+    path = out_path or fresh_path(spark, "payments_parse")
+    decoded = decode_payments(distinct_messages(read_feed(spark, root, FEED)))
+    write_typed_payments(decoded, f"{path}/typed", f"{path}/quarantine")
+    typed = spark.read.parquet(f"{path}/typed").select(
+        "kpartition", "koffset", F.lit(True).alias("valid"), "id", "type", "volume", "ts", "event_ts",
+        F.lit(None).cast("string").alias("reason"))
+    bad = spark.read.parquet(f"{path}/quarantine").select(
+        "kpartition", "koffset", F.lit(False).alias("valid"), F.lit(None).cast("string").alias("id"),
+        F.lit(None).cast("string").alias("type"), F.lit(None).cast("double").alias("volume"),
+        F.lit(None).cast("bigint").alias("ts"), F.lit(None).cast("timestamp").alias("event_ts"), "reason")
+    return typed.unionByName(bad)
+
+
+def payment_volume_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Approximate median and 99th percentile of finite volumes per UTC hour of event
+    time and lower-cased type (mergeable sketches, combined map-side)."""
+    p = valid_payments(read_feed(spark, root, FEED))
+    finite = ~F.isnan("volume") & (F.abs("volume") != F.lit(float("inf")))
+    p = p.where(finite)
+    q = F.percentile_approx("volume", [0.5, 0.99], accuracy)
+    return p.groupBy(utc_hour("event_ts").alias("hour_start"), F.lower("type").alias("type")).agg(
+        F.count(F.lit(1)).alias("n"), q.alias("_q")
+    ).select("hour_start", "type", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p99"))
+
+
+def payment_lag_quantiles_approx(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """How far payments arrive behind their event time, per UTC hour of arrival:
+    exact count and maximum, approximate median and 99th percentile."""
+    p = valid_payments(read_feed(spark, root, FEED)).withColumn(
+        "lag_ms", F.unix_millis("arrival_ts") - F.col("ts"))
+    q = F.percentile_approx("lag_ms", [0.5, 0.99], accuracy)
+    return p.groupBy(utc_hour("arrival_ts").alias("hour_start")).agg(
+        F.count(F.lit(1)).alias("n"), F.max("lag_ms").alias("max_lag_ms"), q.alias("_q")
+    ).select("hour_start", "n", "max_lag_ms", F.col("_q")[0].alias("p50_lag_ms"), F.col("_q")[1].alias("p99_lag_ms"))
+
+
+def top_accounts_hourly(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """Per UTC hour of arrival, the ``k`` message keys with most messages (count
+    descending, then key in binary order), to watch hot keys."""
+    msgs = distinct_messages(read_feed(spark, root, FEED)).where(F.col("msg_key").isNotNull())
+    counts = msgs.groupBy(utc_hour("arrival_ts").alias("hour_start"), "msg_key").agg(
+        F.count(F.lit(1)).alias("messages"))
+    w = Window.partitionBy("hour_start").orderBy(F.col("messages").desc(), F.col("msg_key").cast("binary"))
+    return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
+        "hour_start", "rank", "msg_key", "messages")
