@@ -25,9 +25,10 @@ TTL_MS = 300_000
 ORDER = ["arrival_ts", "kpartition", "koffset", "pos"]
 
 
-def decode_sightings(feed: DataFrame) -> DataFrame:
-    """Distinct messages with user_id, area list text and ``t_ms``/``ts``."""
-    msgs = distinct_messages(feed).where(F.col("value").isNotNull())
+def decode_sightings(feed: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Distinct messages with user_id, area list text and ``t_ms``/``ts``.
+    Streams drop copies upstream and pass ``dedupe=False``."""
+    msgs = (distinct_messages(feed) if dedupe else feed).where(F.col("value").isNotNull())
     parts = split_csv(strip_one_cr("value"), ["user_id", "area", "timestamp"])
     df = msgs.withColumn("_p", parts)
     micros = parse_utc_micros(F.col("_p.timestamp"))

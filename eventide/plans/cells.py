@@ -37,9 +37,10 @@ LABEL_SQL = """SELECT kpartition, koffset, imsi, lac,
 FROM __view__"""
 
 
-def cell_strings(feed: DataFrame, names=("imsi", "lac", "cell")) -> DataFrame:
-    """Distinct non-empty messages split into string fields; empty fields are null."""
-    msgs = distinct_messages(feed).where(F.col("value").isNotNull() & (F.col("value") != ""))
+def cell_strings(feed: DataFrame, names=("imsi", "lac", "cell"), dedupe: bool = True) -> DataFrame:
+    """Distinct non-empty messages split into string fields; empty fields are null.
+    Streams drop copies upstream and pass ``dedupe=False``."""
+    msgs = (distinct_messages(feed) if dedupe else feed).where(F.col("value").isNotNull() & (F.col("value") != ""))
     parts = split_csv(strip_one_cr("value"), list(names))
     out = msgs.withColumn("_p", parts)
     for n in names:
@@ -47,9 +48,9 @@ def cell_strings(feed: DataFrame, names=("imsi", "lac", "cell")) -> DataFrame:
     return out.drop("_p")
 
 
-def decode_readings(feed: DataFrame) -> DataFrame:
+def decode_readings(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Readings with a parsable event time: imsi, lac (32-bit int or null), event_ts."""
-    df = cell_strings(feed)
+    df = cell_strings(feed, dedupe=dedupe)
     micros = parse_utc_micros(F.col("cell"))
     return (
         df.withColumn("event_us", micros)
@@ -103,14 +104,11 @@ def subscribers_hourly_approx(spark: SparkSession, root: str, rsd: float = 0.01)
     )
 
 
-def declared_table(spark: SparkSession, root: str, decl: Declaration) -> DataFrame:
-    """Decode the declared topic's messages with the declared payload columns and
-    add the processing-time column from arrival time."""
-    feed = read_table(spark, root, FEED)
-    if decl.topic:
-        feed = feed.where(F.col("topic") == F.lit(decl.topic))
+def decode_declared(msgs: DataFrame, decl: Declaration) -> DataFrame:
+    """Decode messages (one per message id) with the declared payload columns and add
+    the processing-time column from arrival time. Works on batches and streams."""
     names = [n for n, _ in decl.payload_columns]
-    msgs = distinct_messages(feed).where(F.col("value").isNotNull() & (F.col("value") != ""))
+    msgs = msgs.where(F.col("value").isNotNull() & (F.col("value") != ""))
     out = msgs.withColumn("_p", split_csv(strip_one_cr("value"), names, sep=decl.delimiter))
     for n, t in decl.payload_columns:
         text = F.when(F.col(f"_p.{n}") != "", F.col(f"_p.{n}"))
@@ -120,17 +118,30 @@ def declared_table(spark: SparkSession, root: str, decl: Declaration) -> DataFra
     return out.select("kpartition", "koffset", *[n for n, _, _ in decl.columns])
 
 
+def declared_table(spark: SparkSession, root: str, decl: Declaration) -> DataFrame:
+    """Scan the declared topic's captured messages as the declared table."""
+    feed = read_table(spark, root, FEED)
+    if decl.topic:
+        feed = feed.where(F.col("topic") == F.lit(decl.topic))
+    return decode_declared(distinct_messages(feed), decl)
+
+
 def declared_table_echo(spark: SparkSession, root: str) -> DataFrame:
     """The table declared by 'cells_src' with its processing time."""
     decl = load_declaration(read_table(spark, root, "table_decls"), LABEL_DECL)
     return declared_table(spark, root, decl)
 
 
+def label_readings(readings: DataFrame) -> DataFrame:
+    """Label declared readings with the SQL CASE rule (batch or stream)."""
+    view = f"cells_src_{uuid.uuid4().hex[:8]}"
+    readings.createOrReplaceTempView(view)
+    return readings.sparkSession.sql(LABEL_SQL.replace("__view__", view))
+
+
 def labelled_readings(spark: SparkSession, root: str) -> DataFrame:
     """Readings of the declared table labelled by the SQL CASE rule."""
-    view = f"cells_src_{uuid.uuid4().hex[:8]}"
-    declared_table_echo(spark, root).createOrReplaceTempView(view)
-    return spark.sql(LABEL_SQL.replace("__view__", view))
+    return label_readings(declared_table_echo(spark, root))
 
 
 def declared_case_labels(spark: SparkSession, root: str, predicate=None, out_path: str | None = None) -> DataFrame:
