@@ -89,3 +89,35 @@ def type_route_reconcile(spark: SparkSession, root: str) -> DataFrame:
     msgs = routed.groupBy(outcome.alias("outcome")).agg(F.count(F.lit(1)).alias("rows"))
     copies = per_msg.agg(F.sum(F.col("_n") - 1).alias("rows")).select(F.lit("copy").alias("outcome"), "rows")
     return msgs.unionByName(copies).where(F.col("rows") > 0)
+
+
+# What the classify jobs return, as DuckDB SQL over views named after the tables.
+from eventide.functions.duckdb_sql import is_double_sql, java_double_sql, split_fields_sql, trimmed_sql  # noqa: E402
+
+_ROUTED_CTE = f"""msgs AS (SELECT topic, kpartition, koffset, count(*) AS n, any_value(value) AS value, any_value(arrival_ts) AS arrival_ts
+         FROM typed_feed GROUP BY topic, kpartition, koffset),
+parts AS (SELECT *, {split_fields_sql('value')} AS f FROM msgs),
+decoded AS (SELECT *, value IS NOT NULL AND value <> '' AND len(f) >= 3 AND {is_double_sql(trimmed_sql('f[3]'))} AS valid
+            FROM parts),
+routed AS (
+  SELECT *, f[1] AS id, f[2] AS type, TRY_CAST({trimmed_sql('f[3]')} AS DOUBLE) AS volume,
+         CASE WHEN lower(f[2]) = 'type1' THEN 'type1' WHEN lower(f[2]) = 'type2' THEN 'type2'
+              WHEN lower(f[2]) = 'type3' AND NOT isnan(TRY_CAST({trimmed_sql('f[3]')} AS DOUBLE))
+                   AND TRY_CAST({trimmed_sql('f[3]')} AS DOUBLE) >= 50 THEN 'type3'
+              WHEN lower(f[2]) = 'type3' THEN 'type4' ELSE 'main' END AS route
+  FROM decoded WHERE valid)"""
+
+TYPE_ROUTE_FILES_SQL = f"""WITH {_ROUTED_CTE}
+SELECT kpartition, koffset, route, 'type=' || type || ', volume=' || {java_double_sql('volume')} || ', id=' || id AS line
+FROM routed"""
+
+ROUTE_COUNTS_PER_WINDOW_SQL = f"""WITH {_ROUTED_CTE}
+SELECT make_timestamp((epoch_us(arrival_ts) // 30000000) * 30000000) AS window_start, route,
+       count(*) AS messages, sum(volume) AS volume_sum
+FROM routed GROUP BY ALL"""
+
+TYPE_ROUTE_RECONCILE_SQL = f"""WITH {_ROUTED_CTE}
+SELECT outcome, sum(rows)::BIGINT AS rows FROM (
+  SELECT route AS outcome, count(*) AS rows FROM routed GROUP BY 1
+  UNION ALL SELECT 'invalid', count(*) FROM decoded WHERE NOT valid
+  UNION ALL SELECT 'copy', sum(n - 1) FROM msgs) GROUP BY 1 HAVING sum(rows) > 0"""

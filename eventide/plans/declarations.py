@@ -11,3 +11,22 @@ from eventide.sources.feeds import read_table
 def declared_schemas(spark: SparkSession, root: str) -> DataFrame:
     """Ordered typed columns of every declaration; unknown type names are not accepted."""
     return declared_columns(read_table(spark, root, "table_decls"))
+
+
+# The declared column lists, as DuckDB SQL over a view named table_decls.
+DECLARED_SCHEMAS_SQL = r"""WITH latest AS (SELECT decl_name, prop_key, arg_max(prop_value, prop_seq) AS v FROM table_decls GROUP BY ALL),
+s AS (SELECT decl_name, CAST(regexp_extract(prop_key, '^schema\.(\d+)\.', 1) AS INTEGER) AS col_index,
+             regexp_extract(prop_key, '^schema\.\d+\.(name|type|proctime)$', 1) AS attr, v
+      FROM latest WHERE regexp_full_match(prop_key, 'schema\.\d+\.(name|type|proctime)')),
+w AS (SELECT decl_name, col_index, max(v) FILTER (WHERE attr = 'name') AS col_name,
+             max(v) FILTER (WHERE attr = 'type') AS type_name, max(v) FILTER (WHERE attr = 'proctime') AS pt
+      FROM s GROUP BY ALL)
+SELECT decl_name, col_index, col_name, type_name,
+       CASE upper(type_name) WHEN 'STRING' THEN 'string' WHEN 'INT' THEN 'int' WHEN 'INTEGER' THEN 'int'
+            WHEN 'BIGINT' THEN 'bigint' WHEN 'FLOAT' THEN 'float' WHEN 'DOUBLE' THEN 'double'
+            WHEN 'SQL_TIMESTAMP' THEN 'timestamp' WHEN 'TIMESTAMP' THEN 'timestamp' WHEN 'BOOLEAN' THEN 'boolean' END
+         AS spark_type,
+       upper(type_name) IN ('STRING', 'INT', 'INTEGER', 'BIGINT', 'FLOAT', 'DOUBLE', 'SQL_TIMESTAMP', 'TIMESTAMP', 'BOOLEAN')
+         AS accepted,
+       COALESCE(lower(pt) = 'true', false) AS proctime
+FROM w WHERE col_name IS NOT NULL"""

@@ -46,3 +46,8 @@ def feed_offset_merge(spark: SparkSession, root: str, table_path: str | None = N
         incoming = feed if incoming is None else incoming.unionByName(feed)
     merge_messages(spark, incoming, path)
     return read_message_table(spark, path).select(*COLUMNS)
+
+
+# What the merged message table holds, as DuckDB SQL over views named after the tables.
+FEED_OFFSET_MERGE_SQL = "SELECT DISTINCT topic, kpartition, koffset, msg_key, value, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts FROM (" + \
+    " UNION ALL ".join(f"SELECT * FROM {f}" for f in FEEDS) + ")"

@@ -278,3 +278,67 @@ def top_accounts_hourly(spark: SparkSession, root: str, k: int = 10) -> DataFram
     w = Window.partitionBy("hour_start").orderBy(F.col("messages").desc(), F.col("msg_key").cast("binary"))
     return counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k).select(
         "hour_start", "rank", "msg_key", "messages")
+
+
+# What the payment jobs return, as DuckDB SQL over views named after the tables.
+from eventide.functions.duckdb_sql import VALID_PAYMENTS_CTE, java_double_sql as _j  # noqa: E402
+
+_PATTERN_CTE = VALID_PAYMENTS_CTE + """,
+st AS (SELECT * FROM payments WHERE lower(type) = 'succeed' AND NOT isnan(volume) AND volume < 3),
+en AS (SELECT * FROM payments WHERE lower(type) = 'succeed' AND NOT isnan(volume) AND volume > 100),
+nx AS (
+  SELECT st.id, st.kpartition, st.koffset, st.ts, st.volume,
+         min((en.ts, en.kpartition, en.koffset, en.volume)) AS e
+  FROM st JOIN en ON en.id = st.id AND (en.ts, en.kpartition, en.koffset) > (st.ts, st.kpartition, st.koffset)
+  GROUP BY ALL),
+alerts AS (SELECT * FROM nx WHERE e[1] - ts < 20000)"""
+
+SMALL_THEN_LARGE_ALERTS_SQL = f"""WITH {_PATTERN_CTE}
+SELECT id, kpartition AS start_kpartition, koffset AS start_koffset, ts AS start_ts, volume AS start_volume,
+       e[2] AS end_kpartition, e[3] AS end_koffset, e[1] AS end_ts, e[4] AS end_volume,
+       id || ' made a warning in ' || CAST(ts AS VARCHAR) || ' -> ' || {_j('volume')} || ' and '
+          || CAST(e[1] AS VARCHAR) || ' -> ' || {_j('e[4]')} AS alert
+FROM alerts"""
+
+SMALL_THEN_LARGE_TIMEOUTS_SQL = f"""WITH {_PATTERN_CTE}
+SELECT st.id, st.kpartition, st.koffset, st.ts AS start_ts, st.volume AS start_volume, st.ts + 20000 AS timeout_ts
+FROM st LEFT JOIN alerts a ON a.kpartition = st.kpartition AND a.koffset = st.koffset
+WHERE a.koffset IS NULL"""
+
+ALERT_COUNTS_HOURLY_SQL = f"""WITH {_PATTERN_CTE}
+SELECT id, make_timestamp((ts // 3600000) * 3600000000) AS hour_start, count(*) AS alerts,
+       count(DISTINCT (e[2], e[3])) AS distinct_ends
+FROM alerts GROUP BY ALL"""
+
+ACCOUNT_ACTIVITY_DAILY_SQL = f"""WITH {VALID_PAYMENTS_CTE}
+SELECT id, CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS payments,
+       count(*) FILTER (WHERE lower(type) = 'succeed') AS successes,
+       COALESCE(sum(volume) FILTER (WHERE lower(type) = 'succeed' AND NOT isnan(volume) AND NOT isinf(volume)), 0.0)
+         AS success_volume,
+       count(*) FILTER (WHERE lower(type) = 'succeed' AND NOT isnan(volume) AND volume > 100) AS large
+FROM payments GROUP BY ALL"""
+
+PAYMENT_LATE_ROWS_SQL = f"""WITH {VALID_PAYMENTS_CTE},
+w AS (SELECT *, max(ts) OVER (ORDER BY arrival_ts, kpartition, koffset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS wm FROM payments)
+SELECT kpartition, koffset, id, ts, wm AS watermark_ms, wm - ts AS lag_ms FROM w WHERE ts < wm"""
+
+PAYMENTS_QUALITY_HOURLY_SQL = f"""WITH {VALID_PAYMENTS_CTE},
+r AS (SELECT make_timestamp((epoch_us(arrival_ts) // 3600000000) * 3600000000) AS hour_start, count(*) AS rows
+      FROM pay_feed GROUP BY 1),
+m AS (SELECT pm.arrival_ts, pm.value, p.koffset IS NOT NULL AS valid,
+             row_number() OVER (PARTITION BY pm.value ORDER BY pm.arrival_ts, pm.kpartition, pm.koffset) AS rn
+      FROM pay_msgs pm LEFT JOIN payments p ON p.kpartition = pm.kpartition AND p.koffset = pm.koffset),
+h AS (SELECT make_timestamp((epoch_us(arrival_ts) // 3600000000) * 3600000000) AS hour_start, count(*) AS messages,
+             count(*) FILTER (WHERE NOT valid) AS invalid,
+             count(*) FILTER (WHERE value IS NOT NULL AND value <> '' AND rn > 1) AS repeated_values
+      FROM m GROUP BY 1)
+SELECT r.hour_start, r.rows, h.messages, r.rows - h.messages AS copies, h.invalid, h.repeated_values
+FROM r JOIN h USING (hour_start)"""
+
+TOP_ACCOUNTS_HOURLY_SQL = """WITH m AS (SELECT DISTINCT topic, kpartition, koffset, msg_key, arrival_ts FROM pay_feed
+                                       WHERE msg_key IS NOT NULL),
+c AS (SELECT make_timestamp((epoch_us(arrival_ts) // 3600000000) * 3600000000) AS hour_start, msg_key,
+             count(*) AS messages FROM m GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY messages DESC, msg_key) AS rank FROM c)
+SELECT hour_start, CAST(rank AS INTEGER) AS rank, msg_key, messages FROM r WHERE rank <= 10"""

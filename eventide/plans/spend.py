@@ -89,3 +89,37 @@ def spike_then_drop_file_alerts(spark: SparkSession, root: str, out_path: str |
     alerts = spike_alerts(spike_then_drop(spend_messages(spark, root, whole_numbers=True)))
     alerts.select("alert").repartition(1).write.mode("overwrite").text(out_path or fresh_path(spark, "spend_alert_file"))
     return alerts
+
+
+# What the spend jobs return, as DuckDB SQL over views named after the tables.
+from eventide.functions.duckdb_sql import INTEGER_RE, is_double_sql, java_double_sql, split_fields_sql, trimmed_sql  # noqa: E402,E501
+
+
+def _spend_sql(whole_numbers: bool) -> str:
+    amount_ok = (f"regexp_full_match(f[2], '{INTEGER_RE}') AND TRY_CAST(f[2] AS INTEGER) IS NOT NULL"
+                 if whole_numbers else is_double_sql(trimmed_sql("f[2]")))
+    amount = "CAST(TRY_CAST(f[2] AS INTEGER) AS DOUBLE)" if whole_numbers else f"TRY_CAST({trimmed_sql('f[2]')} AS DOUBLE)"
+    return f"""msgs AS (SELECT DISTINCT topic, kpartition, koffset, value, arrival_ts FROM spend_feed),
+parts AS (SELECT *, {split_fields_sql('value')} AS f FROM msgs WHERE value IS NOT NULL AND value <> ''),
+v AS (SELECT kpartition, koffset, arrival_ts, f[1] AS id, {amount} AS amount FROM parts WHERE len(f) >= 3 AND {amount_ok}),
+st AS (SELECT * FROM v WHERE NOT isnan(amount) AND amount > 98),
+en AS (SELECT * FROM v WHERE NOT isnan(amount) AND amount < 3),
+nx AS (SELECT st.id, st.kpartition, st.koffset, st.arrival_ts, st.amount,
+              min((en.arrival_ts, en.kpartition, en.koffset, en.amount)) AS e
+       FROM st JOIN en ON en.id = st.id
+        AND (en.arrival_ts, en.kpartition, en.koffset) > (st.arrival_ts, st.kpartition, st.koffset)
+       GROUP BY ALL),
+alerts AS (SELECT * FROM nx WHERE epoch_us(e[1]) - epoch_us(arrival_ts) < 20000000)"""
+
+
+_ALERT_SELECT = f"""SELECT id, kpartition AS start_kpartition, koffset AS start_koffset, amount AS start_amount,
+       e[2] AS end_kpartition, e[3] AS end_koffset, e[4] AS end_amount,
+       id || '   ' || {java_double_sql('amount')} || '    ' || {java_double_sql('e[4]')} AS alert
+FROM alerts"""
+
+SPIKE_THEN_DROP_TOPIC_ALERTS_SQL = f"WITH {_spend_sql(False)}\n{_ALERT_SELECT}"
+SPIKE_THEN_DROP_FILE_ALERTS_SQL = f"WITH {_spend_sql(True)}\n{_ALERT_SELECT}"
+SPIKE_THEN_DROP_TIMEOUTS_SQL = f"""WITH {_spend_sql(False)}
+SELECT st.id, st.kpartition, st.koffset, st.amount AS start_amount,
+       make_timestamp(epoch_us(st.arrival_ts) + 20000000) AS timeout_ts
+FROM st LEFT JOIN alerts a ON a.kpartition = st.kpartition AND a.koffset = st.koffset WHERE a.koffset IS NULL"""

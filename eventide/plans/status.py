@@ -65,3 +65,20 @@ def status_route_files(spark: SparkSession, root: str, out_path: str | None = No
     routed = status_routes(msgs).select("kpartition", "koffset", "route", "line")
     write_routes(routed, out_path or fresh_path(spark, "status_routes"), routes=SIDE_ROUTES)
     return routed
+
+
+# What the status job returns, as DuckDB SQL over views named after the tables.
+from eventide.functions.duckdb_sql import (is_double_sql, is_long_sql, java_double_sql, split_fields_sql,  # noqa: E402
+                                           trimmed_sql)
+
+STATUS_ROUTE_FILES_SQL = f"""WITH msgs AS (SELECT DISTINCT topic, kpartition, koffset, value FROM status_feed),
+parts AS (SELECT *, {split_fields_sql('value')} AS f FROM msgs WHERE value IS NOT NULL AND value <> ''),
+v AS (SELECT kpartition, koffset, TRY_CAST(f[1] AS BIGINT) AS id,
+             TRY_CAST({trimmed_sql('f[2]')} AS DOUBLE) + 1 AS amount1, f[3] AS status
+      FROM parts WHERE len(f) >= 3 AND {is_long_sql('f[1]')} AND {is_double_sql(trimmed_sql('f[2]'))})
+SELECT kpartition, koffset,
+       CASE WHEN status = 'canceled' THEN 'canceled' WHEN status = 'waiting' THEN 'waiting'
+            WHEN status = 'succeed' AND NOT isnan(amount1) AND amount1 >= 50 THEN 'over50'
+            WHEN status = 'succeed' THEN 'below50' ELSE 'main' END AS route,
+       CAST(id AS VARCHAR) || ', ' || {java_double_sql('amount1')} || ', ' || status AS line
+FROM v"""
