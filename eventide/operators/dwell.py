@@ -15,7 +15,8 @@ smallest time since the visit began, so the whole state machine reduces to
 three running aggregates: the previous arrival (for expiry), the largest
 earlier time within the unexpired segment, and the running minimum since the
 visit began. Each is a chunked scan (:mod:`eventide.operators.scan`), so a
-single busy user or area is spread over many tasks.
+single busy user or area is spread over many tasks; each scan's input is
+checkpointed once, keeping the chain of scans linear in cost.
 """
 
 from __future__ import annotations
@@ -50,18 +51,18 @@ def dwell_time(
     if ttl_ms is not None:
         if arrival_ms is None:
             raise ValueError("expiry needs an arrival time column")
-        df = running_agg(df, keys, order, chunk, arrival_ms, "_dw_prev_arrival", how="max")
+        df = running_agg(df, keys, order, chunk, arrival_ms, "_dw_prev_arrival", how="max", materialize=True)
         df = df.withColumn(
             "_dw_expired",
             F.col("_dw_prev_arrival").isNotNull() & ((F.col(arrival_ms) - F.col("_dw_prev_arrival")) >= ttl_ms),
         )
         reset = "_dw_expired"
-    df = running_agg(df, keys, order, chunk, t_ms, "_dw_prev_t", how="max", reset=reset)
+    df = running_agg(df, keys, order, chunk, t_ms, "_dw_prev_t", how="max", reset=reset, materialize=True)
     df = df.withColumn(
         "visit_start", F.col("_dw_prev_t").isNull() | ((F.col(t_ms) - F.col("_dw_prev_t")) > gap_ms)
     )
     df = running_agg(df, keys, order, chunk, t_ms, "visit_first_ms", how="min", include_current=True,
-                     reset="visit_start")
+                     reset="visit_start", materialize=True)
     stay = F.when(~F.col("visit_start") & (F.col(t_ms) >= F.col("_dw_prev_t")),
                   F.col(t_ms) - F.col("visit_first_ms")).otherwise(F.lit(0))
     return df.withColumn("stay_ms", stay.cast("long")).drop("_dw_prev_arrival", "_dw_expired", "_dw_prev_t")

@@ -8,15 +8,22 @@ end is too late (or missing) time out at ``start_time + within``.
 
 Batch plan: keep only rows meeting either predicate, then find for each row the
 earliest later end row with a reverse running ``min`` over a struct that sorts
-by the key's order. The scan is chunked by time (see :mod:`eventide.operators.scan`),
-so one busy key is spread over many tasks, and no pairs are ever enumerated.
+by the key's order; no pairs are ever enumerated. Two layouts keep a busy key
+from landing in one task:
+
+* interval no longer than ``chunk_ms``: rows go to time buckets as wide as the
+  interval, and each end row is also copied into the previous bucket. Every end
+  a start can pair with is then in the start's bucket, so one window per
+  (key, bucket) finishes the job in a single shuffle;
+* longer intervals: a chunked scan (:mod:`eventide.operators.scan`) carries the
+  next end across chunks, which costs a summary and a join but no copies.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventide.operators.scan import running_agg
@@ -55,9 +62,18 @@ def followed_by(
             *[F.col(c).alias(c) for c in end_cols],
         ),
     )
-    scanned = running_agg(
-        cand, [key], list(order), "_pat_chunk", end_struct, "_pat_next", how="min", reverse=True
-    )
+    if within_ms <= chunk_ms:
+        bucket = F.floor(F.col(time_ms) / F.lit(within_ms))
+        cand = cand.withColumn(
+            "_pat_bucket", F.explode(F.when(F.col("_pat_end"), F.array(bucket, bucket - 1)).otherwise(F.array(bucket)))
+        )
+        w = (Window.partitionBy(key, "_pat_bucket").orderBy(*[F.col(c).desc() for c in order])
+             .rowsBetween(Window.unboundedPreceding, -1))
+        scanned = cand.withColumn("_pat_next", F.min(end_struct).over(w)).drop("_pat_bucket")
+    else:
+        scanned = running_agg(
+            cand, [key], list(order), "_pat_chunk", end_struct, "_pat_next", how="min", reverse=True
+        )
     starts = scanned.where(F.col("_pat_start"))
     matched = F.col("_pat_next").isNotNull() & ((F.col("_pat_next._t") - F.col(time_ms)) < F.lit(within_ms))
     out = starts.withColumn("matched", matched)

@@ -17,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from eventide.session import shared_dir
+
 def _add(a: Column, b: Column) -> Column:
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
@@ -35,6 +37,7 @@ def running_agg(
     include_current: bool = False,
     reset: str | None = None,
     reverse: bool = False,
+    materialize: bool = False,
 ) -> DataFrame:
     """Add ``out``: ``how`` of ``value`` over the earlier rows of each key.
 
@@ -44,6 +47,12 @@ def running_agg(
     row where that boolean column is true starts a new segment and the
     aggregate covers only its own segment. Keys must not be null. Nulls in
     ``value`` are ignored; ``out`` is null when nothing qualifies.
+
+    The rows feed both the per-chunk summary and the final join. With
+    ``materialize`` they are first hash-partitioned by (keys, chunk) and written
+    once with ``checkpoint()`` to the session's checkpoint folder, so the two
+    branches read that copy instead of recomputing the input, the windows need
+    no further shuffle, and a lost executor does not replay the lineage.
     """
     agg_fn, combine = _AGG[how]
     keys = list(keys)
@@ -54,6 +63,9 @@ def running_agg(
     v = F.col(value) if isinstance(value, str) else value
 
     rows = df.withColumn("_scan_v", v)
+    if materialize:
+        shared_dir(df.sparkSession)
+        rows = rows.repartition(*[F.col(c) for c in part]).checkpoint(eager=True)
     w_chunk = Window.partitionBy(*part).orderBy(*sort)
     if reset:
         rows = rows.withColumn(

@@ -28,13 +28,15 @@ ORDER = ["arrival_ts", "kpartition", "koffset", "pos"]
 def decode_sightings(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Distinct messages with user_id, area list text and ``t_ms``/``ts``.
     Streams drop copies upstream and pass ``dedupe=False``."""
-    msgs = (distinct_messages(feed) if dedupe else feed).where(F.col("value").isNotNull())
+    msgs = feed.where(F.col("value").isNotNull())
     parts = split_csv(strip_one_cr("value"), ["user_id", "area", "timestamp"])
     df = msgs.withColumn("_p", parts)
     micros = parse_utc_micros(F.col("_p.timestamp"))
+    df = df.select("topic", "kpartition", "koffset", "arrival_ts", F.col("_p.user_id").alias("user_id"),
+                   F.col("_p.area").alias("areas"), micros.alias("_us"))
+    df = distinct_messages(df) if dedupe else df
     return (
-        df.select("kpartition", "koffset", "arrival_ts", F.col("_p.user_id").alias("user_id"),
-                  F.col("_p.area").alias("areas"), micros.alias("_us"))
+        df.drop("topic")
         .where(F.col("user_id").isNotNull() & (F.col("user_id") != "") & F.col("_us").isNotNull())
         .withColumn("ts", F.timestamp_micros("_us"))
         .withColumn("t_ms", micros_to_millis("_us"))

@@ -40,24 +40,27 @@ FROM __view__"""
 def cell_strings(feed: DataFrame, names=("imsi", "lac", "cell"), dedupe: bool = True) -> DataFrame:
     """Distinct non-empty messages split into string fields; empty fields are null.
     Streams drop copies upstream and pass ``dedupe=False``."""
-    msgs = (distinct_messages(feed) if dedupe else feed).where(F.col("value").isNotNull() & (F.col("value") != ""))
+    msgs = feed.where(F.col("value").isNotNull() & (F.col("value") != ""))
     parts = split_csv(strip_one_cr("value"), list(names))
     out = msgs.withColumn("_p", parts)
     for n in names:
         out = out.withColumn(n, F.when(F.col(f"_p.{n}") != "", F.col(f"_p.{n}")))
-    return out.drop("_p")
+    out = out.drop("_p")
+    return distinct_messages(out) if dedupe else out
 
 
 def decode_readings(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Readings with a parsable event time: imsi, lac (32-bit int or null), event_ts."""
-    df = cell_strings(feed, dedupe=dedupe)
-    micros = parse_utc_micros(F.col("cell"))
-    return (
-        df.withColumn("event_us", micros)
-        .where(F.col("event_us").isNotNull())
-        .withColumn("event_ts", F.timestamp_micros("event_us"))
-        .withColumn("lac", parse_int(F.col("lac")))
+    msgs = feed.where(F.col("value").isNotNull() & (F.col("value") != ""))
+    parts = split_csv(strip_one_cr("value"), ["imsi", "lac", "cell"])
+    df = msgs.withColumn("_p", parts).select(
+        *feed.columns,
+        F.when(F.col("_p.imsi") != "", F.col("_p.imsi")).alias("imsi"),
+        parse_int(F.col("_p.lac")).alias("lac"),
+        parse_utc_micros(F.col("_p.cell")).alias("event_us"),
     )
+    df = distinct_messages(df) if dedupe else df
+    return df.where(F.col("event_us").isNotNull()).withColumn("event_ts", F.timestamp_micros("event_us"))
 
 
 def lac_window_sums(readings: DataFrame, size: str = WINDOW) -> DataFrame:
@@ -123,7 +126,7 @@ def declared_table(spark: SparkSession, root: str, decl: Declaration) -> DataFra
     feed = read_table(spark, root, FEED)
     if decl.topic:
         feed = feed.where(F.col("topic") == F.lit(decl.topic))
-    return decode_declared(distinct_messages(feed), decl)
+    return decode_declared(feed, decl).dropDuplicates(["kpartition", "koffset"])
 
 
 def declared_table_echo(spark: SparkSession, root: str) -> DataFrame:

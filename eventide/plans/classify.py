@@ -58,7 +58,7 @@ def type_line(type_col: Column, volume_col: Column, id_col: Column) -> Column:
 
 
 def routed_classify(spark: SparkSession, root: str) -> DataFrame:
-    msgs = decode_classify(distinct_messages(read_feed(spark, root, FEED))).where("valid")
+    msgs = distinct_messages(decode_classify(read_feed(spark, root, FEED))).where("valid")
     routed = type_routes(msgs)
     return routed.withColumn("line", type_line(F.col("type"), F.col("volume"), F.col("id")))
 

@@ -31,32 +31,43 @@ def decode_payments(feed: DataFrame) -> DataFrame:
     """Add ``valid, reason, id, type, volume, ts, event_ts`` to each feed row.
 
     Parsed fields are null for invalid rows; ``reason`` names the first defect.
+    Each step is its own column so the split and the parsers run once per row.
     """
-    fields = split_fields("value")
-    id_ = field(fields, 1)
-    volume = parse_double(field(fields, 3))
-    ts = parse_long(field(fields, 4))
+    df = feed.withColumn("_f", split_fields("value"))
+    df = df.withColumn("_id", field(F.col("_f"), 1)).withColumn(
+        "_vol", parse_double(field(F.col("_f"), 3))).withColumn("_ts", parse_long(field(F.col("_f"), 4)))
     reason = (
         F.when(F.col("value").isNull(), F.lit("null value"))
-        .when(F.size(fields) < 4, F.lit("fewer than 4 fields"))
-        .when(id_ == "", F.lit("empty id"))
-        .when(volume.isNull(), F.lit("volume is not a number"))
-        .when(ts.isNull(), F.lit("timestamp is not integer epoch ms"))
+        .when(F.size("_f") < 4, F.lit("fewer than 4 fields"))
+        .when(F.col("_id") == "", F.lit("empty id"))
+        .when(F.col("_vol").isNull(), F.lit("volume is not a number"))
+        .when(F.col("_ts").isNull(), F.lit("timestamp is not integer epoch ms"))
     )
-    df = feed.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
+    df = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
     keep = lambda c: F.when(F.col("valid"), c)
     return (
-        df.withColumn("id", keep(id_))
-        .withColumn("type", keep(field(fields, 2)))
-        .withColumn("volume", keep(volume))
-        .withColumn("ts", keep(ts))
+        df.withColumn("id", keep(F.col("_id")))
+        .withColumn("type", keep(field(F.col("_f"), 2)))
+        .withColumn("volume", keep(F.col("_vol")))
+        .withColumn("ts", keep(F.col("_ts")))
         .withColumn("event_ts", F.timestamp_millis(F.col("ts")))
+        .drop("_f", "_id", "_vol", "_ts")
     )
 
 
+def decoded_payments(feed: DataFrame) -> DataFrame:
+    """Every distinct message, decoded.
+
+    Decoding comes before copies collapse: the aggregation that drops copies then
+    hands plain columns to later filters, so the parsers run once per row
+    instead of being inlined again into each predicate.
+    """
+    return distinct_messages(decode_payments(feed))
+
+
 def valid_payments(feed: DataFrame) -> DataFrame:
     """Distinct valid payment messages with their parsed fields."""
-    return decode_payments(distinct_messages(feed)).where(F.col("valid"))
+    return decoded_payments(feed).where(F.col("valid"))
 
 
 def is_success(type_col: str = "type"):
@@ -163,7 +174,7 @@ def payment_late_rows(spark: SparkSession, root: str, delay_ms: int = WATERMARK_
 
 def payments_parse_quarantine_frame(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct payments message, decoded, with validity and the defect's name."""
-    d = decode_payments(distinct_messages(read_feed(spark, root, FEED)))
+    d = decoded_payments(read_feed(spark, root, FEED))
     return d.select("kpartition", "koffset", "valid", "id", "type", "volume", "ts", "event_ts", "reason")
 
 
@@ -172,7 +183,7 @@ def payments_quality_hourly(spark: SparkSession, root: str) -> DataFrame:
     messages repeating the payload of an earlier message anywhere in the feed."""
     feed = read_feed(spark, root, FEED)
     rows = feed.groupBy(utc_hour("arrival_ts").alias("hour_start")).agg(F.count(F.lit(1)).alias("rows"))
-    msgs = decode_payments(distinct_messages(feed))
+    msgs = decoded_payments(feed)
     nonempty = F.col("value").isNotNull() & (F.col("value") != "")
     # A payload repeats when an earlier message (arrival order) carried the same
     # non-empty value: every message of a value but its first. Counting firsts per
@@ -223,7 +234,7 @@ def payments_typed_table(spark: SparkSession, root: str, out_path: str | None =
     from eventide.session import fresh_path
 
     path = out_path or fresh_path(spark, "payments_typed")
-    decoded = decode_payments(distinct_messages(read_feed(spark, root, FEED)))
+    decoded = decoded_payments(read_feed(spark, root, FEED))
     write_typed_payments(decoded, f"{path}/typed", f"{path}/quarantine")
     return spark.read.parquet(f"{path}/typed").select(*TYPED_COLUMNS)
 
@@ -234,7 +245,7 @@ def payments_parse_quarantine(spark: SparkSession, root: str, out_path: str | No
     from eventide.session import fresh_path
 
     path = out_path or fresh_path(spark, "payments_parse")
-    decoded = decode_payments(distinct_messages(read_feed(spark, root, FEED)))
+    decoded = decoded_payments(read_feed(spark, root, FEED))
     write_typed_payments(decoded, f"{path}/typed", f"{path}/quarantine")
     typed = spark.read.parquet(f"{path}/typed").select(
         "kpartition", "koffset", F.lit(True).alias("valid"), "id", "type", "volume", "ts", "event_ts",

@@ -64,7 +64,7 @@ def spike_alerts(matches: DataFrame) -> DataFrame:
 
 
 def spend_messages(spark: SparkSession, root: str, whole_numbers: bool = False) -> DataFrame:
-    return decode_spend(distinct_messages(read_feed(spark, root, FEED)), whole_numbers).where("valid")
+    return distinct_messages(decode_spend(read_feed(spark, root, FEED), whole_numbers)).where("valid")
 
 
 def spike_then_drop_topic_alerts(spark: SparkSession, root: str, topic_path: str | None = None) -> DataFrame:

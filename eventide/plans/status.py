@@ -61,7 +61,7 @@ def status_line(id_col: Column, amount: Column, status: Column) -> Column:
 def status_route_files(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Route every valid status message (however late its event time); side routes are
     written to their own text folders, and all routed rows are returned."""
-    msgs = decode_status(distinct_messages(read_feed(spark, root, FEED))).where("valid")
+    msgs = distinct_messages(decode_status(read_feed(spark, root, FEED))).where("valid")
     routed = status_routes(msgs).select("kpartition", "koffset", "route", "line")
     write_routes(routed, out_path or fresh_path(spark, "status_routes"), routes=SIDE_ROUTES)
     return routed

@@ -66,7 +66,7 @@ def archive_stream(stream: DataFrame, out_path: str, checkpoint: str,
     checkpoint every 600 s; ``records_per_file`` caps file size.
     """
     msgs = drop_copies(stream).where((F.col("topic") == "archive_in") & (F.col("value") != ""))
-    d = decode_lenient(msgs, ARCHIVE_FIELDS, empty_string_null=True)
+    d = decode_lenient(msgs, ARCHIVE_FIELDS, empty_string_null=True, dedupe=False)
     lines = d.select(local_bucket("arrival_ts", ARCHIVE_ZONE, BUCKET_FORMAT).alias("bucket"),
                      join_fields([n for n, _ in ARCHIVE_FIELDS]).alias("line"))
     return (lines.writeStream.format("text").partitionBy("bucket").option("path", out_path)
