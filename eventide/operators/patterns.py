@@ -72,7 +72,8 @@ def followed_by(
         scanned = cand.withColumn("_pat_next", F.min(end_struct).over(w)).drop("_pat_bucket")
     else:
         scanned = running_agg(
-            cand, [key], list(order), "_pat_chunk", end_struct, "_pat_next", how="min", reverse=True
+            cand, [key], list(order), "_pat_chunk", end_struct, "_pat_next", how="min", reverse=True,
+            materialize=True,
         )
     starts = scanned.where(F.col("_pat_start"))
     matched = F.col("_pat_next").isNotNull() & ((F.col("_pat_next._t") - F.col(time_ms)) < F.lit(within_ms))

@@ -88,7 +88,8 @@ def cell_late_rows(spark: SparkSession, root: str, delay_us: int = WATERMARK_DEL
     before they arrived."""
     r = decode_readings(read_feed(spark, root, FEED))
     r = r.withColumn("_chunk", F.floor(F.unix_micros("arrival_ts") / F.lit(chunk_us)))
-    scanned = running_agg(r, [], ARRIVAL_ORDER, "_chunk", "event_us", "_max_before", how="max")
+    scanned = running_agg(r, [], ARRIVAL_ORDER, "_chunk", "event_us", "_max_before", how="max",
+                          materialize=True)
     wm = F.col("_max_before") - F.lit(delay_us)
     window_start = F.col("event_us") - F.pmod(F.col("event_us"), F.lit(WINDOW_US))
     return scanned.where(window_start + F.lit(WINDOW_US) <= wm).select(

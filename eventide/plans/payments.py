@@ -165,7 +165,7 @@ def payment_late_rows(spark: SparkSession, root: str, delay_ms: int = WATERMARK_
     marks as late: the largest earlier event time minus ``delay_ms`` exceeds theirs."""
     p = valid_payments(read_feed(spark, root, FEED))
     p = p.withColumn("_chunk", F.floor(epoch_millis("arrival_ts") / F.lit(chunk_ms)))
-    scanned = running_agg(p, [], ARRIVAL_ORDER, "_chunk", "ts", "_max_before", how="max")
+    scanned = running_agg(p, [], ARRIVAL_ORDER, "_chunk", "ts", "_max_before", how="max", materialize=True)
     wm = F.col("_max_before") - F.lit(delay_ms)
     return scanned.where(F.col("ts") < wm).select(
         "kpartition", "koffset", "id", "ts", wm.alias("watermark_ms"), (wm - F.col("ts")).alias("lag_ms")

@@ -8,9 +8,9 @@ with it; outputs are emitted once, in append mode.
   passes ``start + within``: by then every on-time row that could be its first
   later end has arrived. Rows behind the watermark may be missed, as in any
   live run.
-* :func:`dwell_stream` holds ``(first, last, touched)`` per (user, area) and
-  handles rows in arrival order; with a TTL, an arrival-time timer drops state
-  untouched for that long.
+* :func:`dwell_stream` holds ``(first, last, touched)`` per area for each user
+  and handles rows in arrival order; with a TTL, an arrival-time timer drops
+  areas untouched for that long.
 """
 
 from __future__ import annotations
@@ -89,8 +89,9 @@ def followed_by_stream(
             state.setTimeoutTimestamp(max(due, wm + 1))
         else:
             state.remove()
-        names = [key] + [f"start_{c}" for c in cols] + [f"end_{c}" for c in cols]
-        yield pd.DataFrame(out, columns=names)
+        if out:
+            names = [key] + [f"start_{c}" for c in cols] + [f"end_{c}" for c in cols]
+            yield pd.DataFrame(out, columns=names)
 
     slim = df.select(key, *cols, start_col, end_col, watermark_col)
     return slim.groupBy(key).applyInPandasWithState(
@@ -98,7 +99,7 @@ def followed_by_stream(
     )
 
 
-DWELL_STATE = "first bigint, last bigint, touched bigint"
+DWELL_STATE = "areas string"
 
 
 def dwell_stream(
@@ -107,39 +108,48 @@ def dwell_stream(
     ttl_ms: int | None = None,
     output_schema: str = "kpartition int, koffset bigint, pos int, user_id string, area string, ts timestamp, stay_ms bigint",
 ) -> DataFrame:
-    """Streaming dwell time per (user_id, area) token, in arrival order.
+    """Streaming dwell time per token, in arrival order.
 
-    ``tokens`` needs ``kpartition, koffset, pos, user_id, area, ts, t_ms,
-    arrival_ts`` and an arrival-time watermark (which drives the TTL timer).
+    State is kept per user as a map area -> (first, last, touched), so one call
+    handles all of a user's areas in a micro-batch. ``tokens`` needs
+    ``kpartition, koffset, pos, user_id, area, ts, t_ms, arrival_ts`` and an
+    arrival-time watermark, which drives the TTL timer: when it passes the
+    oldest ``touched + ttl``, expired areas are dropped.
     """
 
     def step(key_tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        areas = json.loads(state.get[0]) if state.exists else {}
+        wm = state.getCurrentWatermarkMs()
         if state.hasTimedOut:
+            areas = {a: v for a, v in areas.items() if v[2] + ttl_ms > wm}
+        else:
+            pdf = pd.concat(list(batches), ignore_index=True)
+            pdf = pdf.sort_values(["arrival_ts", "kpartition", "koffset", "pos"], kind="stable")
+            arrivals = (pdf["arrival_ts"].astype("int64") // 1_000_000).tolist()
+            stays = []
+            for area, t, arr in zip(pdf["area"].tolist(), pdf["t_ms"].tolist(), arrivals):
+                first, last, touched = areas.get(area, (None, None, None))
+                if ttl_ms is not None and touched is not None and arr - touched >= ttl_ms:
+                    first = last = None
+                if first is None or t - last > gap_ms:
+                    stay, first, last = 0, t, t
+                elif t - last >= 0:
+                    stay, last = t - first, t
+                elif t >= first:
+                    stay = 0
+                else:
+                    stay, first = 0, t
+                areas[area] = (first, last, arr)
+                stays.append(stay)
+            if len(pdf):
+                yield pdf.assign(stay_ms=stays)[["kpartition", "koffset", "pos", "user_id", "area", "ts", "stay_ms"]]
+        if not areas:
             state.remove()
             return
-        pdf = pd.concat(list(batches), ignore_index=True)
-        pdf = pdf.sort_values(["arrival_ts", "kpartition", "koffset", "pos"], kind="stable")
-        first, last, touched = state.get if state.exists else (None, None, None)
-        stays = []
-        arrivals = (pdf["arrival_ts"].astype("int64") // 1_000_000).tolist() if len(pdf) else []
-        for t, arr in zip(pdf["t_ms"].tolist(), arrivals):
-            if ttl_ms is not None and touched is not None and arr - touched >= ttl_ms:
-                first = last = None
-            if first is None or t - last > gap_ms:
-                stay, first, last = 0, t, t
-            elif t - last >= 0:
-                stay, last = t - first, t
-            elif t >= first:
-                stay = 0
-            else:
-                stay, first = 0, t
-            touched = arr
-            stays.append(stay)
-        state.update((first, last, touched))
+        state.update((json.dumps(areas),))
         if ttl_ms is not None:
-            state.setTimeoutTimestamp(max(touched + ttl_ms, state.getCurrentWatermarkMs() + 1))
-        yield pdf.assign(stay_ms=stays)[["kpartition", "koffset", "pos", "user_id", "area", "ts", "stay_ms"]]
+            state.setTimeoutTimestamp(max(min(v[2] for v in areas.values()) + ttl_ms, wm + 1))
 
     slim = tokens.select("kpartition", "koffset", "pos", "user_id", "area", "ts", "t_ms", "arrival_ts")
     timeout = GroupStateTimeout.EventTimeTimeout if ttl_ms is not None else GroupStateTimeout.NoTimeout
-    return slim.groupBy("user_id", "area").applyInPandasWithState(step, output_schema, DWELL_STATE, "append", timeout)
+    return slim.groupBy("user_id").applyInPandasWithState(step, output_schema, DWELL_STATE, "append", timeout)

@@ -67,3 +67,16 @@ def test_run_available_returns(spark):
     os.makedirs(_local(empty), exist_ok=True)
     run_available(jobs.ingest_lines(spark.readStream.text(empty), fresh_path(spark, "o"), fresh_path(spark, "c")), 60)
     assert time.time() - t0 < 60
+
+
+def test_dwell_stream_with_expiry_equals_batch(spark, data_dir):
+    from eventide.plans.areas import area_dwell_expiry
+
+    root = f"{data_dir}/sf0.001"
+    feed = read_feed(spark, root, "area_feed")
+    out = run_in_slices(spark, feed,
+                        lambda s, o, c: jobs.area_dwell_stream(feed_file_stream(spark, s), o, c, ttl_ms=300_000),
+                        ["2026-03-04", "2026-03-06"])
+    cols = ["kpartition", "koffset", "pos", "area", "stay_ms"]
+    got = sorted(map(tuple, spark.read.parquet(out).select(*cols).collect()))
+    assert got == sorted(map(tuple, area_dwell_expiry(spark, root).select(*cols).collect()))
