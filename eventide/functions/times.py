@@ -69,3 +69,12 @@ def local_bucket(ts: str | Column, zone: str, fmt: str = "yyyy-MM-dd--HH") -> Co
     """
     wall = F.convert_timezone(F.current_timezone(), F.lit(zone), col(ts).cast("timestamp_ntz"))
     return F.date_format(wall, fmt)
+
+
+def with_processing_time(df, name: str = "proctime", arrival_col: str | None = "arrival_ts"):
+    """Add a processing-time column: the recorded arrival time when the input has
+    one (exact on replays), else the micro-batch's current time."""
+    from pyspark.sql import functions as F
+
+    value = F.col(arrival_col) if arrival_col and arrival_col in df.columns else F.current_timestamp()
+    return df.withColumn(name, value)
