@@ -84,6 +84,18 @@ def spike_then_drop_timeouts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def spike_then_drop_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Per card and UTC hour of the spike's arrival: spikes that a drop followed in
+    time (alerts) and spikes that timed out, from one pass of the pattern."""
+    from eventide.functions.times import utc_hour
+
+    m = spike_then_drop(spend_messages(spark, root))
+    return m.groupBy("id", utc_hour("arrival_ts").alias("hour_start")).agg(
+        F.count(F.when(F.col("matched"), 1)).alias("alerts"),
+        F.count(F.when(~F.col("matched"), 1)).alias("timeouts"),
+    )
+
+
 def spike_then_drop_file_alerts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Whole-number spend lines in arrival order; alerts overwrite one text file."""
     alerts = spike_alerts(spike_then_drop(spend_messages(spark, root, whole_numbers=True)))
@@ -123,3 +135,8 @@ SPIKE_THEN_DROP_TIMEOUTS_SQL = f"""WITH {_spend_sql(False)}
 SELECT st.id, st.kpartition, st.koffset, st.amount AS start_amount,
        make_timestamp(epoch_us(st.arrival_ts) + 20000000) AS timeout_ts
 FROM st LEFT JOIN alerts a ON a.kpartition = st.kpartition AND a.koffset = st.koffset WHERE a.koffset IS NULL"""
+
+SPIKE_THEN_DROP_COUNTS_HOURLY_SQL = f"""WITH {_spend_sql(False)}
+SELECT st.id, make_timestamp((epoch_us(st.arrival_ts) // 3600000000) * 3600000000) AS hour_start,
+       count(a.koffset) AS alerts, count(*) - count(a.koffset) AS timeouts
+FROM st LEFT JOIN alerts a ON a.kpartition = st.kpartition AND a.koffset = st.koffset GROUP BY ALL"""
