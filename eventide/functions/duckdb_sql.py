@@ -77,3 +77,33 @@ payments AS (
          TRY_CAST(f[3] AS DOUBLE) AS volume, TRY_CAST(f[4] AS BIGINT) AS ts
   FROM pay_parts
   WHERE len(f) >= 4 AND f[1] <> '' AND {is_double_sql('f[3]')} AND {is_long_sql('f[4]')})"""
+
+# One CSV field: a quoted run with doubled quotes inside, or unquoted text (RE2 syntax).
+_CSV_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+DATETIME_RE = r"\d{4}-\d{2}-\d{2} ([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
+
+
+def csv_fields_sql(v: str) -> str:
+    """Fields of one CSV message (double-quote quoting), quotes removed.
+
+    A comma is put in front so every field, empty ones included, is a non-empty
+    match starting with its separator.
+    """
+    return (f"list_transform(regexp_extract_all(',' || {v}, '{_CSV_FIELD}', 1), "
+            "lambda x: CASE WHEN length(x) >= 2 AND x[1] = '\"' AND x[-1] = '\"' "
+            "THEN replace(x[2:-2], '\"\"', '\"') ELSE x END)")
+
+
+def strip_one_cr_sql(v: str) -> str:
+    return f"regexp_replace({v}, '\\r$', '')"
+
+
+def utc_micros_sql(c: str) -> str:
+    """'yyyy-MM-dd HH:mm:ss[.fraction]' in UTC to epoch microseconds; null unless valid."""
+    return (f"(CASE WHEN regexp_full_match({c}, '{DATETIME_RE}') AND TRY_CAST(substr({c}, 1, 10) AS DATE) IS NOT NULL "
+            f"THEN epoch_us(CAST(substr({c}, 1, 19) AS TIMESTAMP)) "
+            f"+ CAST(rpad(substr(COALESCE(NULLIF(split_part({c}, '.', 2), ''), '0'), 1, 6), 6, '0') AS BIGINT) END)")
+
+
+def int_sql(v: str) -> str:
+    return f"(CASE WHEN regexp_full_match({v}, '{INTEGER_RE}') THEN TRY_CAST({v} AS INTEGER) END)"

@@ -99,3 +99,16 @@ def area_daily_max_dwell(spark: SparkSession, root: str) -> DataFrame:
     return d.groupBy("user_id", "area", utc_date("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("sightings"), F.max("stay_ms").alias("max_stay_ms")
     )
+
+
+# What the exploded sightings are, as DuckDB SQL over a view named area_feed.
+from eventide.functions.duckdb_sql import csv_fields_sql, strip_one_cr_sql, utc_micros_sql  # noqa: E402
+
+EXPLODE_AREA_LISTS_SQL = f"""WITH msgs AS (SELECT DISTINCT topic, kpartition, koffset, value FROM area_feed WHERE value IS NOT NULL),
+parts AS (SELECT *, {csv_fields_sql(strip_one_cr_sql('value'))} AS f FROM msgs),
+s AS (SELECT kpartition, koffset, f[1] AS user_id, list_filter(string_split(f[2], '|'), lambda x: x <> '') AS tokens,
+             {utc_micros_sql('f[3]')} AS us FROM parts),
+k AS (SELECT * FROM s WHERE user_id IS NOT NULL AND user_id <> '' AND us IS NOT NULL AND len(tokens) > 0)
+SELECT kpartition, koffset, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS pos, user_id,
+       unnest(tokens) AS area, make_timestamp(us) AS ts
+FROM k"""

@@ -194,3 +194,25 @@ def insert_into_checked(spark: SparkSession, root: str, sink_path: str | None =
                      topic=decl.topic or SINK_DECL, path=path)
     checked.where("rejected").select("imsi", "window_start", "lac").write.mode("overwrite").parquet(f"{path}/rejected")
     return checked.select("imsi", "window_start", "lac", "rejected", "message")
+
+
+# What the reading jobs return, as DuckDB SQL over views named after the tables.
+from eventide.functions.duckdb_sql import csv_fields_sql, int_sql, strip_one_cr_sql, utc_micros_sql  # noqa: E402
+
+_READINGS_CTE = f"""msgs AS (SELECT DISTINCT topic, kpartition, koffset, value, arrival_ts FROM cell_feed
+         WHERE value IS NOT NULL AND value <> ''),
+parts AS (SELECT *, {csv_fields_sql(strip_one_cr_sql('value'))} AS f FROM msgs),
+readings AS (SELECT kpartition, koffset, arrival_ts, NULLIF(f[1], '') AS imsi, {int_sql('f[2]')} AS lac,
+                    {utc_micros_sql('f[3]')} AS us FROM parts),
+kept AS (SELECT * FROM readings WHERE us IS NOT NULL)"""
+
+CELL_WINDOW_LAC_SUMS_SQL = f"""WITH {_READINGS_CTE}
+SELECT imsi, make_timestamp((us // 30000000) * 30000000) AS window_start, sum(lac) AS lac
+FROM kept GROUP BY ALL"""
+
+CELL_LATE_ROWS_SQL = f"""WITH {_READINGS_CTE},
+w AS (SELECT *, max(us) OVER (ORDER BY arrival_ts, kpartition, koffset
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30000000 AS wm FROM kept)
+SELECT kpartition, koffset, imsi, make_timestamp(us) AS event_ts, make_timestamp((us // 30000000) * 30000000) AS window_start,
+       make_timestamp(wm) AS watermark_ts
+FROM w WHERE (us // 30000000) * 30000000 + 30000000 <= wm"""
