@@ -216,3 +216,23 @@ w AS (SELECT *, max(us) OVER (ORDER BY arrival_ts, kpartition, koffset
 SELECT kpartition, koffset, imsi, make_timestamp(us) AS event_ts, make_timestamp((us // 30000000) * 30000000) AS window_start,
        make_timestamp(wm) AS watermark_ts
 FROM w WHERE (us // 30000000) * 30000000 + 30000000 <= wm"""
+
+_DECLARED_CTE = f"""msgs AS (SELECT DISTINCT kpartition, koffset, value, arrival_ts FROM cell_feed
+         WHERE topic = 'cells' AND value IS NOT NULL AND value <> ''),
+parts AS (SELECT *, {csv_fields_sql(strip_one_cr_sql('value'))} AS f FROM msgs),
+declared AS (SELECT kpartition, koffset, NULLIF(f[1], '') AS imsi, NULLIF(f[2], '') AS lac, NULLIF(f[3], '') AS cell,
+                    arrival_ts AS proc FROM parts),
+labelled AS (SELECT *, CASE WHEN imsi = '1' THEN '{{"key1":"aaa"}}' ELSE '6,7' END AS name FROM declared)"""
+
+DECLARED_TABLE_ECHO_SQL = f"""WITH {_DECLARED_CTE}
+SELECT kpartition, koffset, imsi, lac, cell, make_timestamp(epoch_us(proc)) AS proc FROM declared"""
+
+DECLARED_CASE_LABELS_SQL = f"""WITH {_DECLARED_CTE}
+SELECT kpartition, koffset, imsi, lac, name, cell FROM labelled"""
+
+FAN_OUT_STAGES_SQL = f"""WITH {_DECLARED_CTE},
+j AS (SELECT kpartition, koffset, concat_ws(',', COALESCE(imsi, 'null'), COALESCE(lac, 'null'), name,
+                                              COALESCE(cell, 'null')) AS payload, name FROM labelled)
+SELECT 'case when' AS stage, kpartition, koffset, payload FROM j
+UNION ALL SELECT 'filter', kpartition, koffset, payload FROM j
+UNION ALL SELECT 'select', kpartition, koffset, name FROM j"""

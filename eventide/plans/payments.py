@@ -353,3 +353,12 @@ c AS (SELECT make_timestamp((epoch_us(arrival_ts) // 3600000000) * 3600000000) A
              count(*) AS messages FROM m GROUP BY ALL),
 r AS (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY messages DESC, msg_key) AS rank FROM c)
 SELECT hour_start, CAST(rank AS INTEGER) AS rank, msg_key, messages FROM r WHERE rank <= 10"""
+
+PAYMENTS_TYPED_TABLE_SQL = f"""WITH {VALID_PAYMENTS_CTE}
+SELECT kpartition, koffset, id, type, volume, ts, make_timestamp(ts * 1000) AS event_ts,
+       CAST(make_timestamp(ts * 1000) AS DATE) AS event_date, msg_key, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts
+FROM payments"""
+
+# A resumed ingest holds every distinct message once.
+FEED_INGEST_RESUME_SQL = """SELECT DISTINCT kpartition, koffset, msg_key, value, make_timestamp(epoch_us(arrival_ts)) AS arrival_ts
+FROM pay_feed"""
