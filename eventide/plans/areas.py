@@ -112,3 +112,54 @@ k AS (SELECT * FROM s WHERE user_id IS NOT NULL AND user_id <> '' AND us IS NOT
 SELECT kpartition, koffset, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS pos, user_id,
        unnest(tokens) AS area, make_timestamp(us) AS ts
 FROM k"""
+
+
+def dwell_sql(tokens_cte: str, order: str, gap_ms: int, ttl_ms: int | None) -> str:
+    """The dwell state machine as a recursive walk over each (user_id, area) sequence.
+
+    ``tokens_cte`` defines ``tokens(kpartition, koffset, pos, user_id, area, us, t, arr)``
+    (event microseconds, event milliseconds, arrival milliseconds); ``order``
+    sorts a key's tokens.
+    """
+    reset = f"(s.arr - r.arr >= {ttl_ms})" if ttl_ms is not None else "false"
+    new = f"({reset} OR s.t - r.last > {gap_ms})"
+    return f"""{tokens_cte},
+seq AS (SELECT *, row_number() OVER (PARTITION BY user_id, area ORDER BY {order}) AS rn FROM tokens),
+r AS (
+  SELECT user_id, area, rn, kpartition, koffset, pos, us, t, arr, t AS first, t AS last, 0 AS stay, 1 AS visit
+  FROM seq WHERE rn = 1
+  UNION ALL
+  SELECT s.user_id, s.area, s.rn, s.kpartition, s.koffset, s.pos, s.us, s.t, s.arr,
+         CASE WHEN {new} THEN s.t WHEN s.t - r.last >= 0 THEN r.first WHEN s.t >= r.first THEN r.first ELSE s.t END,
+         CASE WHEN {new} OR s.t - r.last >= 0 THEN s.t ELSE r.last END,
+         CASE WHEN {new} THEN 0 WHEN s.t - r.last >= 0 THEN s.t - r.first ELSE 0 END,
+         r.visit + CASE WHEN {new} THEN 1 ELSE 0 END
+  FROM r JOIN seq s ON s.user_id = r.user_id AND s.area = r.area AND s.rn = r.rn + 1)"""
+
+
+_TOKENS_CTE = f"""WITH RECURSIVE msgs AS (SELECT DISTINCT topic, kpartition, koffset, value, arrival_ts FROM area_feed
+                              WHERE value IS NOT NULL),
+parts AS (SELECT *, {csv_fields_sql(strip_one_cr_sql('value'))} AS f FROM msgs),
+s0 AS (SELECT kpartition, koffset, arrival_ts, f[1] AS user_id,
+              list_filter(string_split(f[2], '|'), lambda x: x <> '') AS toks, {utc_micros_sql('f[3]')} AS us
+       FROM parts),
+k0 AS (SELECT * FROM s0 WHERE user_id IS NOT NULL AND user_id <> '' AND us IS NOT NULL AND len(toks) > 0),
+tokens AS (SELECT kpartition, koffset, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, user_id,
+                  unnest(toks) AS area, us, us // 1000 AS t, epoch_us(arrival_ts) // 1000 AS arr, arrival_ts FROM k0)"""
+_ORDER = "arrival_ts, kpartition, koffset, pos"
+
+AREA_DWELL_REPORT_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, None) + """
+SELECT kpartition, koffset, pos, user_id, area, make_timestamp(us) AS ts, stay AS stay_ms FROM r"""
+
+AREA_DWELL_EXPIRY_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, TTL_MS) + """
+SELECT kpartition, koffset, pos, user_id, area, make_timestamp(us) AS ts, stay AS stay_ms FROM r"""
+
+AREA_VISITS_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, None) + """
+SELECT user_id, area, CAST(visit AS INTEGER) AS visit_no, make_timestamp(min(t) * 1000) AS first_ts,
+       make_timestamp(max(t) * 1000) AS last_ts, count(*) AS sightings, max(stay) AS max_stay_ms
+FROM r GROUP BY user_id, area, visit"""
+
+AREA_DAILY_MAX_DWELL_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, None) + """
+SELECT user_id, area, CAST(make_timestamp((us // 86400000000) * 86400000000) AS DATE) AS day, count(*) AS sightings,
+       max(stay) AS max_stay_ms
+FROM r GROUP BY ALL"""
