@@ -49,10 +49,11 @@ def running_agg(
     ``value`` are ignored; ``out`` is null when nothing qualifies.
 
     The rows feed both the per-chunk summary and the final join. With
-    ``materialize`` they are first hash-partitioned by (keys, chunk) and written
-    once with ``checkpoint()`` to the session's checkpoint folder, so the two
-    branches read that copy instead of recomputing the input, the windows need
-    no further shuffle, and a lost executor does not replay the lineage.
+    ``materialize`` they are written once with ``checkpoint()`` to the session's
+    checkpoint folder, so the two branches read that copy instead of recomputing
+    the input, and a lost executor does not replay the lineage. (A checkpoint
+    under adaptive execution does not keep a hash partitioning, so the rows are
+    written as they are and the window does the one shuffle.)
     """
     agg_fn, combine = _AGG[how]
     keys = list(keys)
@@ -65,7 +66,7 @@ def running_agg(
     rows = df.withColumn("_scan_v", v)
     if materialize:
         shared_dir(df.sparkSession)
-        rows = rows.repartition(*[F.col(c) for c in part]).checkpoint(eager=True)
+        rows = rows.checkpoint(eager=True)
     w_chunk = Window.partitionBy(*part).orderBy(*sort)
     if reset:
         rows = rows.withColumn(
