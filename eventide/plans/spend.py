@@ -14,7 +14,7 @@ from eventide.functions.numbers import is_nan_safe_gt, is_nan_safe_lt, java_stri
 from eventide.functions.text import field, split_fields
 from eventide.operators.patterns import followed_by
 from eventide.session import fresh_path
-from eventide.sinks import publish_to_topic
+from eventide.sinks import publish_to_topic, write_text
 from eventide.sources.feeds import distinct_messages, read_feed
 
 FEED = "spend_feed"
@@ -99,7 +99,8 @@ def spike_then_drop_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
 def spike_then_drop_file_alerts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Whole-number spend lines in arrival order; alerts overwrite one text file."""
     alerts = spike_alerts(spike_then_drop(spend_messages(spark, root, whole_numbers=True)))
-    alerts.select("alert").repartition(1).write.mode("overwrite").text(out_path or fresh_path(spark, "spend_alert_file"))
+    # One file means one writer; the pattern itself stays spread over many tasks.
+    write_text(alerts, out_path or fresh_path(spark, "spend_alert_file"), line_col="alert", files=1)
     return alerts
 
 

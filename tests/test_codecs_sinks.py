@@ -127,3 +127,13 @@ def test_scan_filters_reach_parquet(spark, data_dir):
         .queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(topic), EqualTo(topic,archive_in)]" in plan
     assert "ReadSchema: struct<topic:string,value:string>" in plan
+
+
+def test_typed_table_rerun_adds_nothing(spark, data_dir):
+    from eventide.plans.payments import payments_typed_table
+
+    path = fresh_path(spark, "typed")
+    first = payments_typed_table(spark, f"{data_dir}/sf0.001", out_path=path).count()
+    again = payments_typed_table(spark, f"{data_dir}/sf0.001", out_path=path)
+    assert again.count() == first == again.select("kpartition", "koffset").distinct().count()
+    assert spark.read.parquet(f"{path}/quarantine").count() > 0
