@@ -40,9 +40,14 @@ def shared_dir(spark: SparkSession) -> str:
     gets a fresh folder of its own; a cluster session must name a shared folder,
     since a machine-local path would not be visible to other executors.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = spark.conf.get("spark.checkpoint.dir", None)
+        if base:
+            # Named in the session but not yet on the context: checkpoint() needs the latter.
+            sc.setCheckpointDir(base)
+            base = sc.getCheckpointDir()
     if not base:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")

@@ -80,3 +80,22 @@ def test_dwell_stream_with_expiry_equals_batch(spark, data_dir):
     cols = ["kpartition", "koffset", "pos", "area", "stay_ms"]
     got = sorted(map(tuple, spark.read.parquet(out).select(*cols).collect()))
     assert got == sorted(map(tuple, area_dwell_expiry(spark, root).select(*cols).collect()))
+
+
+def test_payment_pattern_stream_equals_batch(spark, data_dir):
+    from datetime import datetime, timezone
+
+    from eventide.plans.payments import small_then_large_alerts
+    from eventide.sources.feeds import FEED_SCHEMA
+
+    root = f"{data_dir}/sf0.001"
+    # A made-up far-future message closes every open candidate at the end of the replay.
+    flush_time = datetime(2100, 1, 1, tzinfo=timezone.utc)
+    flush = spark.createDataFrame(
+        [("payments", 0, 0, None, f"zz-flush,none,0,{int(flush_time.timestamp() * 1000)}", flush_time)], FEED_SCHEMA)
+    feed = read_feed(spark, root, "pay_feed").unionByName(flush)
+    out = run_in_slices(spark, feed, lambda s, o, c: jobs.payment_alert_stream(feed_file_stream(spark, s), o, c),
+                        ["2026-03-04", "2026-03-06"])
+    cols = ["start_kpartition", "start_koffset", "end_kpartition", "end_koffset", "alert"]
+    got = sorted(map(tuple, spark.read.parquet(out).select(*cols).collect()))
+    assert got == sorted(map(tuple, small_then_large_alerts(spark, root).select(*cols).collect()))
