@@ -18,6 +18,7 @@ from eventide.functions.text import strip_one_cr
 from eventide.functions.times import micros_to_millis, parse_utc_micros, utc_date
 from eventide.operators.dwell import dwell_time, number_visits
 from eventide.sources.feeds import distinct_messages, read_feed
+from eventide.functions.duckdb_sql import csv_fields_sql, strip_one_cr_sql, utc_micros_sql
 
 FEED = "area_feed"
 GAP_MS = 300_000
@@ -102,7 +103,6 @@ def area_daily_max_dwell(spark: SparkSession, root: str) -> DataFrame:
 
 
 # What the exploded sightings are, as DuckDB SQL over a view named area_feed.
-from eventide.functions.duckdb_sql import csv_fields_sql, strip_one_cr_sql, utc_micros_sql  # noqa: E402
 
 EXPLODE_AREA_LISTS_SQL = f"""WITH msgs AS (SELECT DISTINCT topic, kpartition, koffset, value FROM area_feed WHERE value IS NOT NULL),
 parts AS (SELECT *, {csv_fields_sql(strip_one_cr_sql('value'))} AS f FROM msgs),

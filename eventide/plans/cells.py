@@ -23,6 +23,7 @@ from eventide.session import fresh_path
 from eventide.sinks import publish_to_topic
 from eventide.sources.declared import Declaration, load_declaration
 from eventide.sources.feeds import ARRIVAL_ORDER, distinct_messages, read_feed, read_table
+from eventide.functions.duckdb_sql import csv_fields_sql, int_sql, strip_one_cr_sql, utc_micros_sql
 
 FEED = "cell_feed"
 WINDOW = "30 seconds"
@@ -197,7 +198,6 @@ def insert_into_checked(spark: SparkSession, root: str, sink_path: str | None =
 
 
 # What the reading jobs return, as DuckDB SQL over views named after the tables.
-from eventide.functions.duckdb_sql import csv_fields_sql, int_sql, strip_one_cr_sql, utc_micros_sql  # noqa: E402
 
 _READINGS_CTE = f"""msgs AS (SELECT DISTINCT topic, kpartition, koffset, value, arrival_ts FROM cell_feed
          WHERE value IS NOT NULL AND value <> ''),

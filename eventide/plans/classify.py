@@ -16,6 +16,7 @@ from eventide.functions.text import field, split_fields
 from eventide.operators.routing import route, write_routes
 from eventide.session import fresh_path
 from eventide.sources.feeds import MESSAGE_ID, distinct_messages, read_feed
+from eventide.functions.duckdb_sql import is_double_sql, java_double_sql, split_fields_sql, trimmed_sql
 
 FEED = "typed_feed"
 THRESHOLD = 50.0
@@ -52,7 +53,9 @@ def type_routes(df: DataFrame, type_col: str = "type", volume_col: str = "volume
 
 def type_line(type_col: Column, volume_col: Column, id_col: Column) -> Column:
     """'type=<type>, volume=<volume>, id=<id>' with nulls shown as 'null'."""
-    show = lambda c: F.coalesce(c, F.lit("null"))
+    def show(c: Column) -> Column:
+        return F.coalesce(c, F.lit("null"))
+
     return F.concat(F.lit("type="), show(type_col), F.lit(", volume="), show(java_string(volume_col)),
                     F.lit(", id="), show(id_col.cast("string")))
 
@@ -92,7 +95,6 @@ def type_route_reconcile(spark: SparkSession, root: str) -> DataFrame:
 
 
 # What the classify jobs return, as DuckDB SQL over views named after the tables.
-from eventide.functions.duckdb_sql import is_double_sql, java_double_sql, split_fields_sql, trimmed_sql  # noqa: E402
 
 _ROUTED_CTE = f"""msgs AS (SELECT topic, kpartition, koffset, count(*) AS n, any_value(value) AS value, any_value(arrival_ts) AS arrival_ts
          FROM typed_feed GROUP BY topic, kpartition, koffset),

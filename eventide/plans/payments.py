@@ -19,6 +19,7 @@ from eventide.functions.times import epoch_millis, utc_date, utc_hour
 from eventide.operators.patterns import followed_by
 from eventide.operators.scan import running_agg
 from eventide.sources.feeds import ARRIVAL_ORDER, distinct_messages, read_feed
+from eventide.functions.duckdb_sql import VALID_PAYMENTS_CTE, java_double_sql as _j
 
 FEED = "pay_feed"
 SMALL_LIMIT = 3.0
@@ -44,7 +45,9 @@ def decode_payments(feed: DataFrame) -> DataFrame:
         .when(F.col("_ts").isNull(), F.lit("timestamp is not integer epoch ms"))
     )
     df = df.withColumn("reason", reason).withColumn("valid", F.col("reason").isNull())
-    keep = lambda c: F.when(F.col("valid"), c)
+    def keep(c):
+        return F.when(F.col("valid"), c)
+
     return (
         df.withColumn("id", keep(F.col("_id")))
         .withColumn("type", keep(field(F.col("_f"), 2)))
@@ -292,7 +295,6 @@ def top_accounts_hourly(spark: SparkSession, root: str, k: int = 10) -> DataFram
 
 
 # What the payment jobs return, as DuckDB SQL over views named after the tables.
-from eventide.functions.duckdb_sql import VALID_PAYMENTS_CTE, java_double_sql as _j  # noqa: E402
 
 _PATTERN_CTE = VALID_PAYMENTS_CTE + """,
 st AS (SELECT * FROM payments WHERE lower(type) = 'succeed' AND NOT isnan(volume) AND volume < 3),

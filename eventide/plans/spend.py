@@ -16,6 +16,7 @@ from eventide.operators.patterns import followed_by
 from eventide.session import fresh_path
 from eventide.sinks import publish_to_topic, write_text
 from eventide.sources.feeds import distinct_messages, read_feed
+from eventide.functions.duckdb_sql import INTEGER_RE, is_double_sql, java_double_sql, split_fields_sql, trimmed_sql
 
 FEED = "spend_feed"
 SPIKE = 98.0
@@ -105,7 +106,6 @@ def spike_then_drop_file_alerts(spark: SparkSession, root: str, out_path: str |
 
 
 # What the spend jobs return, as DuckDB SQL over views named after the tables.
-from eventide.functions.duckdb_sql import INTEGER_RE, is_double_sql, java_double_sql, split_fields_sql, trimmed_sql  # noqa: E402,E501
 
 
 def _spend_sql(whole_numbers: bool) -> str:

@@ -15,6 +15,8 @@ from eventide.functions.text import field, split_fields
 from eventide.operators.routing import route, write_routes
 from eventide.session import fresh_path
 from eventide.sources.feeds import distinct_messages, read_feed
+from eventide.functions.duckdb_sql import (is_double_sql, is_long_sql, java_double_sql, split_fields_sql,
+                                           trimmed_sql)
 
 FEED = "status_feed"
 THRESHOLD = 50.0
@@ -54,7 +56,9 @@ def status_routes(df: DataFrame, id_col: str = "id", amount_col: str = "amount",
 
 
 def status_line(id_col: Column, amount: Column, status: Column) -> Column:
-    show = lambda c: F.coalesce(c, F.lit("null"))
+    def show(c: Column) -> Column:
+        return F.coalesce(c, F.lit("null"))
+
     return F.concat(show(id_col.cast("string")), F.lit(", "), show(java_string(amount)), F.lit(", "), show(status))
 
 
@@ -68,8 +72,6 @@ def status_route_files(spark: SparkSession, root: str, out_path: str | None = No
 
 
 # What the status job returns, as DuckDB SQL over views named after the tables.
-from eventide.functions.duckdb_sql import (is_double_sql, is_long_sql, java_double_sql, split_fields_sql,  # noqa: E402
-                                           trimmed_sql)
 
 STATUS_ROUTE_FILES_SQL = f"""WITH msgs AS (SELECT DISTINCT topic, kpartition, koffset, value FROM status_feed),
 parts AS (SELECT *, {split_fields_sql('value')} AS f FROM msgs WHERE value IS NOT NULL AND value <> ''),

@@ -71,7 +71,9 @@ def test_delimited_round_trip(spark):
     path = fresh_path(spark, "delim")
     write_delimited(df, path)
     back = read_delimited(spark, path, "key string, c2 double, c3 double")
-    norm = lambda rs: sorted((r[0], str(r[1]), r[2]) for r in rs)
+    def norm(rs):
+        return sorted((r[0], str(r[1]), r[2]) for r in rs)
+
     assert norm(back.collect()) == norm(rows)
 
 
