@@ -99,3 +99,27 @@ def test_payment_pattern_stream_equals_batch(spark, data_dir):
     cols = ["start_kpartition", "start_koffset", "end_kpartition", "end_koffset", "alert"]
     got = sorted(map(tuple, spark.read.parquet(out).select(*cols).collect()))
     assert got == sorted(map(tuple, small_then_large_alerts(spark, root).select(*cols).collect()))
+
+
+def test_late_rows_in_window_sums(spark):
+    """Five micro-batches, 5 s watermark, 30 s windows: the row at 105 s arrives after
+    its window closed and is dropped; the window holding 200 s is still open."""
+    from datetime import datetime, timedelta, timezone
+
+    from eventide.sources.feeds import FEED_SCHEMA
+
+    base = datetime(2024, 1, 1, tzinfo=timezone.utc)
+    batches = [[101, 110], [140], [141], [105, 125], [200]]
+    rows, offset = [], 0
+    for b, secs in enumerate(batches):
+        for s in secs:
+            event = (base + timedelta(seconds=s)).strftime("%Y-%m-%d %H:%M:%S.000")
+            rows.append(("cells", 0, offset, None, f"k,1,{event}", base + timedelta(hours=b, seconds=offset)))
+            offset += 1
+    feed = spark.createDataFrame(rows, FEED_SCHEMA)
+    cuts = [(base + timedelta(hours=b)).strftime("%Y-%m-%d %H:%M:%S") for b in range(1, len(batches))]
+    out = run_in_slices(spark, feed, lambda s, o, c: jobs.lac_sums_stream(feed_file_stream(spark, s), o, c,
+                                                                          delay="5 seconds"), cuts)
+    got = sorted((int((r["window_start"] - base.replace(tzinfo=None)).total_seconds()), r["lac"])
+                 for r in spark.read.parquet(out).collect())
+    assert got == [(90, 2), (120, 3)]
