@@ -31,4 +31,6 @@ def write_routes(df: DataFrame, path: str, routes: Sequence[str] | None = None,
                  route_col: str = "route", line_col: str = "line") -> None:
     """Overwrite one text folder per route (``<path>/route=<name>/``) in one pass."""
     out = df if routes is None else df.where(F.col(route_col).isin(list(routes)))
-    out.select(route_col, line_col).write.mode("overwrite").partitionBy(route_col).text(path)
+    # Rebalancing on the route gives each route folder a few well-sized files instead of
+    # one file per task, and lets adaptive execution split a busy route over tasks.
+    out.select(route_col, line_col).hint("rebalance", route_col).write.mode("overwrite").partitionBy(route_col).text(path)

@@ -154,7 +154,7 @@ def declared_case_labels(spark: SparkSession, root: str, predicate=None, out_pat
     default) and send the 'case when', 'filter' and 'select' stages to their own outputs."""
     labelled = labelled_readings(spark, root)
     stages = label_stages(labelled, predicate)
-    stages.select("stage", "payload").write.mode("overwrite").partitionBy("stage").text(out_path or fresh_path(spark, "label_stages"))
+    stages.select("stage", "payload").hint("rebalance", "stage").write.mode("overwrite").partitionBy("stage").text(out_path or fresh_path(spark, "label_stages"))
     return labelled.where(predicate if predicate is not None else F.lit(True)).select(
         "kpartition", "koffset", "imsi", "lac", "name", "cell"
     )

@@ -33,7 +33,7 @@ def merge_messages(spark: SparkSession, incoming: DataFrame, table_path: str) ->
         touched = new.select("topic", "kpartition").distinct()
         existing_ids = existing.join(touched, ["topic", "kpartition"], "left_semi").select(*MESSAGE_ID)
         new = new.join(existing_ids, MESSAGE_ID, "left_anti")
-    new.write.mode("append").partitionBy("topic", "kpartition").parquet(table_path)
+    new.hint("rebalance", "topic", "kpartition").write.mode("append").partitionBy("topic", "kpartition").parquet(table_path)
 
 
 def feed_offset_merge(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:

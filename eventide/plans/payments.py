@@ -223,11 +223,11 @@ def write_typed_payments(decoded: DataFrame, table_path: str, quarantine_path: s
     rerunning over the same input leaves the tables unchanged.
     """
     valid = decoded.where("valid").withColumn("event_date", utc_date("event_ts"))
-    (valid.select(*TYPED_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (valid.select(*TYPED_COLUMNS).hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(table_path))
     bad = decoded.where(~F.col("valid")).withColumn("arrival_date", utc_date("arrival_ts"))
     (bad.select("kpartition", "koffset", "msg_key", "value", "reason", "arrival_ts", "arrival_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .hint("rebalance", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("arrival_date").parquet(quarantine_path))
 
 
