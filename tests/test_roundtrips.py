@@ -99,3 +99,47 @@ def test_insert_into_checked(spark, root):
     back = out.where(~F.col("rejected")).withColumn("_p", split_csv("message", ["imsi", "lac"]))
     assert back.where(~F.col("_p.imsi").eqNullSafe(F.col("imsi"))
                       | ~parse_int(F.col("_p.lac")).cast("bigint").eqNullSafe(F.col("lac"))).count() == 0
+
+
+def _walk(node, key, out):
+    """Recursive reference walk (the library uses an explicit stack)."""
+    if isinstance(node, dict):
+        for k, v in node.items():
+            if k == key:
+                if isinstance(v, bool):
+                    out.append("true" if v else "false")
+                elif v is None:
+                    out.append("null")
+                elif isinstance(v, (dict, list)):
+                    out.append("")
+                elif isinstance(v, float):
+                    from eventide.functions.json_values import java_double_text
+
+                    out.append(java_double_text(v))
+                else:
+                    out.append(str(v))
+            else:
+                _walk(v, key, out)
+    elif isinstance(node, list):
+        for v in node:
+            _walk(v, key, out)
+
+
+def test_json_find_values_over_replies(spark, root):
+    import json
+
+    from eventide.plans.enrich import json_find_values_job
+    from eventide.sources.feeds import read_table
+
+    got = {r["req_id"]: (r["bad_json"], r["found"]) for r in json_find_values_job(spark, root).collect()}
+    replies = read_table(spark, root, "reply_log").where("reply is not null").select("req_id", "reply").collect()
+    assert len(got) == len(replies)
+    for r in replies:
+        try:
+            doc = json.loads(r["reply"], parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        except ValueError:
+            assert got[r["req_id"]] == (True, None)
+            continue
+        out = []
+        _walk(doc, "segment", out)
+        assert got[r["req_id"]] == (False, "".join(v + "@@" for v in out))
