@@ -16,7 +16,7 @@ three running aggregates: the previous arrival (for expiry), the largest
 earlier time within the unexpired segment, and the running minimum since the
 visit began. Each is a chunked scan (:mod:`eventide.operators.scan`), so a
 single busy user or area is spread over many tasks; each scan's input is
-checkpointed once, keeping the chain of scans linear in cost.
+written once to the shared folder, keeping the chain of scans linear in cost.
 """
 
 from __future__ import annotations

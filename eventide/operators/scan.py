@@ -17,7 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventide.session import shared_dir
+from eventide.session import materialize as write_and_read
 
 def _add(a: Column, b: Column) -> Column:
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
@@ -49,11 +49,9 @@ def running_agg(
     ``value`` are ignored; ``out`` is null when nothing qualifies.
 
     The rows feed both the per-chunk summary and the final join. With
-    ``materialize`` they are written once with ``checkpoint()`` to the session's
-    checkpoint folder, so the two branches read that copy instead of recomputing
-    the input, and a lost executor does not replay the lineage. (A checkpoint
-    under adaptive execution does not keep a hash partitioning, so the rows are
-    written as they are and the window does the one shuffle.)
+    ``materialize`` they are written once as a table in the session's shared
+    folder and read back, so the two branches read that copy instead of
+    recomputing the input, and a lost executor does not replay the lineage.
     """
     agg_fn, combine = _AGG[how]
     keys = list(keys)
@@ -65,8 +63,7 @@ def running_agg(
 
     rows = df.withColumn("_scan_v", v)
     if materialize:
-        shared_dir(df.sparkSession)
-        rows = rows.checkpoint(eager=True)
+        rows = write_and_read(rows, "scan_input")
     w_chunk = Window.partitionBy(*part).orderBy(*sort)
     if reset:
         rows = rows.withColumn(

@@ -19,7 +19,7 @@ from eventide.functions.numbers import parse_int
 from eventide.functions.text import strip_one_cr
 from eventide.functions.times import parse_utc_micros, utc_hour
 from eventide.operators.scan import running_agg
-from eventide.session import fresh_path
+from eventide.session import fresh_path, materialize
 from eventide.sinks import publish_to_topic
 from eventide.sources.declared import Declaration, load_declaration
 from eventide.sources.feeds import ARRIVAL_ORDER, distinct_messages, read_feed, read_table
@@ -190,6 +190,8 @@ def insert_into_checked(spark: SparkSession, root: str, sink_path: str | None =
     checked = sums.withColumn("rejected", ~fits).withColumn(
         "message", F.when(fits, encode_csv([n for n, _ in decl.payload_columns], sep=decl.delimiter, quote_chars=',"'))
     )
+    # The sums feed the sink, the error output and the caller: compute them once.
+    checked = materialize(checked, "cell_sums_checked")
     path = sink_path or fresh_path(spark, "cell_sums_sink")
     publish_to_topic(checked.where(~F.col("rejected")).select(F.col("imsi").alias("key"), F.col("message").alias("value")),
                      topic=decl.topic or SINK_DECL, path=path)

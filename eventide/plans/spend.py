@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from eventide.functions.numbers import is_nan_safe_gt, is_nan_safe_lt, java_string, parse_double, parse_int
 from eventide.functions.text import field, split_fields
 from eventide.operators.patterns import followed_by
-from eventide.session import fresh_path
+from eventide.session import fresh_path, materialize
 from eventide.sinks import publish_to_topic, write_text
 from eventide.sources.feeds import distinct_messages, read_feed
 from eventide.functions.duckdb_sql import INTEGER_RE, is_double_sql, java_double_sql, split_fields_sql, trimmed_sql
@@ -70,7 +70,8 @@ def spend_messages(spark: SparkSession, root: str, whole_numbers: bool = False)
 
 def spike_then_drop_topic_alerts(spark: SparkSession, root: str, topic_path: str | None = None) -> DataFrame:
     """Spike-then-drop alerts; each alert text is published as one message to a topic."""
-    alerts = spike_alerts(spike_then_drop(spend_messages(spark, root)))
+    # Alerts are few next to the feed: keep one copy for the topic and the caller.
+    alerts = materialize(spike_alerts(spike_then_drop(spend_messages(spark, root))), "spend_alerts")
     publish_to_topic(alerts.select(F.col("id").alias("key"), F.col("alert").alias("value")),
                      topic="spend_alerts", path=topic_path or fresh_path(spark, "spend_alerts_topic"))
     return alerts
@@ -99,7 +100,7 @@ def spike_then_drop_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 def spike_then_drop_file_alerts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Whole-number spend lines in arrival order; alerts overwrite one text file."""
-    alerts = spike_alerts(spike_then_drop(spend_messages(spark, root, whole_numbers=True)))
+    alerts = materialize(spike_alerts(spike_then_drop(spend_messages(spark, root, whole_numbers=True))), "spend_alerts")
     # One file means one writer; the pattern itself stays spread over many tasks.
     write_text(alerts, out_path or fresh_path(spark, "spend_alert_file"), line_col="alert", files=1)
     return alerts
