@@ -30,14 +30,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.llm.bytes import Hashed, text_blocks
+from eventide.llm.bytes import Hashed, mix, text_blocks
 from eventide.llm.store import lookup, open_array, shard_bits, shard_slices, write_array
 from eventide.session import fresh_path
 
 LENGTH = 100
 ANCHOR = 40
-#: A task sends its suffixes on once it holds so many.
-HELD = 3_000_000
+#: A task sends its suffixes on once it holds so many, and reads texts in blocks of this size.
+HELD = 500_000
+BLOCK_BYTES = 256 << 10
+#: So much input makes one shard of the index.
+SHARD_BYTES = 4 << 20
 COLUMNS = {"anchor": np.uint64, "run": np.uint64, "doc": np.int64, "place": np.int64, "many": np.uint8}
 SCHEMA = "shard int, " + ", ".join(f"{name} binary" for name in COLUMNS)
 
@@ -48,7 +51,7 @@ class Suffixes(dict):
 
     @classmethod
     def of(cls, **columns: np.ndarray) -> Suffixes:
-        return cls({k: columns[k].astype(t, copy=False) for k, t in COLUMNS.items()}).distinct()
+        return cls({k: columns[k].astype(t, copy=False) for k, t in COLUMNS.items()})
 
     def __len__(self) -> int:
         return len(self["run"])
@@ -128,7 +131,8 @@ class Runs:
         at = np.flatnonzero(new)
         self.first = inside[at]
         self.count = np.diff(np.concatenate([at, [len(row)]]))
-        self.anchor, self.row = anchors[at], row[at]
+        # Least fingerprints are small numbers: mixed again, they spread over all shards.
+        self.anchor, self.row = mix(anchors[at]), row[at]
         self.place = self.first - ends[self.row]
         self.run = self.hashed.of(self.first, self.first + self.count - 1 + LENGTH)
 
@@ -174,20 +178,19 @@ def gather(suffixes: Callable[[np.ndarray, Runs], dict], bits: int):
     """A task's work: sort the suffixes of its texts and send each shard its part."""
 
     def rows(new: Suffixes) -> Iterator[pa.RecordBatch]:
-        new = new.take(np.argsort(new["anchor"], kind="stable"))
-        for shard, a, b in shard_slices(new["anchor"], bits):
-            part = new.take(slice(a, b)).distinct()
+        order = np.argsort(new["anchor"])
+        for shard, a, b in shard_slices(new["anchor"][order], bits):
+            part = new.take(order[a:b]).distinct()
             yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *(pa.array([part[k].tobytes()]) for k in COLUMNS)], ["shard", *COLUMNS])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Suffixes] = []
         for batch in batches:
             docs = batch["doc_id"].to_numpy(zero_copy_only=False)
-            for first, data, ends in text_blocks(batch["text"]):
+            for first, data, ends in text_blocks(batch["text"], BLOCK_BYTES):
                 held.append(Suffixes.of(**suffixes(docs[first : first + len(ends) - 1], Runs(data, ends))))
                 if sum(map(len, held)) > HELD:
                     yield from rows(joined(held))
-                    held = []
         if held:
             yield from rows(joined(held))
 
@@ -195,7 +198,10 @@ def gather(suffixes: Callable[[np.ndarray, Runs], dict], bits: int):
 
 
 def joined(parts: list[Suffixes]) -> Suffixes:
-    return Suffixes({k: np.concatenate([p[k] for p in parts]) for k in COLUMNS}).distinct()
+    """One array of all parts, column by column; the list is emptied to free its memory."""
+    whole = Suffixes({k: np.concatenate([p.pop(k) for p in parts]) for k in COLUMNS})
+    parts.clear()
+    return whole
 
 
 def levels_writer(folder: str, kind: str) -> Callable[[pa.Table], pa.Table]:
@@ -218,7 +224,7 @@ def levels_writer(folder: str, kind: str) -> Callable[[pa.Table], pa.Table]:
 
 def build_index(docs: DataFrame) -> tuple[str, int]:
     """Index every repeated run and passage of (doc_id, text) rows; the folder and its shard bits."""
-    folder, bits = fresh_path(docs.sparkSession, "repeats"), shard_bits(docs)
+    folder, bits = fresh_path(docs.sparkSession, "repeats"), shard_bits(docs, SHARD_BYTES)
 
     def whole_runs(docs_of: np.ndarray, runs: Runs) -> dict:
         return {"anchor": runs.anchor, "run": runs.run, "doc": docs_of[runs.row], "place": runs.place, "many": np.zeros(len(runs.run))}
@@ -269,7 +275,7 @@ def with_repeats(docs: DataFrame, name: str = "repeats", kept_text: bool = False
     @F.arrow_udf(f"struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, {last}>")
     def clean(ids: pa.Array, texts: pa.Array) -> pa.Array:
         docs_of, rows = ids.to_numpy(zero_copy_only=False), []
-        for first, data, ends in text_blocks(texts):
+        for first, data, ends in text_blocks(texts, BLOCK_BYTES):
             gone = removed_bytes(docs_of[first : first + len(ends) - 1], data, ends, folder, bits)
             if kept_text:
                 # A character is its first byte and the continuation bytes (10xxxxxx) after it.
