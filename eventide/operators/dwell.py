@@ -37,24 +37,24 @@ def dwell_time(
     t_ms: str,
     gap_ms: int,
     ttl_ms: int | None = None,
-    arrival_ms: str | None = None,
+    arrival_us: str | None = None,
 ) -> DataFrame:
     """Add ``stay_ms`` (long), ``visit_start`` (bool) and ``visit_first_ms`` to each row.
 
     ``keys`` identify the state (user and area, not null); ``order`` is the
     handling order and ``chunk`` a column that never decreases along it. With
-    ``ttl_ms``, ``arrival_ms`` (rising along ``order``) drives expiry: a row more
-    than ``ttl_ms`` after the previous row of its key finds no state.
+    ``ttl_ms``, ``arrival_us`` (microseconds, rising along ``order``) drives expiry: a row
+    ``ttl_ms`` or more after the previous row of its key finds no state.
     """
     df = tokens
     reset = None
     if ttl_ms is not None:
-        if arrival_ms is None:
+        if arrival_us is None:
             raise ValueError("expiry needs an arrival time column")
-        df = running_agg(df, keys, order, chunk, arrival_ms, "_dw_prev_arrival", how="max", materialize=True)
+        df = running_agg(df, keys, order, chunk, arrival_us, "_dw_prev_arrival", how="max", materialize=True)
         df = df.withColumn(
             "_dw_expired",
-            F.col("_dw_prev_arrival").isNotNull() & ((F.col(arrival_ms) - F.col("_dw_prev_arrival")) >= ttl_ms),
+            F.col("_dw_prev_arrival").isNotNull() & ((F.col(arrival_us) - F.col("_dw_prev_arrival")) >= ttl_ms * 1000),
         )
         reset = "_dw_expired"
     df = running_agg(df, keys, order, chunk, t_ms, "_dw_prev_t", how="max", reset=reset, materialize=True)

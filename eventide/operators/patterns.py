@@ -67,6 +67,8 @@ def followed_by(
         cand = cand.withColumn(
             "_pat_bucket", F.explode(F.when(F.col("_pat_end"), F.array(bucket, bucket - 1)).otherwise(F.array(bucket)))
         )
+        # A row that is both start and end opens its candidate in its own bucket only.
+        cand = cand.withColumn("_pat_start", F.col("_pat_start") & (F.col("_pat_bucket") == bucket))
         w = (Window.partitionBy(key, "_pat_bucket").orderBy(*[F.col(c).desc() for c in order])
              .rowsBetween(Window.unboundedPreceding, -1))
         scanned = cand.withColumn("_pat_next", F.min(end_struct).over(w)).drop("_pat_bucket")
@@ -76,7 +78,8 @@ def followed_by(
             materialize=True,
         )
     starts = scanned.where(F.col("_pat_start"))
-    matched = F.col("_pat_next").isNotNull() & ((F.col("_pat_next._t") - F.col(time_ms)) < F.lit(within_ms))
+    matched = F.col("_pat_next").isNotNull() & (F.try_subtract(F.col("_pat_next._t"), F.col(time_ms)) < F.lit(within_ms))
+    matched = F.coalesce(matched, F.lit(False))  # times too far apart for a long
     out = starts.withColumn("matched", matched)
     for c in end_cols:
         out = out.withColumn(f"{prefix}{c}", F.when(F.col("matched"), F.col(f"_pat_next.{c}")))

@@ -62,11 +62,11 @@ def explode_area_lists(spark: SparkSession, root: str) -> DataFrame:
 
 def area_dwell(tokens: DataFrame, gap_ms: int = GAP_MS, ttl_ms: int | None = None,
                chunk_ms: int = 60_000) -> DataFrame:
-    t = tokens.withColumn("_arrival_ms", F.unix_millis("arrival_ts")).withColumn(
-        "_chunk", F.floor(F.col("_arrival_ms") / F.lit(chunk_ms))
+    t = tokens.withColumn("_arrival_us", F.unix_micros("arrival_ts")).withColumn(
+        "_chunk", F.floor(F.col("_arrival_us") / F.lit(chunk_ms * 1000))
     )
     return dwell_time(t, ["user_id", "area"], ORDER, "_chunk", "t_ms", gap_ms, ttl_ms=ttl_ms,
-                      arrival_ms="_arrival_ms" if ttl_ms is not None else None)
+                      arrival_us="_arrival_us" if ttl_ms is not None else None)
 
 
 def area_dwell_report(spark: SparkSession, root: str) -> DataFrame:
@@ -121,7 +121,7 @@ def dwell_sql(tokens_cte: str, order: str, gap_ms: int, ttl_ms: int | None) -> s
     (event microseconds, event milliseconds, arrival milliseconds); ``order``
     sorts a key's tokens.
     """
-    reset = f"(s.arr - r.arr >= {ttl_ms})" if ttl_ms is not None else "false"
+    reset = f"(s.arr - r.arr >= {ttl_ms * 1000})" if ttl_ms is not None else "false"
     new = f"({reset} OR s.t - r.last > {gap_ms})"
     return f"""{tokens_cte},
 seq AS (SELECT *, row_number() OVER (PARTITION BY user_id, area ORDER BY {order}) AS rn FROM tokens),
@@ -145,7 +145,7 @@ s0 AS (SELECT kpartition, koffset, arrival_ts, f[1] AS user_id,
        FROM parts),
 k0 AS (SELECT * FROM s0 WHERE user_id IS NOT NULL AND user_id <> '' AND us IS NOT NULL AND len(toks) > 0),
 tokens AS (SELECT kpartition, koffset, CAST(generate_subscripts(toks, 1) - 1 AS INTEGER) AS pos, user_id,
-                  unnest(toks) AS area, us, us // 1000 AS t, epoch_us(arrival_ts) // 1000 AS arr, arrival_ts FROM k0)"""
+                  unnest(toks) AS area, us, us // 1000 AS t, epoch_us(arrival_ts) AS arr, arrival_ts FROM k0)"""
 _ORDER = "arrival_ts, kpartition, koffset, pos"
 
 AREA_DWELL_REPORT_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, None) + """

@@ -10,6 +10,7 @@ timestamp is an integer of epoch milliseconds. Redelivered copies of one
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ SMALL_LIMIT = 3.0
 LARGE_LIMIT = 100.0
 PATTERN_WITHIN_MS = 20_000
 WATERMARK_DELAY_MS = 5_000
+# Timestamps are microseconds in a long: this many milliseconds at most.
+MOST_MS = 9_223_372_036_854_775
 
 
 def decode_payments(feed: DataFrame) -> DataFrame:
@@ -53,7 +56,8 @@ def decode_payments(feed: DataFrame) -> DataFrame:
         .withColumn("type", keep(field(F.col("_f"), 2)))
         .withColumn("volume", keep(F.col("_vol")))
         .withColumn("ts", keep(F.col("_ts")))
-        .withColumn("event_ts", F.timestamp_millis(F.col("ts")))
+        # ``ts`` is any whole number; one that no timestamp can hold has no event time.
+        .withColumn("event_ts", F.when(F.col("ts").between(-MOST_MS, MOST_MS), F.timestamp_millis(F.when(F.col("ts").between(-MOST_MS, MOST_MS), F.col("ts")))))
         .drop("_f", "_id", "_vol", "_ts")
     )
 
@@ -135,7 +139,7 @@ def small_then_large_timeouts(spark: SparkSession, root: str) -> DataFrame:
     starts = payment_pattern(valid_payments(read_feed(spark, root, FEED))).where(~F.col("matched"))
     return starts.select(
         "id", "kpartition", "koffset", F.col("ts").alias("start_ts"), F.col("volume").alias("start_volume"),
-        (F.col("ts") + F.lit(PATTERN_WITHIN_MS)).alias("timeout_ts"),
+        F.try_add("ts", F.lit(PATTERN_WITHIN_MS).cast("long")).alias("timeout_ts"),
     )
 
 
@@ -171,7 +175,7 @@ def payment_late_rows(spark: SparkSession, root: str, delay_ms: int = WATERMARK_
     scanned = running_agg(p, [], ARRIVAL_ORDER, "_chunk", "ts", "_max_before", how="max", materialize=True)
     wm = F.col("_max_before") - F.lit(delay_ms)
     return scanned.where(F.col("ts") < wm).select(
-        "kpartition", "koffset", "id", "ts", wm.alias("watermark_ms"), (wm - F.col("ts")).alias("lag_ms")
+        "kpartition", "koffset", "id", "ts", wm.alias("watermark_ms"), F.try_subtract(wm, F.col("ts")).alias("lag_ms")
     )
 
 
@@ -213,22 +217,37 @@ def payments_quality_hourly(spark: SparkSession, root: str) -> DataFrame:
 
 
 TYPED_COLUMNS = ["kpartition", "koffset", "id", "type", "volume", "ts", "event_ts", "event_date", "msg_key", "arrival_ts"]
+TYPED_SCHEMA = ("kpartition int, koffset bigint, id string, type string, volume double, ts bigint, event_ts timestamp, "
+                "event_date date, msg_key string, arrival_ts timestamp")
+
+
+def add_absent(rows: DataFrame, path: str, day: str) -> None:
+    """Append the rows whose (kpartition, koffset) the table lacks on the same ``day``,
+    reading back only the days that ``rows`` touch."""
+    try:
+        there = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    except AnalysisException:
+        there = None
+    if there is not None:
+        known = there.join(rows.select(day).distinct(), there[day].eqNullSafe(rows[day]), "left_semi").select(
+            "kpartition", "koffset", F.col(day).alias("_day"))
+        new = (rows["kpartition"] == known["kpartition"]) & (rows["koffset"] == known["koffset"]) & rows[day].eqNullSafe(known["_day"])
+        rows = rows.join(known, new, "left_anti")
+    rows.hint("rebalance", day).write.mode("append").partitionBy(day).parquet(path)
 
 
 def write_typed_payments(decoded: DataFrame, table_path: str, quarantine_path: str) -> None:
-    """Write valid messages to a table partitioned by event date and set-aside
+    """Add valid messages to a table partitioned by event date and set-aside
     messages, with their raw value and reason, to a quarantine table.
 
-    Both writes replace only the partitions they touch (dynamic overwrite), so
-    rerunning over the same input leaves the tables unchanged.
+    Only messages whose id the tables lack are added, so late rows join the days they
+    belong to and rerunning over the same input leaves the tables unchanged.
     """
     valid = decoded.where("valid").withColumn("event_date", utc_date("event_ts"))
-    (valid.select(*TYPED_COLUMNS).hint("rebalance", "event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(table_path))
+    add_absent(valid.select(*TYPED_COLUMNS), table_path, "event_date")
     bad = decoded.where(~F.col("valid")).withColumn("arrival_date", utc_date("arrival_ts"))
-    (bad.select("kpartition", "koffset", "msg_key", "value", "reason", "arrival_ts", "arrival_date")
-     .hint("rebalance", "arrival_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("arrival_date").parquet(quarantine_path))
+    add_absent(bad.select("kpartition", "koffset", "msg_key", "value", "reason", "arrival_ts", "arrival_date"),
+               quarantine_path, "arrival_date")
 
 
 def payments_typed_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -239,7 +258,7 @@ def payments_typed_table(spark: SparkSession, root: str, out_path: str | None =
     path = out_path or fresh_path(spark, "payments_typed")
     decoded = decoded_payments(read_feed(spark, root, FEED))
     write_typed_payments(decoded, f"{path}/typed", f"{path}/quarantine")
-    return spark.read.parquet(f"{path}/typed").select(*TYPED_COLUMNS)
+    return spark.read.schema(TYPED_SCHEMA).parquet(f"{path}/typed").select(*TYPED_COLUMNS)
 
 
 def payments_parse_quarantine(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
@@ -250,7 +269,7 @@ def payments_parse_quarantine(spark: SparkSession, root: str, out_path: str | No
     path = out_path or fresh_path(spark, "payments_parse")
     decoded = decoded_payments(read_feed(spark, root, FEED))
     write_typed_payments(decoded, f"{path}/typed", f"{path}/quarantine")
-    typed = spark.read.parquet(f"{path}/typed").select(
+    typed = spark.read.schema(TYPED_SCHEMA).parquet(f"{path}/typed").select(
         "kpartition", "koffset", F.lit(True).alias("valid"), "id", "type", "volume", "ts", "event_ts",
         F.lit(None).cast("string").alias("reason"))
     bad = spark.read.parquet(f"{path}/quarantine").select(

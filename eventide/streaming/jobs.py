@@ -119,9 +119,15 @@ def payment_alert_stream(stream: DataFrame, out_path: str, checkpoint: str,
 
 
 def area_dwell_stream(stream: DataFrame, out_path: str, checkpoint: str, gap_ms: int = 300_000,
-                      ttl_ms: int | None = None) -> DataStreamWriter:
-    """Dwell time per sighting and area as a stream, state kept in the checkpoint."""
+                      ttl_ms: int | None = None, lag: str = "1 hour") -> DataStreamWriter:
+    """Dwell time per sighting and area as a stream, state kept in the checkpoint.
+
+    With ``ttl_ms``, states go once arrival time has passed them by; a partition of the
+    topic may lag behind the others by up to ``lag`` without losing messages.
+    """
     tokens = explode_areas(decode_sightings(drop_copies(stream), dedupe=False))
+    if ttl_ms is not None:
+        tokens = tokens.withWatermark("arrival_ts", lag)
     out = dwell_stream(tokens, gap_ms, ttl_ms)
     return (out.writeStream.format("parquet").option("path", out_path)
             .option("checkpointLocation", checkpoint).outputMode("append"))

@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-def run_available(writer: DataStreamWriter, timeout_s: float = 600.0) -> StreamingQuery:
+def run_available(writer: DataStreamWriter, timeout_s: float | None = None) -> StreamingQuery:
     """Process everything available now, then stop.
 
-    The query is started with an ``availableNow`` trigger, awaited with a
-    timeout, and stopped if it has not finished, so a stream that keeps
-    producing empty batches can never hang the caller.
+    With ``timeout_s``, a query that has not finished by then is stopped and a
+    ``TimeoutError`` raised: its sink holds only part of the result, and another run
+    from the same checkpoint continues it.
     """
     query = writer.trigger(availableNow=True).start()
     try:
-        query.awaitTermination(timeout_s)
+        if timeout_s is None:
+            query.awaitTermination()
+        elif not query.awaitTermination(timeout_s):
+            raise TimeoutError(f"the stream had not finished after {timeout_s:g} s")
     finally:
         if query.isActive:
             query.stop()

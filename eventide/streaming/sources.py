@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.sources.feeds import FEED_SCHEMA
+from eventide.sources.feeds import FEED_SCHEMA, MESSAGE_ID
 
 
 def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -45,11 +45,10 @@ def line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | Non
 
 
 def drop_copies(stream: DataFrame) -> DataFrame:
-    """Drop redelivered copies of a message from a stream read in arrival order.
+    """Drop redelivered copies of a message from a stream of captured feed files.
 
-    A copy repeats the whole row, arrival time included, so deduplicating on
-    (topic, kpartition, koffset, arrival_ts) under a zero-delay arrival
-    watermark is exact while keeping state only for the latest arrival instant.
+    A message is known by (topic, kpartition, koffset) alone. Partitions of a topic
+    advance at their own pace, so no message is ever taken as too late: the state keeps
+    the ids it has seen. A Kafka source reads each offset once and needs none of this.
     """
-    return stream.withWatermark("arrival_ts", "0 seconds").dropDuplicates(
-        ["topic", "kpartition", "koffset", "arrival_ts"])
+    return stream.dropDuplicates(MESSAGE_ID)

@@ -119,17 +119,17 @@ def dwell_stream(
 
     def step(key_tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         areas = json.loads(state.get[0]) if state.exists else {}
-        wm = state.getCurrentWatermarkMs()
+        wm = state.getCurrentWatermarkMs() if ttl_ms is not None else 0
         if state.hasTimedOut:
-            areas = {a: v for a, v in areas.items() if v[2] + ttl_ms > wm}
+            areas = {a: v for a, v in areas.items() if v[2] / 1000 + ttl_ms > wm}
         else:
             pdf = pd.concat(list(batches), ignore_index=True)
             pdf = pdf.sort_values(["arrival_ts", "kpartition", "koffset", "pos"], kind="stable")
-            arrivals = (pdf["arrival_ts"].astype("int64") // 1_000_000).tolist()
+            arrivals = pdf["arrival_ts"].astype("datetime64[us]").astype("int64").tolist()
             stays = []
             for area, t, arr in zip(pdf["area"].tolist(), pdf["t_ms"].tolist(), arrivals):
                 first, last, touched = areas.get(area, (None, None, None))
-                if ttl_ms is not None and touched is not None and arr - touched >= ttl_ms:
+                if ttl_ms is not None and touched is not None and arr - touched >= ttl_ms * 1000:
                     first = last = None
                 if first is None or t - last > gap_ms:
                     stay, first, last = 0, t, t
@@ -148,7 +148,7 @@ def dwell_stream(
             return
         state.update((json.dumps(areas),))
         if ttl_ms is not None:
-            state.setTimeoutTimestamp(max(min(v[2] for v in areas.values()) + ttl_ms, wm + 1))
+            state.setTimeoutTimestamp(max(min(v[2] for v in areas.values()) // 1000 + 1 + ttl_ms, wm + 1))
 
     slim = tokens.select("kpartition", "koffset", "pos", "user_id", "area", "ts", "t_ms", "arrival_ts")
     timeout = GroupStateTimeout.EventTimeTimeout if ttl_ms is not None else GroupStateTimeout.NoTimeout

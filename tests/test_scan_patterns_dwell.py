@@ -161,8 +161,8 @@ def test_dwell_matches_model(spark, ttl):
                      "t": arr + rnd.randint(-200_000, 50_000), "arr": arr})
     df = spark.createDataFrame(rows, "o long, u string, a string, t long, arr long")
     for chunk in (5_000, 1_000_000_000):
-        d = dwell_time(df.withColumn("chunk", F.floor(F.col("arr") / chunk)), ["u", "a"], ["arr", "o"], "chunk",
-                       "t", 30_000, ttl_ms=ttl, arrival_ms="arr")
+        d = dwell_time(df.withColumn("chunk", F.floor(F.col("arr") / chunk)).withColumn("us", F.col("arr") * 1000), ["u", "a"], ["arr", "o"], "chunk",
+                       "t", 30_000, ttl_ms=ttl, arrival_us="us")
         got = {r["o"]: r["stay_ms"] for r in d.collect()}
         assert got == dwell_model(rows, 30_000, ttl)
         visits = number_visits(d, ["u", "a"], ["arr", "o"], "chunk")
