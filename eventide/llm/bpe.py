@@ -15,6 +15,7 @@ import re
 from base64 import b64decode
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
@@ -96,7 +97,10 @@ def with_token_ids(docs: DataFrame, ranks: bytes, text: str = "text", name: str
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         e = encoder(shared.value)
-        return pa.array((e.encode(t or "") for t in texts.to_pylist()), pa.list_(pa.int32()))
+        # Each text's ids turn into four bytes apiece before the next text is encoded.
+        rows = [np.array(e.encode(t.as_py() or ""), np.int32) for t in texts]
+        ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*rows, np.zeros(0, np.int32)])))
 
     return docs.withColumn(name, ids(F.col(text)))
 
