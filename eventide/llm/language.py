@@ -88,7 +88,7 @@ class CrossParser:
     def phrases(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Phrases per text (rows) and language (columns)."""
         codes = self.code[data]
-        row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
+        row = np.repeat(np.arange(len(ends) - 1, dtype=np.int32), np.diff(ends))
         gap = codes == 1
         keep = ~(gap[1:] & gap[:-1] & (row[1:] == row[:-1])) if len(codes) else gap
         keep = np.concatenate([[True], keep]) if len(codes) else keep
@@ -120,7 +120,7 @@ class CrossParser:
         return order[:, 0], np.clip(lead, 0, 1)
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(samples))
 
@@ -157,12 +157,14 @@ def with_language(docs: DataFrame, samples: dict[str, str], text: str = "text",
     def identify(texts: pa.Array) -> pa.Array:
         model = parser(shared.value)
         langs, scores = [pa.array([], pa.string())], [np.zeros(0)]
-        for _, data, ends in text_blocks(texts, 4 << 20):
+        for _, data, ends in text_blocks(texts):
             winner, lead = model.best(model.phrases(data, ends))
             langs.append(pa.array(np.array(model.names, object)[winner], pa.string()))
             scores.append(lead)
         return pa.StructArray.from_arrays([pa.concat_arrays(langs), pa.array(np.concatenate(scores))], ["lang_pred", "score"])
 
+    # So marked, the texts are parsed once even if a filter reads the result.
+    identify = identify.asNondeterministic()
     nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
     if not learned:
         return docs.withColumn(name, nothing)

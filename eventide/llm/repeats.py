@@ -40,7 +40,7 @@ ANCHOR = 40
 HELD = 500_000
 BLOCK_BYTES = 256 << 10
 #: So much input makes one shard of the index.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 8 << 20
 COLUMNS = {"anchor": np.uint64, "run": np.uint64, "doc": np.int64, "place": np.int64, "many": np.uint8}
 SCHEMA = "shard int, " + ", ".join(f"{name} binary" for name in COLUMNS)
 
@@ -291,6 +291,8 @@ def with_repeats(docs: DataFrame, name: str = "repeats", kept_text: bool = False
         return pa.StructArray.from_arrays([*(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.string())],
                                           ["n_bytes", "n_removed", "n_spans", last.split()[0]])
 
+    # So marked, the texts are cleaned once even if a filter reads the result.
+    clean = clean.asNondeterministic()
     return docs.withColumn(name, clean(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))), F.col("text")))
 
 

@@ -13,6 +13,8 @@ import uuid
 
 import numpy as np
 from pyarrow import fs
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def located(folder: str) -> tuple[fs.FileSystem, str]:
@@ -51,13 +53,12 @@ def open_array(folder: str, name: str) -> np.ndarray:
             os.unlink(copy)
 
 
-def shard_bits(df, bytes_each: int = 16 << 20) -> int:
-    """How many leading hash bits to shard by, so that a shard covers about ``bytes_each`` of input.
+def shard_bits(texts: DataFrame, bytes_each: int = 32 << 20) -> int:
+    """How many leading hash bits to shard by, so that a shard covers about ``bytes_each`` of ``text``.
 
-    The size is the optimizer's estimate of what the plan reads; it sets only how finely
-    the work is cut, never what a job returns.
+    The size sets only how finely the work is cut, never what a job returns.
     """
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     return min(20, max(5, (size // bytes_each).bit_length()))
 
 
