@@ -39,24 +39,30 @@ def call_levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): 0 for calls that need no other, else one more than what they need.
 
     Needs that name no call of the conversation are passed over. Calls that need each other
-    in a circle have no level and are left out.
+    in a circle, and those that need them, have no level and are left out.
+
+    Every pass replaces a need that itself has a single need by that one, adding up the steps
+    between them, so a chain of n calls takes log n passes. A null need stands for the start.
     """
     known = calls.select(*KEY).where("conv_id IS NOT NULL AND call_id IS NOT NULL").distinct()
-    needs = (calls.select("conv_id", "call_id", F.explode("after").alias("need")).distinct()
+    asked = (calls.select("conv_id", "call_id", F.explode("after").alias("need")).distinct()
              .join(known.withColumnRenamed("call_id", "need"), ["conv_id", "need"]))
-    needs = materialize(needs, "call-needs")
-    done = known.join(needs, KEY, "left_anti").withColumn("level", F.lit(0))
-    while not needs.isEmpty():
-        # Of the calls still open, those whose needs all have a level get theirs.
-        done = materialize(done, "call-levels")
-        met = needs.join(done.select("conv_id", F.col("call_id").alias("need"), "level"), ["conv_id", "need"], "left")
-        ready = met.groupBy(*KEY).agg(F.max("level").alias("most"), F.count_if(F.col("level").isNull()).alias("open")).where("open = 0")
-        ready = materialize(ready.select(*KEY, (F.col("most") + 1).alias("level")), "call-ready")
-        if ready.isEmpty():
-            break
-        done = done.unionByName(ready)
-        needs = materialize(needs.join(ready, KEY, "left_anti"), "call-needs")
-    return done
+    links = known.join(asked, KEY, "left").withColumn("steps", F.when(F.col("need").isNull(), 0).otherwise(1).cast("long"))
+    waiting = None
+    while True:
+        links = materialize(links, "call-links")
+        single = links.groupBy(*KEY).agg(F.count("*").alias("needs"), F.max("need").alias("next"), F.max("steps").alias("more")).where("needs = 1")
+        levels = single.where("next IS NULL").select(*KEY, F.col("more").alias("level"))
+        before, waiting = waiting, links.where("need IS NOT NULL").select(*KEY).distinct().count()
+        # Each pass gives at least one more call its level, unless only circles are left.
+        if waiting in (0, before):
+            return levels
+        onward = single.select("conv_id", F.col("call_id").alias("need"), "next", "more", F.lit(True).alias("replaced"))
+        need = F.when(F.col("replaced"), F.col("next")).otherwise(F.col("need"))
+        # Steps go round and round in a circle; the bound is above any real level.
+        steps = F.least(F.col("steps") + F.coalesce("more", F.lit(0)), F.lit(1 << 60))
+        links = (links.join(onward, ["conv_id", "need"], "left").select(*KEY, need.alias("need"), steps.alias("steps"))
+                 .groupBy(*KEY, "need").agg(F.max("steps").alias("steps")))
 
 
 def linked_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -> DataFrame:

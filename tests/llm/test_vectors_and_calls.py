@@ -60,3 +60,12 @@ def test_tool_calls_link_and_order(spark):
     assert got["a"]["line"] == json.dumps({"arguments": {"x": 1, "y": 2}, "id": "a", "name": "add", "result": "3"}, separators=(",", ":"))
     assert [got[k]["errors"] for k in "abcpz"] == [[], ["x is not of type integer"], ["arguments are not an object"], ["unknown tool"], None]
     assert tool_calls.linked_calls(calls.limit(0), results.limit(0), tools).count() == 0
+
+
+def test_levels_of_long_chains_and_branches(spark):
+    # Made-up needs: a chain of 100, a call that needs both ends of it, and a circle of three with a follower.
+    needs = {f"c{i}": [f"c{i - 1}"] if i else [] for i in range(100)}
+    needs |= {"both": ["c0", "c99"], "after": ["both", "c3"], "x": ["y"], "y": ["z"], "z": ["x"], "w": ["x", "c1"], "self": ["self"]}
+    calls = spark.createDataFrame([(7, k, v) for k, v in needs.items()], "conv_id long, call_id string, after array<string>")
+    got = {r["call_id"]: r["level"] for r in tool_calls.call_levels(calls).collect()}
+    assert got == {f"c{i}": i for i in range(100)} | {"both": 100, "after": 101}
