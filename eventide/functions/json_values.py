@@ -77,9 +77,9 @@ def parse_document(text: str):
     return json.loads(text, parse_constant=_reject_constant)
 
 
-def find_values(doc, key: str) -> list[str]:
-    """Texts of all values of ``key`` in document order (matched values not entered)."""
-    found: list[str] = []
+def find_nodes(doc, key: str) -> list:
+    """All values of ``key`` in document order (matched values not entered)."""
+    found = []
     stack = [doc]
     while stack:
         node = stack.pop()
@@ -98,12 +98,17 @@ def find_values(doc, key: str) -> list[str]:
         elif isinstance(node, tuple):
             kind, v = node
             if kind == "hit":
-                found.append(value_text(v))
+                found.append(v)
             elif isinstance(v, (dict, list)):
                 stack.append(v)
     return found
 
 
+def find_values(doc, key: str) -> list[str]:
+    """Texts of all values of ``key`` in document order."""
+    return [value_text(v) for v in find_nodes(doc, key)]
+
+
 def search(text: str | None, key: str, sep: str) -> tuple[bool | None, str | None]:
     """(bad_json, found) for one document; both null for a null document."""
     if text is None:
@@ -124,3 +129,22 @@ def json_find_values(c: str | Column, key: str, sep: str = "@@") -> Column:
         return pd.DataFrame({"bad_json": [p[0] for p in pairs], "found": [p[1] for p in pairs]})
 
     return _search(F.col(c) if isinstance(c, str) else c)
+
+
+def json_has_value(c: str | Column, key: str) -> Column:
+    """Whether a column's JSON documents hold ``key`` with a value other than null or ''.
+
+    False for null and invalid documents; objects and arrays have no text of their own.
+    """
+
+    @F.pandas_udf("boolean")
+    def _has(docs: pd.Series) -> pd.Series:
+        def has(text):
+            try:
+                return any(v is not None and value_text(v) != "" for v in find_nodes(parse_document(text or ""), key))
+            except (ValueError, RecursionError):
+                return False
+
+        return pd.Series([has(d) for d in docs], dtype=bool)
+
+    return _has(F.col(c) if isinstance(c, str) else c)

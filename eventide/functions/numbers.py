@@ -69,3 +69,8 @@ def is_nan_safe_gt(c: str | Column, threshold: float) -> Column:
 def is_nan_safe_lt(c: str | Column, threshold: float) -> Column:
     x = col(c)
     return x.isNotNull() & ~F.isnan(x) & (x < F.lit(threshold))
+
+
+def is_finite(name: str) -> Column:
+    """Neither NaN nor an infinity."""
+    return ~F.isnan(name) & (F.abs(name) != F.lit(float("inf")))

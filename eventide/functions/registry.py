@@ -11,6 +11,7 @@ JVM functions without constructor arguments register by class name.
 from __future__ import annotations
 
 import inspect
+import typing
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
@@ -46,6 +47,26 @@ def register_functions(spark: SparkSession, functions: Iterable[Callable],
     return names
 
 
+def register_from_text(spark: SparkSession, text: str, functions: Iterable[Callable]) -> list[str]:
+    """Register the functions that ``text`` names, as in ``name?arg&arg;name``.
+
+    Arguments fill, in order, the parameters of the function that have defaults; SQL passes
+    the others.
+    """
+    known = {getattr(fn, "__sql_name__", fn.__name__): fn for fn in functions}
+    names = []
+    for entry in filter(None, text.split(";")):
+        name, _, rest = entry.partition("?")
+        if name not in known:
+            raise ValueError(f"no function is named {name!r}")
+        given = rest.split("&") if rest else []
+        settings = {n: p.default for n, p in inspect.signature(known[name]).parameters.items() if p.default is not p.empty}
+        if len(given) > len(settings):
+            raise ValueError(f"{name} takes {len(settings)} arguments, not {len(given)}")
+        names += register_functions(spark, [known[name]], {name: settings | dict(zip(settings, given))})
+    return names
+
+
 def _bind(fn: Callable, kwargs: dict) -> Callable:
     """``fn`` with ``kwargs`` fixed, keeping the signature and type hints of the
     remaining parameters (pandas UDFs read them)."""
@@ -57,7 +78,7 @@ def _bind(fn: Callable, kwargs: dict) -> Callable:
         return fn(*args, **kwargs)
 
     bound.__signature__ = sig.replace(parameters=[p for n, p in sig.parameters.items() if n not in kwargs])
-    bound.__annotations__ = {k: v for k, v in getattr(fn, "__annotations__", {}).items() if k not in kwargs}
+    bound.__annotations__ = {k: v for k, v in typing.get_type_hints(fn).items() if k not in kwargs}
     bound.__name__ = fn.__name__
     return bound
 

@@ -10,10 +10,10 @@ delivery. The transport is pluggable: anything with
 
 from __future__ import annotations
 
+import http.client
 import json
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,16 +28,38 @@ cloudpickle.register_pickle_by_value(_this)
 HEADERS = {"Content-Type": "application/json; charset=UTF-8", "Content-Language": "en-US"}
 
 
-class UrllibTransport:
-    """Blocking HTTP client from the standard library; one per task."""
+class HttpTransport:
+    """Blocking HTTP client that keeps its connection open between requests; one per task."""
+
+    def __init__(self):
+        self.place = None
+        self.connection = None
 
     def post(self, url: str, body: bytes, headers: dict, timeout: float) -> tuple[int, str]:
-        req = urllib.request.Request(url, data=body, headers=headers, method="POST")
+        parts = urlsplit(url)
+        fresh = self.place != (parts.scheme, parts.netloc)
+        if fresh:
+            if self.connection is not None:
+                self.connection.close()
+            kind = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
+            self.connection, self.place = kind(parts.netloc, timeout=timeout), (parts.scheme, parts.netloc)
+        target = (parts.path or "/") + (f"?{parts.query}" if parts.query else "")
+        try:
+            return self._send(target, body, headers)
+        except ConnectionError:
+            # The service may have closed an idle connection; a new one is tried once.
+            if fresh:
+                raise
+            return self._send(target, body, headers)
+
+    def _send(self, target: str, body: bytes, headers: dict) -> tuple[int, str]:
         try:
-            with urllib.request.urlopen(req, timeout=timeout) as resp:
-                return resp.status, resp.read().decode("utf-8", "replace")
-        except urllib.error.HTTPError as err:
-            return err.code, err.read().decode("utf-8", "replace")
+            self.connection.request("POST", target, body, headers)
+            reply = self.connection.getresponse()
+            return reply.status, reply.read().decode("utf-8", "replace")
+        except Exception:
+            self.connection.close()  # the next request opens it again
+            raise
 
 
 def subject_body(subject: str | None) -> bytes:
@@ -56,6 +78,21 @@ def enrich_reply(status: int | None, text: str | None, key: str, sep: str) -> tu
     return "".join(v + sep for v in find_values(doc, key)), None
 
 
+def request_each(client, url: str, subjects: Iterable, key: str, sep: str, timeout_s: float,
+                 body: Callable[[object], bytes] = subject_body) -> tuple[list, list]:
+    """(enriched, errors) from one POST for each subject."""
+    enriched, errors = [], []
+    for subject in subjects:
+        try:
+            status, text = client.post(url, body(subject), dict(HEADERS), timeout_s)
+            e, err = enrich_reply(status, text, key, sep)
+        except Exception as exc:  # timeouts, refused connections: recorded per row
+            e, err = None, f"{type(exc).__name__}: {exc}"
+        enriched.append(e)
+        errors.append(err)
+    return enriched, errors
+
+
 def http_enrich(
     df: DataFrame,
     url: str,
@@ -72,7 +109,7 @@ def http_enrich(
 
     Select only the columns you need first: every column crosses to Python.
     """
-    factory = transport_factory or UrllibTransport
+    factory = transport_factory or HttpTransport
     out_schema = T.StructType(
         list(df.schema.fields)
         + [T.StructField(enriched_col, T.StringType()), T.StructField(error_col, T.StringType())]
@@ -81,15 +118,7 @@ def http_enrich(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = factory()
         for pdf in batches:
-            enriched, errors = [], []
-            for subject in pdf[subject_col]:
-                try:
-                    status, text = client.post(url, body(subject), dict(HEADERS), timeout_s)
-                    e, err = enrich_reply(status, text, key, sep)
-                except Exception as exc:  # timeouts, refused connections: recorded per row
-                    e, err = None, f"{type(exc).__name__}: {exc}"
-                enriched.append(e)
-                errors.append(err)
+            enriched, errors = request_each(client, url, pdf[subject_col], key, sep, timeout_s, body)
             yield pdf.assign(**{enriched_col: enriched, error_col: errors})
 
     return df.mapInPandas(run, out_schema)

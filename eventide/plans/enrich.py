@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.functions.json_values import json_find_values
+from eventide.functions.json_values import json_find_values, json_has_value
 from eventide.functions.times import utc_hour
-from eventide.sources.feeds import read_table
+from eventide.plans.payments import FEED, valid_payments
+from eventide.sources.feeds import read_feed, read_table
 
 REPLIES = "reply_log"
 
@@ -34,3 +35,15 @@ def enrich_error_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("http_status").isNull(), 1)).alias("no_reply"),
         F.count(F.when(status_ok & F.col("_bad"), 1)).alias("bad_json"),
     )
+
+
+def enrich_segment_coverage(spark: SparkSession, root: str, key: str = "segment") -> DataFrame:
+    """Per UTC hour of arrival, the share of valid payments whose account ever got a good
+    reply with a value of ``key``."""
+    log = read_table(spark, root, REPLIES).where("http_status = 200 AND subject IS NOT NULL").select("subject", "reply")
+    covered = log.where(json_has_value("reply", key)).select(F.col("subject").alias("id")).distinct()
+    # Counting per account first keeps a busy account from being one large join key.
+    counts = valid_payments(read_feed(spark, root, FEED)).groupBy("id", utc_hour("arrival_ts").alias("hour_start")).agg(F.count("*").alias("n"))
+    marked = counts.join(covered.withColumn("found", F.lit(True)), "id", "left")
+    hours = marked.groupBy("hour_start").agg(F.sum("n").alias("payments"), F.coalesce(F.sum(F.when(F.col("found"), F.col("n"))), F.lit(0)).alias("covered"))
+    return hours.withColumn("share", F.col("covered") / F.col("payments"))

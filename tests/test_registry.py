@@ -1,9 +1,10 @@
 import sys
 
 import pandas as pd
+import pytest
 from pyspark import cloudpickle
 
-from eventide.functions.registry import register_functions, sql_function
+from eventide.functions.registry import register_from_text, register_functions, sql_function
 from eventide.functions.times import with_processing_time
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -27,6 +28,14 @@ def test_functions_callable_by_name_in_sql(spark):
     assert [(r.u, r.t) for r in rows] == [("AB", "ab!"), (None, None)]
 
 
+def test_functions_registered_from_one_text(spark):
+    assert register_from_text(spark, "tagged?#;upper_case", [upper, tag]) == ["tagged", "upper_case"]
+    assert spark.sql("select tagged(upper_case('a'))").first()[0] == "A#"
+    for wrong in ("missing", "tagged?a&b"):
+        with pytest.raises(ValueError):
+            register_from_text(spark, wrong, [upper, tag])
+
+
 def test_processing_time_prefers_arrival(spark):
     df = spark.createDataFrame([("x",)], "v string")
     assert "proctime" in with_processing_time(df).columns
