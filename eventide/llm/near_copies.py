@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -96,21 +96,18 @@ def signed(docs: DataFrame, folder: str) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, SIGNED)
 
 
-@lru_cache(maxsize=4096)
-def shingle_file(folder: str, file: str) -> np.ndarray:
-    return open_array(folder, file)
-
-
 def similar(pairs: DataFrame, folder: str, least: float) -> DataFrame:
     """The (node, leader) pairs whose shingle sets have a Jaccard similarity of ``least`` or more."""
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Files stay mapped for this task only: workers live on, and mapped pages count as theirs.
+        shingle_file = lru_cache(maxsize=1024)(partial(open_array, folder))
         for batch in batches:
             keep = []
             for row in batch.select(["a", "b"]).to_pylist():
                 small, large = sorted((row["a"]["size"], row["b"]["size"]))
                 if small >= least * large:
-                    a, b = (shingle_file(folder, x["file"])[x["start"] : x["start"] + x["size"]] for x in (row["a"], row["b"]))
+                    a, b = (shingle_file(x["file"])[x["start"] : x["start"] + x["size"]] for x in (row["a"], row["b"]))
                     both = len(np.intersect1d(a, b, assume_unique=False))
                     keep.append(both >= least * (small + large - both))
                 else:

@@ -169,7 +169,8 @@ class Index:
         return before, shared & ~before
 
 
-@lru_cache(maxsize=4)
+#: The two kinds of one job; an index of an earlier job is unmapped when the next one starts.
+@lru_cache(maxsize=2)
 def index(folder: str, kind: str, bits: int) -> Index:
     return Index(folder, kind, bits)
 
