@@ -38,18 +38,6 @@ LABEL_SQL = """SELECT kpartition, koffset, imsi, lac,
 FROM __view__"""
 
 
-def cell_strings(feed: DataFrame, names=("imsi", "lac", "cell"), dedupe: bool = True) -> DataFrame:
-    """Distinct non-empty messages split into string fields; empty fields are null.
-    Streams drop copies upstream and pass ``dedupe=False``."""
-    msgs = feed.where(F.col("value").isNotNull() & (F.col("value") != ""))
-    parts = split_csv(strip_one_cr("value"), list(names))
-    out = msgs.withColumn("_p", parts)
-    for n in names:
-        out = out.withColumn(n, F.when(F.col(f"_p.{n}") != "", F.col(f"_p.{n}")))
-    out = out.drop("_p")
-    return distinct_messages(out) if dedupe else out
-
-
 def decode_readings(feed: DataFrame, dedupe: bool = True) -> DataFrame:
     """Readings with a parsable event time: imsi, lac (32-bit int or null), event_ts."""
     msgs = feed.where(F.col("value").isNotNull() & (F.col("value") != ""))
@@ -73,14 +61,10 @@ def lac_window_sums(readings: DataFrame, size: str = WINDOW) -> DataFrame:
     )
 
 
-def cell_window_lac_sums(spark: SparkSession, root: str) -> DataFrame:
-    """Sum the lac per subscriber per 30 s tumbling window of event time."""
-    return lac_window_sums(decode_readings(read_feed(spark, root, FEED)))
-
-
-def cell_sum_messages(sums: DataFrame) -> DataFrame:
-    """'imsi,lac' CSV messages for the sink."""
-    return sums.withColumn("message", encode_csv(["imsi", "lac"]))
+def cell_window_lac_sums(spark: SparkSession, root: str, sink_path: str | None = None) -> DataFrame:
+    """Sum the lac per subscriber per 30 s tumbling window of event time, and publish the
+    sums that fit the declared sink as CSV messages."""
+    return insert_into_checked(spark, root, sink_path).select("imsi", "window_start", "lac")
 
 
 def cell_late_rows(spark: SparkSession, root: str, delay_us: int = WATERMARK_DELAY_US,
@@ -184,7 +168,7 @@ def insert_into_checked(spark: SparkSession, root: str, sink_path: str | None =
     """Check the 30 s lac sums against the declared sink 'imsi string, lac int'; accepted
     rows go to the sink as CSV messages, rejected ones (lac outside 32-bit) to an error output."""
     decl = load_declaration(read_table(spark, root, "table_decls"), SINK_DECL)
-    sums = cell_window_lac_sums(spark, root)
+    sums = lac_window_sums(decode_readings(read_feed(spark, root, FEED)))
     lac_type = dict(decl.payload_columns)["lac"]
     fits = F.col("lac").isNull() | F.col("lac").try_cast(lac_type).isNotNull()
     checked = sums.withColumn("rejected", ~fits).withColumn(

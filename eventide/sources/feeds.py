@@ -46,7 +46,3 @@ def distinct_messages(feed: DataFrame) -> DataFrame:
     is on the message id, which is spread evenly whatever the payload keys are.
     """
     return feed.dropDuplicates(MESSAGE_ID)
-
-
-def with_arrival_ms(df: DataFrame, name: str = "arrival_ms") -> DataFrame:
-    return df.withColumn(name, F.unix_millis("arrival_ts"))

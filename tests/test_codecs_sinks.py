@@ -7,12 +7,13 @@ from pyspark import cloudpickle
 
 from eventide.functions.csv import decode_typed
 from eventide.operators.enrich import http_enrich
-from eventide.plans.cells import decode_readings, lac_window_sums
+from eventide.plans.cells import SINK_DECL, cell_window_lac_sums, decode_readings, lac_window_sums
 from eventide.plans.feeds import merge_messages, read_message_table
 from eventide.plans.metrics import decode_strict
 from eventide.session import fresh_path
 from eventide.sinks import publish_to_topic, read_delimited, read_topic_folder, write_delimited
 from eventide.sources.declared import declared_columns, load_declaration
+from eventide.sources.feeds import read_table
 from tests.helpers import feed, rows_of
 
 
@@ -83,6 +84,14 @@ def test_topic_folder_round_trip(spark):
     assert [r["value"] for r in read_topic_folder(spark, path, "alerts").collect()] == ["a   1.0    2.0"]
 
 
+def test_window_sums_reach_the_declared_sink(spark, data_dir):
+    root, path = f"{data_dir}/sf0.001", fresh_path(spark, "sums")
+    sums = cell_window_lac_sums(spark, root, path).where("lac IS NULL OR lac = try_cast(lac AS INT)").collect()
+    topic = load_declaration(read_table(spark, root, "table_decls"), SINK_DECL).topic or SINK_DECL
+    sent = [r["value"].rsplit(",", 1)[1] for r in read_topic_folder(spark, path, topic).collect()]
+    assert sums and sorted(sent) == sorted("" if r["lac"] is None else str(r["lac"]) for r in sums)
+
+
 def test_merge_messages_is_idempotent(spark):
     path = fresh_path(spark, "messages")
     first = feed(spark, ["a", "b", None, "c\r"])
