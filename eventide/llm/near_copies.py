@@ -1,8 +1,9 @@
-"""Near-copies by ProbMinHash: signatures of weighted shingles, banding and an exact check.
+"""Near-copies by ProbMinHash: signatures of shingles, banding and an exact check.
 
-Every shingle of a text sends arrivals of a Poisson process whose rate is its weight, each to
-a random register, which keeps the earliest. Two texts agree in a register with the
-probability Jaccard similarity of their shingle weights. Once every register holds an earlier
+Every distinct shingle of a text sends arrivals of a Poisson process, each to a random
+register, which keeps the earliest. All processes have the same rate, however often a shingle
+stands in the text, so two texts agree in a register with the probability that the exact
+check measures: the Jaccard similarity of their distinct shingles. Once every register holds an earlier
 arrival than a shingle's next one, that shingle is done; most end after one or two.
 
 Texts that agree in a whole band of registers meet in a bucket. No bucket is expanded into
@@ -45,19 +46,19 @@ def shingles(words: np.ndarray) -> np.ndarray:
     return out
 
 
-def signature(elements: np.ndarray, weights: np.ndarray, registers: int) -> np.ndarray:
+def signature(elements: np.ndarray, registers: int) -> np.ndarray:
     """The element that reaches each register first."""
     best, holder = np.full(registers, np.inf), np.zeros(registers, np.uint64)
     times, state = np.zeros(len(elements)), elements
     while len(elements):
         state = mix(state + STEP)
-        times = times - np.log(((state >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52)) / weights
+        times = times - np.log(((state >> np.uint64(12)).astype(np.float64) + 0.5) / (1 << 52))
         register = (mix(state) % np.uint64(registers)).astype(np.int64)
         np.minimum.at(best, register, times)
         won = best[register] == times
         holder[register[won]] = elements[won]
         active = times < best.max()
-        elements, weights, times, state = elements[active], weights[active], times[active], state[active]
+        elements, times, state = elements[active], times[active], state[active]
     return holder
 
 
@@ -81,9 +82,9 @@ def signed(docs: DataFrame, folder: str) -> DataFrame:
                 if not len(words):
                     rows.append((None, None, None, 0, 0))
                     continue
-                distinct, counts = np.unique(shingles(words), return_counts=True)
+                distinct = np.unique(shingles(words))
                 same = mix(words + np.arange(len(words), dtype=np.uint64) * STEP).sum(dtype=np.uint64)
-                rows.append((int(same.view(np.int64)), buckets(signature(distinct, 1 + np.log(counts), BANDS * ROWS)), file, start, len(distinct)))
+                rows.append((int(same.view(np.int64)), buckets(signature(distinct, BANDS * ROWS)), file, start, len(distinct)))
                 # The upper half of a fingerprint tells the shingles of two texts apart.
                 sets.append((distinct >> np.uint64(32)).astype(np.uint32))
                 start += len(distinct)

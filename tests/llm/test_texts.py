@@ -118,6 +118,15 @@ def test_near_copies(spark):
     assert near_copies.near_copies(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_with_a_repeated_line(spark):
+    texts = []
+    for i in range(20):
+        shared = " ".join(f"s{i}-{k}" for k in range(150))
+        texts += [shared, shared + (" " + " ".join(f"line{i}-{k}" for k in range(25))) * 20]
+    got = {r["doc_id"]: r["class_id"] for r in near_copies.near_copies(frame(spark, texts)).collect()}
+    assert got == {i: i - i % 2 for i in range(40)}
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, "abc"[i % 3] if i % 7 else None, i % 50) for i in range(3000)] + [(None, "empty", 0)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
