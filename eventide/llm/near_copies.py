@@ -6,11 +6,17 @@ stands in the text, so two texts agree in a register with the probability that t
 check measures: the Jaccard similarity of their distinct shingles. Once every register holds an earlier
 arrival than a shingle's next one, that shingle is done; most end after one or two.
 
-Texts that agree in a whole band of registers meet in a bucket. No bucket is expanded into
-pairs: its members are compared with one leader, the member that meets most texts over all
-bands, which in a group of edited copies is the text they come from. Members that the
-leader does not match are compared with a leader of their own in the next round, until a round
-links nothing new. So a text pair can only stay unlinked if neither leads in any band they share.
+Texts that agree in a whole band of registers meet in a bucket. First, its members are compared
+with one leader, the member that meets most texts over all bands, which in a group of edited
+copies is the text they come from. Members that the leader does not match are compared with a
+leader of their own in the next round, until a round links nothing new. This joins large groups
+of copies without expanding them into pairs.
+
+Then every bucket that still holds texts of different classes is settled. In a small one, all
+texts of different classes are compared. Members of larger mixed buckets, such as texts around
+the same boilerplate, are compared if they share one of their rarest shingles: two texts whose common shingles are all among the frequent ones of either have too few
+in common. This leaves out no near-copies, so two texts that meet in a bucket always end in one
+class if they are near-copies.
 """
 
 from __future__ import annotations
@@ -21,7 +27,7 @@ from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.bytes import mix
@@ -33,6 +39,8 @@ WORDS = 5
 SIMILAR = 0.8
 BANDS = 20
 ROWS = 5
+#: Mixed buckets of at most this many texts are compared in full, larger ones by their rarest shingles.
+SMALL = 16
 STEP = np.uint64(0xD1342543DE82EF95)
 SIGNED = "doc_id long, same long, buckets array<long>, file string, start long, size int"
 
@@ -139,6 +147,59 @@ def components(links: DataFrame) -> DataFrame:
                             .where("u <> v").distinct(), "edges")
 
 
+def mixed(groups: DataFrame) -> DataFrame:
+    """The rows of each ``key`` with more than one ``root``.
+
+    Adds ``outside``, whether a row is outside the largest class of its key, and ``members``, the key's rows.
+    """
+    classes = groups.groupBy("key", "root").agg(F.count("*").alias("n"))
+    largest = classes.groupBy("key").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("members")).where("members > top.n")
+    return groups.join(largest, "key").withColumn("outside", F.col("root") != F.col("top.root")).drop("top")
+
+
+def across(groups: DataFrame, least: float) -> DataFrame:
+    """(node, leader) for texts of different classes that share a key and may be near-copies by it.
+
+    ``place`` says how many shingles a text has from the key on, in an order common to all
+    texts: near-copies of ``size`` a and b share least / (1 + least) * (a + b) or more, none of
+    them before the first common key. Two members of a key's largest class never meet, so a
+    large group of copies costs little.
+    """
+    share = least / (1 + least)
+    # The smaller text of a pair has to pass this by itself.
+    first = groups.where(F.col("place") + 1e-6 >= 2 * share * F.col("size")).select("key", "node", "root", "outside", "place", "size")
+    second = groups.select("key", F.col("node").alias("leader"), F.col("root").alias("other"), F.col("outside").alias("far"),
+                           F.col("place").alias("there"), F.col("size").alias("length"))
+    close = (F.col("root") != F.col("other")) & (F.least("place", "there") + 1e-6 >= share * (F.col("size") + F.col("length")))
+
+    def met(a: DataFrame, b: DataFrame) -> DataFrame:
+        return a.withColumnRenamed("key", "same_key").join(b, (F.col("same_key") == F.col("key")) & close)
+
+    pairs = met(first.where("outside"), second).unionByName(met(first.where("NOT outside"), second.where("far")))
+    return pairs.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
+
+
+def rare_shingles(texts: DataFrame, folder: str, least: float) -> DataFrame:
+    """(key, node, size, place): the rarest shingles of each text, one of which any two near-copies share.
+
+    Near-copies have at least ``least`` of either text's shingles in common. The rarest common
+    one is followed by all others in both texts, so it stands that far from the frequent end.
+    """
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle_file = lru_cache(maxsize=1024)(partial(open_array, folder))
+        for batch in batches:
+            for row in batch.to_pylist():
+                at = row["at"]
+                keys = np.unique(shingle_file(at["file"])[at["start"] : at["start"] + at["size"]]).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(np.full(len(keys), row["node"])), pa.array(np.full(len(keys), at["size"], np.int32))], ["key", "node", "size"])
+
+    every = texts.select("node", "at").mapInArrow(read, "key long, node long, size int")
+    counts = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "key"))
+    return every.join(counts, "key").withColumn("place", place).where(F.col("place") + 1e-6 >= least * F.col("size")).drop("n")
+
+
 def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     """(doc_id, class_id) for each row of ``docs``: the smallest doc_id among its near-copies.
 
@@ -155,21 +216,31 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     members = where.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     left = members.join(shared, "bucket")
-    left = materialize(left.join(left.groupBy("node").agg(F.sum("n").alias("met")), "node").select("bucket", "node", "met"), "members")
-    links, where = None, where.select("node", F.struct("file", "start", "size").alias("at"))
+    left = met = materialize(left.join(left.groupBy("node").agg(F.sum("n").alias("met")), "node").select("bucket", "node", "met"), "members")
+    where = where.select("node", F.struct("file", "start", "size").alias("at"))
+
+    def matches(pairs: DataFrame) -> DataFrame:
+        placed = (pairs.join(where.select(F.col("node").alias("leader"), F.col("at").alias("b")), "leader")
+                  .join(where.select("node", F.col("at").alias("a")), "node"))
+        return materialize(similar(placed, folder, least), "links")
+
+    links = rows.sparkSession.createDataFrame([], "node long, leader long")
     while True:
         leaders = left.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("top"), F.count("*").alias("n")).where("n > 1").select("bucket", F.col("top.node").alias("leader"))
         pairs = left.join(leaders, "bucket").where("node <> leader")
-        placed = (pairs.select("node", "leader").distinct()
-                  .join(where.select(F.col("node").alias("leader"), F.col("at").alias("b")), "leader")
-                  .join(where.select("node", F.col("at").alias("a")), "node"))
-        found = materialize(similar(placed, folder, least), "links")
+        found = matches(pairs.select("node", "leader").distinct())
         if found.isEmpty():
             break
-        links = found if links is None else links.unionByName(found)
+        links = links.unionByName(found)
         left = materialize(pairs.join(found, ["node", "leader"], "left_anti").select("bucket", "node", "met"), "members")
-    if links is None:
-        return rows.select("doc_id", F.col("doc_id").alias("class_id"))
+    roots = where.join(components(links), "node", "left").select("node", "at", F.coalesce("root", "node").alias("root"))
+    size = F.col("at.size")
+    buckets_left = materialize(mixed(met.join(roots, "node").select(F.col("bucket").alias("key"), "node", "root", size.alias("size"), size.alias("place"))), "mixed")
+    links = links.unionByName(matches(across(buckets_left.where(F.col("members") <= SMALL), least)))
+    crowded = materialize(buckets_left.where(F.col("members") > SMALL).select("node", "root").distinct().join(where, "node"), "crowded")
+    if not crowded.isEmpty():
+        rare = rare_shingles(crowded, folder, least).join(crowded.select("node", "root"), "node")
+        links = links.unionByName(matches(across(materialize(mixed(materialize(rare, "rare-shingles")), "mixed"), least)))
     named = rows.select("doc_id", "same").join(components(links).withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
     classes = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id"))
     return named.join(classes, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))

@@ -1,5 +1,6 @@
 import hashlib
 import math
+import random
 from collections import Counter
 
 import pytest
@@ -118,6 +119,30 @@ def test_near_copies(spark):
     assert near_copies.near_copies(frame(spark, texts).limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("count", [16, 160])
+def test_near_copies_in_one_bucket_equal_brute_force(spark, monkeypatch, count):
+    rng, signed = random.Random(count), near_copies.signed
+    monkeypatch.setattr(near_copies, "signed", lambda *a: signed(*a).withColumn("buckets", F.array(F.lit(7).cast("long"))))
+    # Made-up pages around one license text; every fourth starts a chain of edited copies.
+    license_text, pages = [f"w{i}" for i in range(150)], []
+    for i in range(count):
+        if i % 4 in (0, 1):
+            pages.append(license_text + [f"own{i}-{k}" for k in range(rng.randrange(40, 70))])
+        else:
+            at = rng.randrange(150)
+            pages.append(pages[-1][:at] + [f"edit{i}-{k}" for k in range(12)] + pages[-1][at + 12 :])
+    sets = [{tuple(p[k : k + 5]) for k in range(len(p) - 4)} for p in pages]
+    expected = list(range(count))
+    for i in range(count):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((expected[i], expected[j]))
+                expected = [low if x == high else x for x in expected]
+    assert count / 4 < len(set(expected)) < count
+    got = {r["doc_id"]: r["class_id"] for r in near_copies.near_copies(frame(spark, [" ".join(p) for p in pages])).collect()}
+    assert [got[i] for i in range(count)] == expected
+
+
 def test_near_copies_with_a_repeated_line(spark):
     texts = []
     for i in range(20):
