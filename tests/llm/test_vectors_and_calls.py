@@ -41,6 +41,17 @@ def test_permutation_search_recall(vectors):
     assert hits >= 0.9 * 40
 
 
+def test_copies_of_a_vector_are_found_by_smallest_id(spark):
+    rng = np.random.default_rng(6)
+    copied, beside = rng.normal(size=16), rng.normal(size=16) * 0.01
+    # Every third of 1200 rows is the same vector, and row 1 is close to it.
+    data = {i: copied if i % 3 == 0 else rng.normal(size=16) for i in range(1200)} | {1: copied + beside}
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in data.items()], "vec_id long, v array<double>")
+    found = permutation.nearest_by_cosine(rows, rows.where("vec_id IN (0, 1, 6, 900)")).collect()
+    for query in (0, 1, 6, 900):
+        assert [i for i, _ in best(found, query)] == [i for i in range(0, 21, 3) if i != query][:5]
+
+
 def test_empty_searches(vectors):
     none = finite_vectors(vectors[0]).limit(0)
     assert impact.top_by_product(none, none).count() == 0 and permutation.nearest_by_cosine(none, none).count() == 0
