@@ -126,15 +126,15 @@ def parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
 
 
 def learn_samples(labelled: DataFrame, passages: int = SAMPLE_PASSAGES) -> dict[str, str]:
-    """For each ``lang``, up to ``passages`` short passages from texts in hashed order.
+    """For each ``lang``, up to ``passages`` short passages from different texts in hashed order.
 
-    The sample is bounded, so it fits the driver whatever the table's size. Rows with no
+    Copies of a text count once, so they leave room for others. The sample is bounded, so it fits the driver whatever the table's size. Rows with no
     label or no letter teach nothing.
     """
     place = F.pmod(F.col("_hash"), F.greatest(F.length("text") - PASSAGE_CHARS, F.lit(1))).cast("int") + 1
     rows = (labelled.where("lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
             .select("lang", "text", F.xxhash64("text").alias("_hash"))
-            .select("lang", "_hash", F.lower(F.substring(F.col("text"), place, F.lit(PASSAGE_CHARS))).alias("passage"))
+            .select("lang", "_hash", F.lower(F.substring(F.col("text"), place, F.lit(PASSAGE_CHARS))).alias("passage")).distinct()
             .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_hash", "passage")))
             .where(F.col("_rank") <= passages).orderBy("lang", "_rank").collect())
     samples: dict[str, list[str]] = {}

@@ -42,6 +42,12 @@ def test_languages(spark):
     assert language.with_language(frame(spark, texts), {}).where("language.lang_pred <> 'und'").isEmpty()
 
 
+def test_language_samples_hold_different_texts(spark):
+    texts = ["the same text"] * 400 + [f"word {chr(97 + i)}" for i in range(20)]
+    samples = language.learn_samples(spark.createDataFrame([(t, "xx") for t in texts], "text string, lang string"))
+    assert all(samples["xx"].count(t) == 1 for t in set(texts))
+
+
 def test_suffix_automaton_knows_every_substring():
     text = b"abracadabra abra"
     follow = language.suffix_automaton(text)
