@@ -19,11 +19,14 @@ QUERY_ROWS = 1024
 HIT = "query_id long, vec_id long, score double"
 
 
-def finite_vectors(df: DataFrame, vector: str = "embedding") -> DataFrame:
-    """(vec_id, v) rows as double arrays, without vectors that are null, or hold null or non-finite values."""
+def finite_vectors(df: DataFrame, vector: str = "embedding", keep: tuple[str, ...] = ()) -> DataFrame:
+    """(vec_id, v) rows as double arrays, without vectors that are null, or hold null or non-finite values.
+
+    Columns named in ``keep`` stay.
+    """
     v = F.col(vector).cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    return df.select("vec_id", v.alias("v")).where(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & finite & (F.size("v") > 0))
+    return df.select("vec_id", v.alias("v"), *keep).where(F.col("vec_id").isNotNull() & F.col("v").isNotNull() & finite & (F.size("v") > 0))
 
 
 def packed(rows: DataFrame, count: int, size: int) -> DataFrame:
