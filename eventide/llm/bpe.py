@@ -27,6 +27,8 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 LEAF_CHARS = 8192
 FIRST_WINDOW = 64
 SETTLED = re.compile(r"(?<=\w)(?=[ \n])")
+#: White space (as Unicode defines it) that goes on for so long never reaches the pattern, which fails on it.
+LONG_GAP = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{20000,}")
 
 
 class TreeEncoder:
@@ -35,18 +37,32 @@ class TreeEncoder:
     def __init__(self, ranks: bytes, leaf_chars: int = LEAF_CHARS):
         table = {b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines()) if token}
         self.leaf_chars = leaf_chars
-        self.leaf = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={}).encode_ordinary
+        encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+        self.leaf, self.match = encoding.encode_ordinary, encoding._encode_single_piece
         self.bytes_of = [b""] * (max(table.values()) + 1)
         for token, rank in table.items():
             self.bytes_of[rank] = token
         self.names = [str(i) for i in range(len(self.bytes_of))]
 
     def encode(self, text: str) -> list[int]:
+        """The tokens of a whole text.
+
+        The pattern matches a long gap up to its last character, which belongs to what
+        follows, or up to its end if nothing does. So the text can be cut there.
+        """
+        ids, start = [], 0
+        for gap in LONG_GAP.finditer(text):
+            end = gap.end() - (gap.end() < len(text))
+            ids += self.tree(text[start : gap.start()]) + self.match(text[gap.start() : end].encode())
+            start = end
+        return ids + self.tree(text[start:]) if ids else self.tree(text)
+
+    def tree(self, text: str) -> list[int]:
         if len(text) <= self.leaf_chars:
             return self.leaf(text)
         half = len(text) // 2
         left, right = text[:half], text[half:]
-        return self.join(left, self.encode(left), right, self.encode(right))
+        return self.join(left, self.tree(left), right, self.tree(right))
 
     def join(self, left: str, head: list[int], right: str, tail: list[int]) -> list[int]:
         """The tokens of ``left + right``, given those of each."""

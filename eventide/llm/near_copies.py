@@ -9,8 +9,8 @@ arrival than a shingle's next one, that shingle is done; most end after one or t
 Texts that agree in a whole band of registers meet in a bucket. First, its members are compared
 with one leader, the member that meets most texts over all bands, which in a group of edited
 copies is the text they come from. Members that the leader does not match are compared with a
-leader of their own in the next round, until a round links nothing new. This joins large groups
-of copies without expanding them into pairs.
+leader of their own in the next round. A few rounds join large groups of copies without
+expanding them into pairs.
 
 Then every bucket that still holds texts of different classes is settled. In a small one, all
 texts of different classes are compared. Members of larger mixed buckets, such as texts around
@@ -37,6 +37,8 @@ from eventide.session import fresh_path, materialize
 
 WORDS = 5
 SIMILAR = 0.8
+#: So many leaders of each bucket are tried before it is settled.
+ROUNDS = 2
 BANDS = 20
 ROWS = 5
 #: Mixed buckets of at most this many texts are compared in full, larger ones by their rarest shingles.
@@ -225,14 +227,15 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
         return materialize(similar(placed, folder, least), "links")
 
     links = rows.sparkSession.createDataFrame([], "node long, leader long")
-    while True:
+    for turn in range(ROUNDS):
+        if turn:
+            left = materialize(pairs.join(found, ["node", "leader"], "left_anti").select("bucket", "node", "met"), "members")
         leaders = left.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("top"), F.count("*").alias("n")).where("n > 1").select("bucket", F.col("top.node").alias("leader"))
         pairs = left.join(leaders, "bucket").where("node <> leader")
         found = matches(pairs.select("node", "leader").distinct())
         if found.isEmpty():
             break
         links = links.unionByName(found)
-        left = materialize(pairs.join(found, ["node", "leader"], "left_anti").select("bucket", "node", "met"), "members")
     roots = where.join(components(links), "node", "left").select("node", "at", F.coalesce("root", "node").alias("root"))
     size = F.col("at.size")
     buckets_left = materialize(mixed(met.join(roots, "node").select(F.col("bucket").alias("key"), "node", "root", size.alias("size"), size.alias("place"))), "mixed")

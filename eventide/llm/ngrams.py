@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.bytes import BYTE_VALUES, Hashed, text_blocks
-from eventide.llm.store import lookup, open_array, shard_bits, shard_slices, write_array
+from eventide.llm.store import OpenArrays, lookup, shard_bits, shard_slices, write_array
 from eventide.session import fresh_path
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -124,12 +124,10 @@ class Reader:
     """Looks words and pairs up in a model's mapped arrays."""
 
     def __init__(self, folder: str, bits: int, starts: np.ndarray):
-        self.folder, self.bits, self.starts, self.open = folder, bits, starts, {}
+        self.bits, self.starts, self.open = bits, starts, OpenArrays(folder)
 
     def array(self, shard: int, name: str) -> np.ndarray:
-        if (shard, name) not in self.open:
-            self.open[shard, name] = open_array(self.folder, f"{name}-{shard}")
-        return self.open[shard, name]
+        return self.open[f"{name}-{shard}"]
 
     def words(self, hashes: np.ndarray, *names: str) -> tuple[np.ndarray, list[np.ndarray]]:
         """Ids of ascending word hashes, -1 where unknown, and their values in the named arrays."""

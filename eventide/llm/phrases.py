@@ -18,6 +18,7 @@ shared folder, where workers map them.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from eventide.llm.bytes import Hashed, mix, text_blocks
 from eventide.llm.ngrams import FOLDED, Tally, merged
-from eventide.llm.store import lookup, open_array, shard_bits, write_array
+from eventide.llm.store import OpenArrays, lookup, shard_bits, write_array
 from eventide.session import fresh_path, materialize
 
 LEAST_COUNT = 30
@@ -102,6 +103,11 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "lang string, word string, key long, n long").groupBy("lang", "word").agg(F.min("key").alias("key"), F.sum("n").alias("n"))
 
 
+@lru_cache(maxsize=1)
+def open_arrays(folder: str) -> OpenArrays:
+    return OpenArrays(folder)
+
+
 class Level:
     """The numbered phrases of one length, found by item: the number of a phrase's beginning and that of its last word.
 
@@ -122,11 +128,12 @@ class Level:
         numbers, values = np.zeros(len(distinct), np.int64), [np.zeros(len(distinct), np.int64) for _ in names]
         for shard, a, b in self.slices(distinct):
             if self.starts[shard + 1] > self.starts[shard]:
-                at = lookup(open_array(self.folder, f"{self.name}-item-{shard}"), distinct[a:b])
+                arrays = open_arrays(self.folder)
+                at = lookup(arrays[f"{self.name}-item-{shard}"], distinct[a:b])
                 known = np.flatnonzero(at >= 0)
                 numbers[a + known] = at[known] + self.starts[shard] + 1
                 for value, name in zip(values, names, strict=True):
-                    value[a + known] = open_array(self.folder, f"{self.name}-{name}-{shard}")[at[known]]
+                    value[a + known] = arrays[f"{self.name}-{name}-{shard}"][at[known]]
         return numbers[place], [v[place] for v in values]
 
     def next_cuts(self) -> np.ndarray:

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.llm.bytes import Hashed, mix, text_blocks
-from eventide.llm.store import lookup, open_array, shard_bits, shard_slices, write_array
+from eventide.llm.store import OpenArrays, lookup, shard_bits, shard_slices, write_array
 from eventide.session import fresh_path
 
 LENGTH = 100
@@ -148,12 +148,10 @@ class Index:
     """Looks up runs or passages among those that stand more than once."""
 
     def __init__(self, folder: str, kind: str, bits: int):
-        self.folder, self.kind, self.bits, self.open = folder, kind, bits, {}
+        self.kind, self.bits, self.open = kind, bits, OpenArrays(folder)
 
     def array(self, shard: int, name: str) -> np.ndarray:
-        if (shard, name) not in self.open:
-            self.open[shard, name] = open_array(self.folder, f"{self.kind}-{name}-{shard}")
-        return self.open[shard, name]
+        return self.open[f"{self.kind}-{name}-{shard}"]
 
     def earlier(self, anchor: np.ndarray, run: np.ndarray, doc: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which entries stand earlier as a whole, and which share their anchor with a different run."""
@@ -236,12 +234,11 @@ def build_index(docs: DataFrame) -> tuple[str, int]:
         own = runs.hashed.of(starts, starts + LENGTH)
         return {"anchor": own, "run": own, "doc": docs_of[runs.row[owner]], "place": runs.place[owner] + starts - runs.first[owner], "many": np.zeros(len(own))}
 
+    # Every shard gets an empty array of suffixes, so that even one without texts has its files.
+    empty = docs.sparkSession.range(1 << bits).select(F.col("id").cast("int").alias("shard"), *(F.lit(b"").alias(name) for name in COLUMNS))
     for kind, suffixes in (("runs", whole_runs), ("passages", single_passages)):
-        shards = docs.mapInArrow(gather(suffixes, bits), SCHEMA).groupBy("shard").applyInArrow(levels_writer(folder, kind), "shard int, n long")
-        found = {r["shard"] for r in shards.collect()}
-        for shard in set(range(1 << bits)) - found:
-            for name, t in COLUMNS.items():
-                write_array(folder, f"{kind}-{name}-{shard}", np.zeros(0, t))
+        rows = docs.mapInArrow(gather(suffixes, bits), SCHEMA).unionByName(empty)
+        rows.groupBy("shard").applyInArrow(levels_writer(folder, kind), "shard int, n long").agg(F.sum("n")).collect()
     return folder, bits
 
 

@@ -7,11 +7,13 @@ and then renames it to the final name, so readers see one whole file whichever a
 from __future__ import annotations
 
 import contextlib
+import io
 import os
 import tempfile
 import uuid
 
 import numpy as np
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,20 +36,43 @@ def write_array(folder: str, name: str, array: np.ndarray) -> None:
     files.move(attempt, f"{path}/{name}.npy")
 
 
+def mapped(path: str) -> np.ndarray:
+    with pa.memory_map(path) as file:
+        data = file.read_buffer()
+    header = io.BytesIO(data[:1024].to_pybytes())
+    np.lib.format.read_magic(header)
+    shape, _, dtype = np.lib.format.read_array_header_1_0(header)
+    return np.frombuffer(data, dtype, offset=header.tell()).reshape(shape)
+
+
+class OpenArrays(dict):
+    """Arrays of one folder by name, mapped when first asked for; the system allows only so many at once."""
+
+    def __init__(self, folder: str, most: int = 16_384):
+        self.folder, self.most = folder, most
+
+    def __missing__(self, name: str) -> np.ndarray:
+        if len(self) >= self.most:
+            self.clear()
+        self[name] = open_array(self.folder, name)
+        return self[name]
+
+
 def open_array(folder: str, name: str) -> np.ndarray:
     """Memory-map ``folder/name.npy``.
 
     A folder mounted on the machine is mapped in place. Otherwise the file is copied to
-    the worker's own disk first and unlinked once mapped, so nothing is left behind.
+    the worker's own disk first and unlinked once mapped, so nothing is left behind. A mapped
+    array keeps no file open, so a worker can hold more of them than it may open files.
     """
     files, path = located(folder)
     if isinstance(files, fs.LocalFileSystem):
-        return np.load(f"{path}/{name}.npy", mmap_mode="r")
+        return mapped(f"{path}/{name}.npy")
     handle, copy = tempfile.mkstemp(suffix=".npy")
     os.close(handle)
     try:
         fs.copy_files(f"{path}/{name}.npy", copy, source_filesystem=files, destination_filesystem=fs.LocalFileSystem())
-        return np.load(copy, mmap_mode="r")
+        return mapped(copy)
     finally:
         with contextlib.suppress(OSError):
             os.unlink(copy)

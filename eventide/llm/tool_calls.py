@@ -70,14 +70,16 @@ def linked_calls(calls: DataFrame, results: DataFrame, tools: dict[str, dict]) -
 
     ``calls`` has conv_id, turn, call_id, name, arguments (JSON text) and after (ids of calls
     that it needs); ``results`` has conv_id, turn, call_id and content. Of several results to
-    one id the first by turn counts, ``n_results`` tells how many there were. ``status`` is
-    linked, unanswered, or orphan; ``errors`` lists what the tool's schema rejects. ``line`` is
+    one id the first by turn counts, ``n_results`` tells how many there were. Each result that
+    answers no call has a row of its own. ``status`` is linked, unanswered, or orphan; ``errors`` lists what the tool's schema rejects. ``line`` is
     canonical JSON: keys in order, no spaces, without nulls. Null ids link to nothing. Calls in
     a circle have a null level.
     """
-    answers = (results.groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("answer"), F.count("*").alias("n_results")))
+    named = calls.select(*KEY).distinct()
+    answers = results.join(named, KEY, "left_semi").groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("answer"), F.count("*").alias("n_results"))
+    orphans = results.join(named, KEY, "left_anti").select(*KEY, F.struct("turn", "content").alias("answer"), F.lit(1).cast("long").alias("n_results"))
     rows = (calls.select(*KEY, "turn", "name", F.try_parse_json("arguments").alias("args"), F.lit(True).alias("called"))
-            .join(answers, KEY, "full").join(call_levels(calls), KEY, "left"))
+            .join(answers, KEY, "left").join(call_levels(calls), KEY, "left").unionByName(orphans, allowMissingColumns=True))
     status = F.when(F.col("called").isNull(), "orphan").when(F.col("answer").isNull(), "unanswered").otherwise("linked")
     line = F.to_json(F.struct(F.col("args").alias("arguments"), F.col("call_id").alias("id"), "name", F.col("answer.content").alias("result")))
     return rows.select(

@@ -1,12 +1,15 @@
 import hashlib
 import math
+import os
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from eventide.llm import bpe, language, mixing, near_copies, ngrams, repeats, sharding
+from eventide.llm.store import OpenArrays, write_array
 
 ROWS = "doc_id long, text string, lang string, source string, n_chars long, language string, repeats string"
 
@@ -177,3 +180,42 @@ def test_new_shard_only_takes_rows(spark):
     assert set(moved["grown"]) == {9} and 0.05 < len(moved) / len(got) < 0.15
     for _, slots in got.groupby("shard")["slot"]:
         assert sorted(slots) == list(range(len(slots)))
+
+
+def test_long_white_space_encodes(spark):
+    e = bpe.TreeEncoder(bpe.read_ranks())
+    # Short enough for the library alone, long enough to be cut out.
+    for gap in (" " * 30_000, "\n " * 15_000, "　" * 25_000):
+        for t in (gap, "a" + gap, gap + "b c", "x  y" + gap + "é" + gap):
+            assert e.encode(t) == e.leaf(t)
+    long = "a b" + " " * 1_000_000 + "c"
+    assert e.decode(e.encode(long)) == long.encode() and len(e.encode(long)) == 1_000_002
+
+
+def test_indexes_hold_more_arrays_than_files_may_be_open(tmp_path):
+    resource = pytest.importorskip("resource")
+    for k in range(300):
+        write_array(str(tmp_path), f"part-{k}", np.arange(k))
+    before = resource.getrlimit(resource.RLIMIT_NOFILE)
+    used = len(os.listdir("/proc/self/fd")) if os.path.isdir("/proc/self/fd") else 100
+    resource.setrlimit(resource.RLIMIT_NOFILE, (used + 60, before[1]))
+    try:
+        arrays = OpenArrays(str(tmp_path))
+        assert [len(arrays[f"part-{k}"]) for k in range(300)] == list(range(300)) and len(arrays) == 300
+        few = OpenArrays(str(tmp_path), most=7)
+        assert [few[f"part-{k % 9}"].sum() for k in range(50)] == [sum(range(k % 9)) for k in range(50)] and len(few) <= 7
+    finally:
+        resource.setrlimit(resource.RLIMIT_NOFILE, before)
+
+
+def test_comparisons_grow_with_a_bucket_not_its_square(spark, monkeypatch):
+    signed, similar, compared = near_copies.signed, near_copies.similar, []
+    monkeypatch.setattr(near_copies, "signed", lambda *a: signed(*a).withColumn("buckets", F.array(F.lit(7).cast("long"))))
+    monkeypatch.setattr(near_copies, "similar", lambda pairs, *a: (compared.append(pairs.count()), similar(pairs, *a))[1])
+    # Made-up pages around one license text.
+    license_text = [f"w{i}" for i in range(100)]
+    for count in (40, 160):
+        compared.clear()
+        pages = [" ".join(license_text + [f"own{i}-{k}" for k in range(60)]) for i in range(count)]
+        got = near_copies.near_copies(frame(spark, pages)).where("doc_id = class_id").count()
+        assert got == count and len(compared) <= near_copies.ROUNDS + 2 and sum(compared) <= 3 * count
