@@ -6,8 +6,8 @@ walked in document order. In an object, a field named ``key`` contributes its
 value and is not searched further; other values and all array elements are
 searched. Values render as text the way a Java JSON tree prints them: strings as
 decoded text, integers in decimal, other numbers as Java prints doubles,
-``true``/``false``, ``null`` for JSON null, and objects and arrays as ''. Each
-value is followed by the separator, the last one included.
+``true``/``false``, ``null`` for JSON null, and objects and arrays as ''. A single
+value stands alone; each of several is followed by the separator, the last one included.
 """
 
 from __future__ import annotations
@@ -109,7 +109,12 @@ def find_values(doc, key: str) -> list[str]:
     return [value_text(v) for v in find_nodes(doc, key)]
 
 
-def search(text: str | None, key: str, sep: str) -> tuple[bool | None, str | None]:
+def join_values(values: list[str], sep: str, after_one: bool = False) -> str:
+    """A single value alone, or each of several followed by ``sep``; with ``after_one`` a single one too."""
+    return values[0] if len(values) == 1 and not after_one else "".join(v + sep for v in values)
+
+
+def search(text: str | None, key: str, sep: str, after_one: bool = False) -> tuple[bool | None, str | None]:
     """(bad_json, found) for one document; both null for a null document."""
     if text is None:
         return None, None
@@ -117,15 +122,18 @@ def search(text: str | None, key: str, sep: str) -> tuple[bool | None, str | Non
         doc = parse_document(text)
     except (ValueError, RecursionError):
         return True, None
-    return False, "".join(v + sep for v in find_values(doc, key))
+    return False, join_values(find_values(doc, key), sep, after_one)
 
 
-def json_find_values(c: str | Column, key: str, sep: str = "@@") -> Column:
-    """Struct ``(bad_json, found)`` for a column of JSON documents."""
+def json_find_values(c: str | Column, key: str, sep: str = "@@", after_one: bool = False) -> Column:
+    """Struct ``(bad_json, found)`` for a column of JSON documents.
+
+    With ``after_one``, the separator follows a single value too, so that joined texts can be strung together.
+    """
 
     @F.pandas_udf(RESULT_TYPE)
     def _search(docs: pd.Series) -> pd.DataFrame:
-        pairs = [search(d, key, sep) for d in docs]
+        pairs = [search(d, key, sep, after_one) for d in docs]
         return pd.DataFrame({"bad_json": [p[0] for p in pairs], "found": [p[1] for p in pairs]})
 
     return _search(F.col(c) if isinstance(c, str) else c)

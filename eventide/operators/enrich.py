@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 import eventide.operators.enrich as _this
-from eventide.functions.json_values import find_values, parse_document
+from eventide.functions.json_values import find_values, join_values, parse_document
 
 cloudpickle.register_pickle_by_value(_this)
 
@@ -75,7 +75,7 @@ def enrich_reply(status: int | None, text: str | None, key: str, sep: str) -> tu
         doc = parse_document(text or "")
     except (ValueError, RecursionError):
         return None, "reply is not valid JSON"
-    return "".join(v + sep for v in find_values(doc, key)), None
+    return join_values(find_values(doc, key), sep), None
 
 
 def request_each(client, url: str, subjects: Iterable, key: str, sep: str, timeout_s: float,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -27,15 +27,19 @@ def merge_messages(spark: SparkSession, incoming: DataFrame, table_path: str) ->
 
     Messages are immutable (copies are identical), so insert-if-absent is a full
     upsert. Only new ids are appended; rerunning over the same or overlapping
-    input appends nothing. The table is partitioned by topic and partition, and
-    the anti-join reads only the partitions the incoming batch touches.
+    input appends nothing. The table is partitioned by topic and partition, and of each
+    only the files that hold offsets within the incoming ones' range are read. Where offsets
+    arrive in order, that is none.
     """
     new = distinct_messages(incoming.select(*COLUMNS))
     existing = read_message_table(spark, table_path)
     if existing is not None:
-        touched = new.select("topic", "kpartition").distinct()
-        existing_ids = existing.join(touched, ["topic", "kpartition"], "left_semi").select(*MESSAGE_ID)
-        new = new.join(existing_ids, MESSAGE_ID, "left_anti")
+        # One row for each topic partition.
+        spans = incoming.groupBy("topic", "kpartition").agg(F.min("koffset").alias("low"), F.max("koffset").alias("high")).collect()
+        inside = [(F.col("topic").eqNullSafe(F.lit(s["topic"]))) & (F.col("kpartition") == s["kpartition"]) & F.col("koffset").between(s["low"], s["high"])
+                  for s in spans]
+        stored = existing.where(reduce(Column.__or__, inside, F.lit(False))).select(*MESSAGE_ID)
+        new = new.join(stored, MESSAGE_ID, "left_anti")
     new.hint("rebalance", "topic", "kpartition").write.mode("append").partitionBy("topic", "kpartition").parquet(table_path)
 
 

@@ -11,7 +11,7 @@ timestamp is an integer of epoch milliseconds. Redelivered copies of one
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import is_nan_safe_gt, is_nan_safe_lt, java_string, parse_double, parse_long
@@ -31,6 +31,11 @@ WATERMARK_DELAY_MS = 5_000
 MOST_MS = 9_223_372_036_854_775
 
 
+def event_time(ms: str) -> Column:
+    """The timestamp of any whole number of epoch milliseconds; null if no timestamp can hold it."""
+    return F.timestamp_millis(F.when(F.col(ms).between(-MOST_MS, MOST_MS), F.col(ms)))
+
+
 def decode_payments(feed: DataFrame) -> DataFrame:
     """Add ``valid, reason, id, type, volume, ts, event_ts`` to each feed row.
 
@@ -56,8 +61,7 @@ def decode_payments(feed: DataFrame) -> DataFrame:
         .withColumn("type", keep(field(F.col("_f"), 2)))
         .withColumn("volume", keep(F.col("_vol")))
         .withColumn("ts", keep(F.col("_ts")))
-        # ``ts`` is any whole number; one that no timestamp can hold has no event time.
-        .withColumn("event_ts", F.when(F.col("ts").between(-MOST_MS, MOST_MS), F.timestamp_millis(F.when(F.col("ts").between(-MOST_MS, MOST_MS), F.col("ts")))))
+        .withColumn("event_ts", event_time("ts"))
         .drop("_f", "_id", "_vol", "_ts")
     )
 
@@ -144,9 +148,12 @@ def small_then_large_timeouts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def alert_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
-    """Small-then-large alerts per account per UTC hour of the start payment."""
+    """Small-then-large alerts per account per UTC hour of the start payment.
+
+    Starts whose time no timestamp can hold share a null hour.
+    """
     alerts = small_then_large_alerts(spark, root)
-    return alerts.groupBy("id", utc_hour(F.timestamp_millis("start_ts")).alias("hour_start")).agg(
+    return alerts.groupBy("id", utc_hour(event_time("start_ts")).alias("hour_start")).agg(
         F.count(F.lit(1)).alias("alerts"),
         F.countDistinct("end_kpartition", "end_koffset").alias("distinct_ends"),
     )

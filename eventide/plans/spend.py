@@ -7,7 +7,7 @@ order (arrival_ts, kpartition, koffset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.functions.numbers import is_nan_safe_gt, is_nan_safe_lt, java_string, parse_double, parse_int
@@ -55,12 +55,15 @@ def spike_then_drop(spend: DataFrame, spike: float = SPIKE, drop: float = DROP,
     )
 
 
+def alert_text(id_col: str, start_amount: str, end_amount: str) -> Column:
+    return F.concat(F.col(id_col), F.lit("   "), java_string(start_amount), F.lit("    "), java_string(end_amount))
+
+
 def spike_alerts(matches: DataFrame) -> DataFrame:
-    alert = F.concat(F.col("id"), F.lit("   "), java_string("amount"), F.lit("    "), java_string("end_amount"))
     return matches.where("matched").select(
         "id", F.col("kpartition").alias("start_kpartition"), F.col("koffset").alias("start_koffset"),
         F.col("amount").alias("start_amount"), "end_kpartition", "end_koffset", "end_amount",
-        alert.alias("alert"),
+        alert_text("id", "amount", "end_amount").alias("alert"),
     )
 
 

@@ -15,18 +15,21 @@ from eventide.plans.areas import decode_sightings, explode_areas
 from eventide.plans.cells import decode_readings
 from eventide.plans.classify import decode_classify, type_line, type_routes
 from eventide.plans.feeds import merge_messages
-from eventide.plans.metrics import ARCHIVE_FIELDS, BUCKET_FORMAT, ARCHIVE_ZONE, decode_lenient
+from eventide.plans import spend
+from eventide.plans.metrics import (ARCHIVE_FIELDS, ARCHIVE_RECORDS_PER_FILE, ARCHIVE_ZONE, BUCKET_FORMAT, SUMS_FIELDS, WINDOW,
+                                    decode_lenient, field_sums)
+from eventide.plans.status import decode_status, status_routes
+from eventide.sinks import publish_batch
 from eventide.plans.payments import (LARGE_LIMIT, PATTERN_WITHIN_MS, SMALL_LIMIT, WATERMARK_DELAY_MS,
                                      alert_text, decode_payments, is_success)
 from eventide.functions.csv import join_fields
 from eventide.functions.numbers import is_nan_safe_gt, is_nan_safe_lt
 from eventide.functions.times import local_bucket
+from eventide.sources.feeds import MESSAGE_ID
 from eventide.streaming.sources import drop_copies
-from eventide.streaming.stateful import dwell_stream, followed_by_stream
+from eventide.streaming.stateful import dwell_stream, first_end_stream, followed_by_stream
 
 ARCHIVE_CHECKPOINT_INTERVAL = "600 seconds"
-# Roughly 128 MiB of archive lines per file at about 60 bytes a line.
-ARCHIVE_RECORDS_PER_FILE = 2_000_000
 
 
 def ingest_messages(stream: DataFrame, table_path: str, checkpoint: str) -> DataStreamWriter:
@@ -51,7 +54,15 @@ def ingest_lines(lines: DataFrame, out_path: str, checkpoint: str) -> DataStream
 def route_classify_stream(stream: DataFrame, out_path: str, checkpoint: str) -> DataStreamWriter:
     """Classify routing as a stream: one appended text folder per route."""
     msgs = decode_classify(drop_copies(stream)).where("valid")
-    routed = type_routes(msgs).withColumn("line", type_line(F.col("type"), F.col("volume"), F.col("id")))
+    return append_routes(type_routes(msgs).withColumn("line", type_line(F.col("type"), F.col("volume"), F.col("id"))), out_path, checkpoint)
+
+
+def route_status_stream(stream: DataFrame, out_path: str, checkpoint: str) -> DataStreamWriter:
+    """Status routing as a stream: one appended text folder per route, that of the main route included."""
+    return append_routes(status_routes(decode_status(drop_copies(stream)).where("valid")), out_path, checkpoint)
+
+
+def append_routes(routed: DataFrame, out_path: str, checkpoint: str) -> DataStreamWriter:
     return (routed.select("route", "line").writeStream.format("text").partitionBy("route")
             .option("path", out_path).option("checkpointLocation", checkpoint).outputMode("append"))
 
@@ -92,6 +103,62 @@ def lac_sums_stream(stream: DataFrame, out_path: str, checkpoint: str, delay: st
             .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
+def arrival_sums_stream(stream: DataFrame, out_path: str, checkpoint: str, lag: str = "1 millisecond",
+                        size: str = WINDOW) -> DataStreamWriter:
+    """Sums of the five-type topic per key and window of arrival time, each emitted once when its window closes.
+
+    Arrival is the clock, so no message is late while partitions run at most ``lag`` apart. Copies
+    collapse in a first aggregation per window and message, so only open windows hold state.
+    """
+    msgs = stream.where((F.col("topic") == "sums_in") & (F.col("value") != ""))
+    rows = decode_lenient(msgs, SUMS_FIELDS, empty_string_null=True, dedupe=False).withWatermark("arrival_ts", lag)
+    fields = [name for name, _ in SUMS_FIELDS]
+    once = (rows.groupBy(F.window("arrival_ts", size).alias("w"), "kpartition", "koffset")
+            .agg(F.first(F.struct(*fields)).alias("row")).select("w", "row.*"))
+    return (field_sums(once, F.window(F.window_time("w"), size)).writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).outputMode("append"))
+
+
+SPEND_SCHEMA = ("id string, start_arrival_us bigint, start_kpartition int, start_koffset bigint, start_amount double, "
+                "end_arrival_us bigint, end_kpartition int, end_koffset bigint, end_amount double")
+SPEND_ALERTS_TOPIC = "spend_alerts"
+
+
+def spend_alert_stream(stream: DataFrame, out_path: str, checkpoint: str, lag: str = "1 millisecond",
+                       spike: float = spend.SPIKE, drop: float = spend.DROP, within_us: int = spend.WITHIN_US,
+                       bootstrap_servers: str | None = None) -> DataStreamWriter:
+    """The spike-then-drop pattern as a stream: each alert goes to a topic, and each spike is reported once.
+
+    Spikes that a drop follows in time stand under ``<out>/outcome=alert``, the others under
+    ``outcome=timeout``, with the time that decided them. Alert texts go to the topic ``spend_alerts`` of
+    the brokers, or of the folder ``<out>_topic`` without any. A retried batch replaces its own output.
+    Partitions may arrive up to ``lag`` apart.
+    """
+    rows = spend.decode_spend(stream).where("valid").withWatermark("arrival_ts", lag)
+    rows = (rows.withColumn("_start", is_nan_safe_gt("amount", spike)).withColumn("_end", is_nan_safe_lt("amount", drop))
+            # Naming the time column keeps this filter above the watermark, so all rows advance the clock.
+            .where(F.col("_start") | F.col("_end") | F.col("arrival_ts").isNull()))
+    decided = first_end_stream(rows, "id", ["arrival_us", "kpartition", "koffset"], "_start", "_end", within_us, ["amount"], SPEND_SCHEMA)
+    found = F.col("end_arrival_us").isNotNull()
+    reports = decided.select(
+        "start_kpartition", "start_koffset", "id", "start_amount", F.when(found, "alert").otherwise("timeout").alias("outcome"),
+        "end_kpartition", "end_koffset", "end_amount",
+        F.timestamp_micros(F.coalesce("end_arrival_us", F.col("start_arrival_us") + within_us)).alias("decided_ts"),
+        spend.alert_text("id", "start_amount", "end_amount").alias("alert"))
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            publish_batch(batch.where("outcome = 'alert'").select(F.col("id").alias("key"), F.col("alert").alias("value")),
+                          SPEND_ALERTS_TOPIC, batch_id, bootstrap_servers, f"{out_path}_topic")
+            for outcome in ("alert", "timeout"):
+                batch.where(F.col("outcome") == outcome).drop("outcome").write.mode("overwrite").parquet(f"{out_path}/outcome={outcome}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return reports.writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+
+
 ALERT_SCHEMA = ("id string, start_ts bigint, start_kpartition int, start_koffset bigint, start_volume double, "
                 "end_ts bigint, end_kpartition int, end_koffset bigint, end_volume double")
 
@@ -105,7 +172,8 @@ def payment_alert_stream(stream: DataFrame, out_path: str, checkpoint: str,
     success = is_success()
     p = (p.withColumn("_start", success & is_nan_safe_lt("volume", SMALL_LIMIT))
          .withColumn("_end", success & is_nan_safe_gt("volume", LARGE_LIMIT))
-         .withWatermark("event_ts", f"{delay_ms} milliseconds")
+         # A stream drops rows that stand exactly on its watermark, though these are not late yet.
+         .withWatermark("event_ts", f"{delay_ms + 1} milliseconds")
          # Naming the time column keeps this filter above the watermark, so rows that
          # meet neither predicate still advance event time.
          .where(F.col("_start") | F.col("_end") | F.col("event_ts").isNull()))
@@ -125,7 +193,8 @@ def area_dwell_stream(stream: DataFrame, out_path: str, checkpoint: str, gap_ms:
     With ``ttl_ms``, states go once arrival time has passed them by; a partition of the
     topic may lag behind the others by up to ``lag`` without losing messages.
     """
-    tokens = explode_areas(decode_sightings(drop_copies(stream), dedupe=False))
+    # A stream can have one state in Python, and that is the dwell state: so Spark keeps the ids seen here.
+    tokens = explode_areas(decode_sightings(stream.dropDuplicates(MESSAGE_ID), dedupe=False))
     if ttl_ms is not None:
         tokens = tokens.withWatermark("arrival_ts", lag)
     out = dwell_stream(tokens, gap_ms, ttl_ms)

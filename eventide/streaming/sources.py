@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventide.sources.feeds import FEED_SCHEMA, MESSAGE_ID
+from eventide.sources.feeds import FEED_SCHEMA
+from eventide.streaming.stateful import unseen_offsets
 
 
 def kafka_feed_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
@@ -48,7 +49,8 @@ def drop_copies(stream: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message from a stream of captured feed files.
 
     A message is known by (topic, kpartition, koffset) alone. Partitions of a topic
-    advance at their own pace, so no message is ever taken as too late: the state keeps
-    the ids it has seen. A Kafka source reads each offset once and needs none of this.
+    advance at their own pace, so no message is ever taken as too late. The state keeps the
+    offsets it has seen as ranges, which stay few where a topic has few gaps. A Kafka
+    source reads each offset once and needs none of this.
     """
-    return stream.dropDuplicates(MESSAGE_ID)
+    return unseen_offsets(stream, ["topic", "kpartition"], "koffset")

@@ -8,6 +8,8 @@ with it; outputs are emitted once, in append mode.
   passes ``start + within``: by then every on-time row that could be its first
   later end has arrived. Rows behind the watermark may be missed, as in any
   live run.
+* :func:`first_end_stream` decides every start by the arrival clock: matched, or timed out.
+* :func:`unseen_offsets` passes each message on once and keeps ranges of the offsets seen.
 * :func:`dwell_stream` holds ``(first, last, touched)`` per area for each user
   and handles rows in arrival order; with a TTL, an arrival-time timer drops
   areas untouched for that long.
@@ -18,9 +20,11 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 import eventide.streaming.stateful as _this
@@ -99,6 +103,107 @@ def followed_by_stream(
     )
 
 
+def first_end_stream(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    start_col: str,
+    end_col: str,
+    within_us: int,
+    payload: Sequence[str],
+    output_schema: str,
+    arrival_col: str = "arrival_ts",
+) -> DataFrame:
+    """Pair each start with its key's first later end, by the clock of arrival; every start comes out once.
+
+    ``order`` begins with the arrival in microseconds, and ``df`` carries a watermark on
+    ``arrival_col``. Rows wait in the state until the watermark has passed them, then take
+    their turn in order, so results depend neither on batches nor on stops. A redelivered
+    copy arrives with its message and is skipped while that waits, or is late afterwards.
+    A row that is both start and end closes earlier starts only.
+
+    Output rows hold the key, then ``start_<c>`` and ``end_<c>`` for each of ``order`` and ``payload``. The
+    end is null for a start that no end followed within ``within_us``. The state of a key holds
+    its waiting rows and the starts of the last ``within_us``.
+    """
+    cols = [*order, *payload]
+    nothing = [None] * len(cols)
+
+    def step(key_tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting, starts = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], [])
+        if not state.hasTimedOut:
+            known = {tuple(row[0][: len(order)]) for row in waiting}
+            for pdf in batches:
+                for row, is_start, is_end in zip(zip(*(pdf[c].tolist() for c in cols)), pdf[start_col].tolist(), pdf[end_col].tolist()):
+                    if row[: len(order)] not in known:
+                        known.add(row[: len(order)])
+                        waiting.append([list(row), is_start, is_end])
+        passed = state.getCurrentWatermarkMs() * 1000
+        waiting.sort(key=lambda row: row[0][: len(order)])
+        turn = next((i for i, row in enumerate(waiting) if row[0][0] > passed), len(waiting))
+        out = []
+        for row, is_start, is_end in waiting[:turn]:
+            if is_end:
+                out += [[key_tuple[0], *s, *(row if row[0] - s[0] < within_us else nothing)] for s in starts]
+                starts = []
+            if is_start:
+                starts.append(row)
+        waiting = waiting[turn:]
+        out += [[key_tuple[0], *s, *nothing] for s in starts if s[0] + within_us <= passed]
+        starts = [s for s in starts if s[0] + within_us > passed]
+        if waiting or starts:
+            state.update((json.dumps(waiting), json.dumps(starts)))
+            due = min([row[0][0] for row in waiting[:1]] + [s[0] + within_us for s in starts[:1]])
+            state.setTimeoutTimestamp(max(due, passed) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if out:
+            names = [key] + [f"start_{c}" for c in cols] + [f"end_{c}" for c in cols]
+            yield pd.DataFrame(out, columns=names, dtype=object)
+
+    return df.select(key, *cols, start_col, end_col, arrival_col).groupBy(key).applyInPandasWithState(
+        step, output_schema, "waiting string, starts string", "append", GroupStateTimeout.EventTimeTimeout)
+
+
+#: Offsets of a partition are kept in blocks of this many, each with a state of its own.
+OFFSETS_PER_STATE = 1 << 20
+
+
+def merged_ranges(ranges: list[int], offsets: np.ndarray) -> tuple[np.ndarray, list[int]]:
+    """Which ascending distinct offsets are new, and the ranges with them added.
+
+    Ranges are ascending borders: the first offset of each and the one after its last.
+    """
+    new = np.searchsorted(ranges, offsets, "right") % 2 == 0
+    borders, steps = np.unique(np.concatenate([ranges, offsets[new], offsets[new] + 1]).astype(np.int64), return_counts=True)
+    # Where one range ends and the next begins, the border stands twice and goes.
+    return new, borders[steps == 1].tolist()
+
+
+def unseen_offsets(df: DataFrame, partition: Sequence[str], offset: str) -> DataFrame:
+    """Each row of a new (partition, offset) once, in a stream that may bring rows again at any time.
+
+    A state holds the seen offsets of one block of a partition as ranges. A block without gaps
+    takes two numbers, however many messages it has.
+    """
+
+    columns = df.columns
+
+    def step(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        ranges = json.loads(state.get[0]) if state.exists else []
+        before = ranges
+        for pdf in batches:
+            offsets, first = np.unique(pdf[offset].to_numpy(np.int64), return_index=True)
+            new, ranges = merged_ranges(ranges, offsets)
+            if new.any():
+                yield pdf.iloc[np.sort(first[new])][columns]
+        if ranges != before:
+            state.update((json.dumps(ranges),))
+
+    blocks = df.withColumn("_block", F.floor(F.col(offset) / F.lit(OFFSETS_PER_STATE)))
+    return blocks.groupBy(*partition, "_block").applyInPandasWithState(step, df.schema, "ranges string", "append", GroupStateTimeout.NoTimeout)
+
+
 DWELL_STATE = "areas string"
 
 

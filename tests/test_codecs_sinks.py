@@ -119,15 +119,15 @@ class FakeTransport:
         subject = json.loads(body)["subject"]
         if subject == "slow":
             raise TimeoutError("timed out")
-        replies = {"a": (200, '{"segment": "retail", "x": [{"segment": 7}]}'), "b": (503, ""), "c": (200, "{trunc")}
+        replies = {"a": (200, '{"segment": "retail", "x": [{"segment": 7}]}'), "b": (503, ""), "c": (200, "{trunc"), "d": (200, '{"segment": "gold"}')}
         return replies.get(subject, (404, ""))
 
 
 def test_http_enrich_one_call_per_row(spark):
-    df = spark.createDataFrame([("a",), ("b",), ("c",), ("slow",), ("z",), ("a",)], "id string")
+    df = spark.createDataFrame([("a",), ("b",), ("c",), ("slow",), ("z",), ("a",), ("d",)], "id string")
     out = http_enrich(df, "http://service.invalid/", "id", transport_factory=FakeTransport)
     got = sorted((r["id"], r["enriched"], r["error"] is not None) for r in out.collect())
-    assert got == [("a", "retail@@7@@", False), ("a", "retail@@7@@", False), ("b", None, True), ("c", None, True),
+    assert got == [("a", "retail@@7@@", False), ("a", "retail@@7@@", False), ("b", None, True), ("c", None, True), ("d", "gold", False),
                    ("slow", None, True), ("z", None, True)]
 
 

@@ -92,12 +92,13 @@ def test_csv_encode_round_trip(spark):
 
 
 @pytest.mark.parametrize("reply,found", [
-    ('{"x":1}', ""), ('{"k":"a"}', "a@@"), ('{"r":[{"k":"a"},{"k":2}]}', "a@@2@@"),
-    ('{"r":{"k":1},"k":2}', "1@@2@@"), ('{"k":{"k":"inner"}}', "@@"), ('{"k":null}', "null@@"),
-    ('{"k":1.5e7}', "1.5E7@@"), ('{"k":true}', "true@@"), ('{"k":"\\u00ed"}', "í@@"),
+    ('{"x":1}', ""), ('{"k":"a"}', "a"), ('{"r":[{"k":"a"},{"k":2}]}', "a@@2@@"),
+    ('{"r":{"k":1},"k":2}', "1@@2@@"), ('{"k":{"k":"inner"}}', ""), ('{"k":null}', "null"),
+    ('{"k":1.5e7}', "1.5E7"), ('{"k":true}', "true"), ('{"k":"\\u00ed"}', "í"),
 ])
 def test_json_find_values(reply, found):
     assert search(reply, "k", "@@") == (False, found)
+    assert search(reply, "k", "@@", after_one=True) == (False, found if found.endswith("@@") or reply == '{"x":1}' else found + "@@")
 
 
 @pytest.mark.parametrize("reply", ["", '{"k":', "{'k': 1}", '{"k": NaN}', '{"k":1} x'])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.operators.dwell import dwell_time
 from eventide.operators.patterns import followed_by
-from eventide.plans.payments import decoded_payments, write_typed_payments
+from eventide.plans.payments import alert_counts_hourly, decoded_payments, write_typed_payments
 from eventide.session import fresh_path
 from eventide.sources.feeds import FEED_SCHEMA
 from eventide.streaming import jobs
@@ -65,3 +65,22 @@ def test_state_expires_to_the_microsecond(spark):
     df = spark.createDataFrame(rows, "o int, u string, t long, us long").withColumn("c", F.lit(0))
     stays = dwell_time(df, ["u"], ["o"], "c", "t", 300_000, ttl_ms=300_000, arrival_us="us").orderBy("o").collect()
     assert [r["stay_ms"] for r in stays] == [0, 1000, 0]
+
+
+def test_row_on_the_watermark_is_not_late(spark):
+    # Made up: 5,000 ms behind the largest time seen is as far as a payment may lag.
+    base = fresh_path(spark, "edge")
+    day = int(START.timestamp() * 1000)
+    parts = [[message(0, 0, 0, f"b,succeed,50,{day + 5000}", "payments")], [message(0, 1, 1, f"a,succeed,1,{day}", "payments")],
+             [message(0, 2, 2, f"a,succeed,500,{day + 6000}", "payments")], [message(0, 3, 3, f"b,none,50,{day + 10**9}", "payments")]]
+    for rows in parts:
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{base}/in")
+        run_available(jobs.payment_alert_stream(feed_file_stream(spark, f"{base}/in"), f"{base}/out", f"{base}/checkpoint"))
+    assert [r["start_koffset"] for r in spark.read.parquet(f"{base}/out").collect()] == [1]
+
+
+def test_alerts_of_extreme_times_are_counted(spark):
+    path, late = fresh_path(spark, "extreme"), 2**63 - 1000
+    rows = [message(0, 0, 0, f"a,succeed,1,{late}", "payments"), message(0, 1, 1, f"a,succeed,500,{late + 5}", "payments")]
+    spark.createDataFrame(rows, FEED_SCHEMA).write.parquet(f"{path}/pay_feed.parquet")
+    assert [tuple(r) for r in alert_counts_hourly(spark, path).collect()] == [("a", None, 1, 1)]

@@ -142,4 +142,4 @@ def test_json_find_values_over_replies(spark, root):
             continue
         out = []
         _walk(doc, "segment", out)
-        assert got[r["req_id"]] == (False, "".join(v + "@@" for v in out))
+        assert got[r["req_id"]] == (False, out[0] if len(out) == 1 else "".join(v + "@@" for v in out))
