@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventide.functions.csv import encode_csv, join_fields, split_csv
 from eventide.functions.numbers import parse_int
 from eventide.functions.text import strip_one_cr
-from eventide.functions.times import parse_utc_micros, utc_hour
+from eventide.functions.times import floor_to, parse_utc_micros, utc_hour
 from eventide.operators.scan import running_agg
 from eventide.session import fresh_path, materialize
 from eventide.sinks import publish_to_topic
@@ -71,17 +71,39 @@ def cell_late_rows(spark: SparkSession, root: str, delay_us: int = WATERMARK_DEL
                    chunk_us: int = 60_000_000) -> DataFrame:
     """Readings whose 30 s window had closed, by a watermark advanced in arrival order,
     before they arrived."""
-    r = decode_readings(read_feed(spark, root, FEED))
-    r = r.withColumn("_chunk", F.floor(F.unix_micros("arrival_ts") / F.lit(chunk_us)))
+    r = with_lateness(decode_readings(read_feed(spark, root, FEED)), delay_us, chunk_us)
+    return r.where("late").select("kpartition", "koffset", "imsi", "event_ts", "window_start", "watermark_ts")
+
+
+def with_lateness(readings: DataFrame, delay_us: int = WATERMARK_DELAY_US, chunk_us: int = 60_000_000) -> DataFrame:
+    """Add each reading's ``window_start``, the ``watermark_ts`` it met on arrival, and ``late``: whether
+    its window had closed by then."""
+    r = readings.withColumn("_chunk", F.floor(F.unix_micros("arrival_ts") / F.lit(chunk_us)))
     scanned = running_agg(r, [], ARRIVAL_ORDER, "_chunk", "event_us", "_max_before", how="max",
                           materialize=True)
     wm = F.col("_max_before") - F.lit(delay_us)
-    window_start = F.col("event_us") - F.pmod(F.col("event_us"), F.lit(WINDOW_US))
-    return scanned.where(window_start + F.lit(WINDOW_US) <= wm).select(
-        "kpartition", "koffset", "imsi", "event_ts",
-        F.timestamp_micros(window_start).alias("window_start"),
-        F.timestamp_micros(wm).alias("watermark_ts"),
-    )
+    start = floor_to("event_us", WINDOW_US)
+    return (scanned.withColumn("late", F.coalesce(start + F.lit(WINDOW_US) <= wm, F.lit(False)))
+            .withColumn("window_start", F.timestamp_micros(start)).withColumn("watermark_ts", F.timestamp_micros(wm))
+            .drop("_chunk", "_max_before"))
+
+
+def cell_window_corrections(spark: SparkSession, root: str, sink_path: str | None = None) -> DataFrame:
+    """Windows whose sum a live run got wrong or left out, because readings came after they had closed.
+
+    The published and the right sum come from one aggregation. Only windows in which they differ
+    are returned, and their right sums go to the declared sink as CSV messages.
+    """
+    on_time = F.when(~F.col("late"), F.col("lac"))
+    sums = with_lateness(decode_readings(read_feed(spark, root, FEED))).groupBy("imsi", "window_start").agg(
+        (F.count(F.when(~F.col("late"), 1)) > 0).alias("published"), F.sum(on_time).alias("published_lac"),
+        F.sum("lac").alias("lac"), F.count(F.when(F.col("late"), 1)).alias("late_readings"))
+    wrong = materialize(sums.where(~F.col("published") | ~F.col("published_lac").eqNullSafe(F.col("lac"))), "cell_sums_corrected")
+    decl = load_declaration(read_table(spark, root, "table_decls"), SINK_DECL)
+    message = encode_csv([n for n, _ in decl.payload_columns], sep=decl.delimiter, quote_chars=',"')
+    publish_to_topic(wrong.select(F.col("imsi").alias("key"), message.alias("value")), topic=decl.topic or SINK_DECL,
+                     path=sink_path or fresh_path(spark, "cell_sums_corrections"))
+    return wrong.select("imsi", "window_start", "published", "published_lac", "lac", "late_readings")
 
 
 def subscribers_hourly_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
@@ -210,6 +232,13 @@ declared AS (SELECT kpartition, koffset, NULLIF(f[1], '') AS imsi, NULLIF(f[2],
                     arrival_ts AS proc FROM parts),
 labelled AS (SELECT *, CASE WHEN imsi = '1' THEN '{{"key1":"aaa"}}' ELSE '6,7' END AS name FROM declared)"""
 
+CELL_WINDOW_CORRECTIONS_SQL = f"""WITH {_READINGS_CTE},
+w AS (SELECT *, coalesce((us // 30000000) * 30000000 + 30000000 <= max(us) OVER (
+               ORDER BY arrival_ts, kpartition, koffset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30000000, false) AS late FROM kept),
+s AS (SELECT imsi, make_timestamp((us // 30000000) * 30000000) AS window_start, count(*) FILTER (NOT late) > 0 AS published,
+             sum(lac) FILTER (NOT late) AS published_lac, sum(lac) AS lac, count(*) FILTER (late) AS late_readings FROM w GROUP BY 1, 2)
+SELECT * FROM s WHERE NOT published OR published_lac IS DISTINCT FROM lac"""
+
 DECLARED_TABLE_ECHO_SQL = f"""WITH {_DECLARED_CTE}
 SELECT kpartition, koffset, imsi, lac, cell, make_timestamp(epoch_us(proc)) AS proc FROM declared"""
 

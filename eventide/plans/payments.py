@@ -147,6 +147,33 @@ def small_then_large_timeouts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def alert_threshold_backtest(spark: SparkSession, root: str, lows: tuple[float, ...] = (1.0, 3.0, 10.0),
+                             highs: tuple[float, ...] = (50.0, 100.0, 500.0), intervals_s: tuple[int, ...] = (10, 20, 60)) -> DataFrame:
+    """How many small-then-large alerts, on how many accounts, each setting of limits and interval would raise.
+
+    One pass over the payments serves all settings: per account and time bucket, every payment learns
+    when the next one above each upper limit comes. The lower limit and the interval only filter that.
+    """
+    widest = 1000 * max(intervals_s)
+    p = valid_payments(read_feed(spark, root, FEED)).where(is_success() & ~F.isnan("volume") & ((F.col("volume") < max(lows)) | (F.col("volume") > min(highs))))
+    bucket = F.floor(F.col("ts") / F.lit(widest))
+    # A payment above a limit also counts for the bucket before its own, where starts may wait for it.
+    ends = F.col("volume") > min(highs)
+    p = (p.select("id", "ts", "kpartition", "koffset", "volume", bucket.alias("_own"))
+         .withColumn("_bucket", F.explode(F.when(ends, F.array("_own", F.col("_own") - 1)).otherwise(F.array("_own")))))
+    later = (Window.partitionBy("id", "_bucket").orderBy(F.desc("ts"), F.desc("kpartition"), F.desc("koffset"))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    for i, high in enumerate(highs):
+        p = p.withColumn(f"_wait{i}", F.try_subtract(F.min(F.when(F.col("volume") > high, F.col("ts"))).over(later), F.col("ts")))
+    starts = p.where((F.col("_bucket") == F.col("_own")) & (F.col("volume") < max(lows)))
+    grid = [(low, i, high, s) for low in lows for i, high in enumerate(highs) for s in intervals_s]
+    raised = [F.count(F.when((F.col("volume") < low) & (F.col(f"_wait{i}") < 1000 * s), 1)).alias(f"_n{k}") for k, (low, i, _, s) in enumerate(grid)]
+    totals = starts.groupBy("id").agg(*raised).agg(*(x for k in range(len(grid)) for x in (F.sum(f"_n{k}").alias(f"_a{k}"), F.count(F.when(F.col(f"_n{k}") > 0, 1)).alias(f"_i{k}"))))
+    rows = [F.struct(F.lit(float(low)).alias("low"), F.lit(float(high)).alias("high"), F.lit(s).alias("interval_s"),
+                     F.coalesce(f"_a{k}", F.lit(0)).alias("alerts"), F.col(f"_i{k}").alias("accounts")) for k, (low, _, high, s) in enumerate(grid)]
+    return totals.select(F.inline(F.array(*rows)))
+
+
 def alert_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Small-then-large alerts per account per UTC hour of the start payment.
 
@@ -332,6 +359,18 @@ nx AS (
   GROUP BY ALL),
 alerts AS (SELECT * FROM nx WHERE e[1] - ts < 20000)"""
 
+ALERT_THRESHOLD_BACKTEST_SQL = f"""WITH {VALID_PAYMENTS_CTE},
+n AS (SELECT id, ts, volume, min(CASE WHEN volume > 50 THEN ts END) OVER w AS n50, min(CASE WHEN volume > 100 THEN ts END) OVER w AS n100,
+             min(CASE WHEN volume > 500 THEN ts END) OVER w AS n500
+      FROM payments WHERE lower(type) = 'succeed' AND NOT isnan(volume)
+      WINDOW w AS (PARTITION BY id ORDER BY ts, kpartition, koffset ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)),
+grid AS (SELECT CAST(l AS DOUBLE) AS low, CAST(h AS DOUBLE) AS high, s AS interval_s
+         FROM unnest([1, 3, 10]) a(l), unnest([50, 100, 500]) b(h), unnest([10, 20, 60]) c(s))
+SELECT low, high, interval_s, count(n.id) AS alerts, count(DISTINCT n.id) AS accounts
+FROM grid LEFT JOIN n ON volume < low
+  AND CAST(CASE high WHEN 50 THEN n50 WHEN 100 THEN n100 ELSE n500 END AS HUGEINT) - ts < interval_s * 1000
+GROUP BY ALL"""
+
 SMALL_THEN_LARGE_ALERTS_SQL = f"""WITH {_PATTERN_CTE}
 SELECT id, kpartition AS start_kpartition, koffset AS start_koffset, ts AS start_ts, volume AS start_volume,
        e[2] AS end_kpartition, e[3] AS end_koffset, e[1] AS end_ts, e[4] AS end_volume,
