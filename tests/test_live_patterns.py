@@ -86,7 +86,7 @@ def test_arrival_sums_stream_equals_the_batch(spark, data_dir):
 def test_status_stream_equals_the_batch(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     out = restarted(spark, cut(read_feed(spark, root, "status_feed"), "2026-03-05"), jobs.route_status_stream)
-    got = sorted(map(tuple, spark.read.schema("value string, route string").text(out).select("route", "value").collect()))
+    got = sorted(map(tuple, spark.read.schema("value string, route string").option("lineSep", "\n").text(out).select("route", "value").collect()))
     assert got == sorted(map(tuple, status_route_files(spark, root).select("route", "line").collect()))
 
 
