@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from eventide.functions.csv import split_csv
 from eventide.functions.text import strip_one_cr
-from eventide.functions.times import micros_to_millis, parse_utc_micros, utc_date
+from eventide.functions.times import MICROS_PER_DAY, floor_to, micros_to_millis, parse_utc_micros, utc_date
 from eventide.operators.dwell import dwell_time, number_visits
+from eventide.operators.scan import running_agg
+from eventide.session import materialize
 from eventide.sources.feeds import distinct_messages, read_feed
 from eventide.functions.duckdb_sql import csv_fields_sql, strip_one_cr_sql, utc_micros_sql
 
@@ -102,6 +104,33 @@ def area_daily_max_dwell(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def dwell_state_size_daily(spark: SparkSession, root: str, ttl_ms: int = TTL_MS, chunk_us: int = 60_000_000) -> DataFrame:
+    """Per UTC day of arrival, how many (user, area) states the dwell job with expiry opens, drops and holds.
+
+    States become a ledger: plus one where a state opens, minus one where it expires. Its running
+    balance is the number of live states, carried over from day to day.
+    """
+    key, ttl_us = ["user_id", "area"], 1000 * ttl_ms
+    touches = sighting_tokens(spark, root).withColumn("us", F.unix_micros("arrival_ts")).withColumn("_chunk", F.floor(F.col("us") / F.lit(chunk_us)))
+    touches = materialize(running_agg(touches, key, ORDER, "_chunk", "us", "_before", materialize=True).select(*key, "us", "_before"), "dwell-touches")
+    opens = F.col("_before").isNull() | (F.col("us") - F.col("_before") >= ttl_us)
+    # A state's expiry is known once the next one opens; that of the last follows from its last touch.
+    # Touches in between change nothing, but show that a state is live on their day.
+    rows = lambda df, us, opened, expired: df.select(us.alias("us"), F.lit(opened).alias("opened"), F.lit(expired).alias("expired"))
+    ledger = (rows(touches.where(opens), F.col("us"), 1, 0)
+              .unionByName(rows(touches.where(opens & F.col("_before").isNotNull()), F.col("_before") + ttl_us, 0, 1))
+              .unionByName(rows(touches.groupBy(*key).agg(F.max("us").alias("us")), F.col("us") + ttl_us, 0, 1))
+              .unionByName(rows(touches.groupBy(floor_to("us", MICROS_PER_DAY)).agg(F.min("us").alias("us")), F.col("us"), 0, 0)))
+    moments = (ledger.groupBy("us").agg(F.sum("opened").alias("opened"), F.sum("expired").alias("expired"))
+               .withColumn("change", F.col("opened") - F.col("expired")).withColumn("_chunk", F.floor(F.col("us") / F.lit(chunk_us))))
+    balance = running_agg(moments, [], ["us"], "_chunk", "change", "live", how="sum", include_current=True, materialize=True)
+    # What was live just before a moment was so on the same day, unless the moment begins it.
+    before = F.when(F.col("us") > floor_to("us", MICROS_PER_DAY), F.col("live") - F.col("change"))
+    return balance.groupBy(utc_date(F.timestamp_micros("us")).alias("day")).agg(
+        F.sum("opened").alias("opened"), F.sum("expired").alias("expired"), F.max_by("live", "us").alias("live"),
+        F.max(F.greatest("live", before)).alias("peak_live"))
+
+
 # What the exploded sightings are, as DuckDB SQL over a view named area_feed.
 
 EXPLODE_AREA_LISTS_SQL = f"""WITH msgs AS (SELECT DISTINCT topic, kpartition, koffset, value FROM area_feed WHERE value IS NOT NULL),
@@ -148,6 +177,17 @@ tokens AS (SELECT kpartition, koffset, CAST(generate_subscripts(toks, 1) - 1 AS
                   unnest(toks) AS area, us, us // 1000 AS t, epoch_us(arrival_ts) AS arr, arrival_ts FROM k0)"""
 _ORDER = "arrival_ts, kpartition, koffset, pos"
 
+DWELL_STATE_SIZE_DAILY_SQL = _TOKENS_CTE + f""",
+touched AS (SELECT user_id, area, arr, lag(arr) OVER w AS before, lead(arr) OVER w AS after FROM tokens
+            WINDOW w AS (PARTITION BY user_id, area ORDER BY {_ORDER})),
+moves AS (SELECT arr AS us, 1 AS opened, 0 AS expired FROM touched WHERE before IS NULL OR arr - before >= {TTL_MS * 1000}
+          UNION ALL SELECT arr + {TTL_MS * 1000}, 0, 1 FROM touched WHERE after IS NULL OR after - arr >= {TTL_MS * 1000}
+          UNION ALL SELECT arr, 0, 0 FROM touched
+          UNION ALL SELECT DISTINCT (arr // 86400000000) * 86400000000 + k, 0, 0 FROM touched, unnest([0, 86400000000]) d(k)),
+live AS (SELECT us, sum(opened) AS opened, sum(expired) AS expired, sum(sum(opened) - sum(expired)) OVER (ORDER BY us) AS live FROM moves GROUP BY us)
+SELECT CAST(make_timestamp(us) AS DATE) AS day, sum(opened) AS opened, sum(expired) AS expired, arg_max(live, us) AS live, max(live) AS peak_live
+FROM live GROUP BY day HAVING sum(opened) + sum(expired) + max(live) > 0"""
+
 AREA_DWELL_REPORT_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, None) + """
 SELECT kpartition, koffset, pos, user_id, area, make_timestamp(us) AS ts, stay AS stay_ms FROM r"""
 
