@@ -19,6 +19,7 @@ from eventide.functions.text import field, split_fields
 from eventide.functions.times import epoch_millis, utc_date, utc_hour
 from eventide.operators.patterns import followed_by
 from eventide.operators.scan import running_agg
+from eventide.session import materialize
 from eventide.sources.feeds import ARRIVAL_ORDER, distinct_messages, read_feed
 from eventide.functions.duckdb_sql import VALID_PAYMENTS_CTE, java_double_sql as _j
 
@@ -147,6 +148,36 @@ def small_then_large_timeouts(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def alert_latency_hourly(spark: SparkSession, root: str, delay_ms: int = WATERMARK_DELAY_MS, chunk_ms: int = 60_000) -> DataFrame:
+    """Per UTC hour of the end's arrival, how long each small-then-large alert waits for the watermark.
+
+    An alert can go out at the first message that brings the watermark to its end's time. Messages that
+    raise the watermark and ends that wait for it are put in one order of event time, and a
+    scan from its far side tells each end which message comes first. Alerts with a late payment are missed.
+    """
+    p = valid_payments(read_feed(spark, root, FEED)).withColumn("_chunk", F.floor(epoch_millis("arrival_ts") / F.lit(chunk_ms)))
+    p = materialize(running_agg(p, [], ARRIVAL_ORDER, "_chunk", "ts", "_max_before", how="max", materialize=True)
+                    .withColumn("late", F.coalesce(F.col("ts") < F.try_subtract(F.col("_max_before"), F.lit(delay_ms)), F.lit(False)))
+                    .withColumn("arrival", F.struct(*ARRIVAL_ORDER)), "payments-lateness")
+    success = is_success()
+    alerts = followed_by(p, "id", ["ts", "kpartition", "koffset"], "ts", success & is_nan_safe_lt("volume", SMALL_LIMIT),
+                         success & is_nan_safe_gt("volume", LARGE_LIMIT), PATTERN_WITHIN_MS, ["ts", "arrival", "late"]).where("matched")
+    raises = p.where(F.col("_max_before").isNull() | (F.col("ts") > F.col("_max_before")))
+    steps = raises.select(F.try_subtract("ts", F.lit(delay_ms)).alias("at"), F.lit(1).alias("step"), F.col("arrival").alias("raised"))
+    waiting = alerts.select(F.col("end_ts").alias("at"), F.lit(0).alias("step"), "arrival", "end_arrival", (F.col("late") | F.col("end_late")).alias("missed"))
+    both = waiting.unionByName(steps, allowMissingColumns=True).withColumn("_chunk", F.floor(F.col("at") / F.lit(chunk_ms)))
+    # Later steps also stand further on in arrival order, so the least arrival ahead is the first that suffices.
+    found = running_agg(both, [], ["at", "step"], "_chunk", "raised", "_first", how="min", reverse=True, materialize=True).where("step = 0")
+    ready = F.when(F.col("_first").isNotNull(), F.greatest("_first", "arrival", "end_arrival"))
+    wait = F.floor((F.unix_micros(ready["arrival_ts"]) - F.unix_micros("end_arrival.arrival_ts")) / 1000).cast("long")
+    rows = found.select(utc_hour("end_arrival.arrival_ts").alias("hour_start"), "missed", F.when(~F.col("missed"), wait).alias("wait"))
+    rank = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY wait)").cast("long")
+    return rows.groupBy("hour_start").agg(
+        F.count("*").alias("alerts"), F.count(F.when(F.col("missed"), 1)).alias("missed"),
+        F.count(F.when(~F.col("missed") & F.col("wait").isNull(), 1)).alias("pending"),
+        rank(0.5).alias("p50_ms"), rank(0.99).alias("p99_ms"), F.max("wait").alias("max_ms"))
+
+
 def alert_threshold_backtest(spark: SparkSession, root: str, lows: tuple[float, ...] = (1.0, 3.0, 10.0),
                              highs: tuple[float, ...] = (50.0, 100.0, 500.0), intervals_s: tuple[int, ...] = (10, 20, 60)) -> DataFrame:
     """How many small-then-large alerts, on how many accounts, each setting of limits and interval would raise.
@@ -359,6 +390,20 @@ nx AS (
   GROUP BY ALL),
 alerts AS (SELECT * FROM nx WHERE e[1] - ts < 20000)"""
 
+ALERT_LATENCY_HOURLY_SQL = f"""WITH {_PATTERN_CTE},
+o AS (SELECT *, row_number() OVER w AS n, max(ts) OVER w - 5000 AS wm,
+             coalesce(ts < max(ts) OVER (ORDER BY arrival_ts, kpartition, koffset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000, false) AS late
+      FROM payments WINDOW w AS (ORDER BY arrival_ts, kpartition, koffset ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
+a AS (SELECT e.ts, e.arrival_ts, greatest(s.n, e.n) AS least_n, s.late OR e.late AS missed
+      FROM alerts JOIN o s ON s.kpartition = alerts.kpartition AND s.koffset = alerts.koffset
+      JOIN o e ON e.kpartition = alerts.e[2] AND e.koffset = alerts.e[3]),
+r AS (SELECT a.*, (SELECT min(o.n) FROM o WHERE o.wm >= a.ts) AS first_n FROM a),
+l AS (SELECT r.*, CASE WHEN NOT missed THEN (epoch_us(o.arrival_ts) - epoch_us(r.arrival_ts)) // 1000 END AS wait
+      FROM r LEFT JOIN o ON o.n = greatest(first_n, least_n) AND first_n IS NOT NULL)
+SELECT make_timestamp((epoch_us(arrival_ts) // 3600000000) * 3600000000) AS hour_start, count(*) AS alerts, count(*) FILTER (missed) AS missed,
+       count(*) FILTER (NOT missed AND wait IS NULL) AS pending, quantile_disc(wait, 0.5) AS p50_ms, quantile_disc(wait, 0.99) AS p99_ms, max(wait) AS max_ms
+FROM l GROUP BY 1"""
+
 ALERT_THRESHOLD_BACKTEST_SQL = f"""WITH {VALID_PAYMENTS_CTE},
 n AS (SELECT id, ts, volume, min(CASE WHEN volume > 50 THEN ts END) OVER w AS n50, min(CASE WHEN volume > 100 THEN ts END) OVER w AS n100,
              min(CASE WHEN volume > 500 THEN ts END) OVER w AS n500
