@@ -84,3 +84,42 @@ def followed_by(
     for c in end_cols:
         out = out.withColumn(f"{prefix}{c}", F.when(F.col("matched"), F.col(f"_pat_next.{c}")))
     return out.drop("_pat_start", "_pat_end", "_pat_chunk", "_pat_next")
+
+
+def repeats_then(
+    df: DataFrame,
+    key: str,
+    order: Sequence[str],
+    time_ms: str,
+    is_repeat: Column,
+    times: int,
+    is_end: Column,
+    within_ms: int,
+    end_cols: Sequence[str],
+    prefix: str = "end_",
+) -> DataFrame:
+    """Runs of ``times`` repeats of a key that an end follows, all within ``within_ms``; one row per run.
+
+    Each row meeting ``is_repeat`` starts a run with the next ``times - 1`` such rows; other rows may lie
+    between. Its end is the first row after the run that meets ``is_end``. Runs may overlap and share an
+    end. Only runs whose end comes less than ``within_ms`` after the start are returned, with the end's
+    ``end_cols`` as ``<prefix><name>``.
+
+    Every row goes to its time bucket, as wide as the interval, and to the one before, so a start finds
+    all rows it can need in its own bucket. A busy key is spread over its buckets, in a single shuffle.
+    """
+    if times < 1 or within_ms < 1:
+        raise ValueError("a run takes one repeat or more, and an interval of 1 ms or more")
+    rows = (df.withColumn("_rep", F.coalesce(is_repeat, F.lit(False))).withColumn("_end", F.coalesce(is_end, F.lit(False)))
+            .where(F.col("_rep") | F.col("_end")))
+    # Whole-number division, as times may be any long.
+    rows = rows.withColumn("_own", F.expr(f"`{time_ms}` div {within_ms} - IF(`{time_ms}` % {within_ms} < 0, 1, 0)"))
+    rows = rows.withColumn("_bucket", F.explode(F.array("_own", F.col("_own") - 1)))
+    end = F.when(F.col("_end"), F.struct(*order, F.col(time_ms).alias("_t"), F.struct(*end_cols).alias("_cols")))
+    backwards = Window.partitionBy(key, "_bucket").orderBy(*[F.desc(c) for c in order])
+    rows = rows.withColumn("_next", F.min(end).over(backwards.rowsBetween(Window.unboundedPreceding, -1)))
+    repeats = Window.partitionBy(key, "_bucket", "_rep").orderBy(*order)
+    rows = rows.withColumn("_close", F.lead("_next", times - 1).over(repeats))
+    soon = F.try_subtract(F.col("_close._t"), F.col(time_ms)) < within_ms
+    found = rows.where(F.col("_rep") & (F.col("_bucket") == F.col("_own")) & soon)
+    return found.select(*df.columns, *[F.col(f"_close._cols.{c}").alias(f"{prefix}{c}") for c in end_cols])

@@ -8,6 +8,10 @@ large share of all rows, to a single task. Here the key's sequence is cut into
 chunks (for example by minute of arrival); each chunk is scanned in its own
 task, a small summary per chunk is scanned per key, and the carried value is
 joined back. Max, min and sum are associative, so the result is exact.
+
+Most keys are small, though, and chunks would only cost them a summary and a join.
+:func:`split_busy` sets the few keys apart that are worth it; a plain window per key does for
+the rest. :func:`running_per_key` puts the two together.
 """
 
 from __future__ import annotations
@@ -19,6 +23,10 @@ from pyspark.sql import functions as F
 
 from eventide.session import materialize as write_and_read
 
+# A key with more rows than this is scanned in chunks; one task sorts this many with ease.
+BUSY_ROWS = 1_000_000
+
+
 def _add(a: Column, b: Column) -> Column:
     return F.when(a.isNull() & b.isNull(), F.lit(None)).otherwise(F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
 
@@ -105,3 +113,27 @@ def running_agg(
     return joined.withColumn(out, result).drop(
         "_scan_v", "_scan_seg", "_scan_in", "_scan_carry", "_scan_last"
     )
+
+
+def split_busy(df: DataFrame, keys: Sequence[str], busy_rows: int = BUSY_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of keys with up to ``busy_rows`` rows, and those of busier keys (None without any).
+
+    The rows are written once in the shared folder, and both parts read that table. There are at most
+    ``rows / busy_rows`` busy keys, so the list of them stays small. Keys must not be null.
+    """
+    rows = write_and_read(df, "rows_by_key")
+    busy = write_and_read(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > busy_rows).select(*keys), "busy_keys")
+    if busy.isEmpty():
+        return rows, None
+    return rows.join(busy, list(keys), "left_anti"), rows.join(busy, list(keys), "left_semi")
+
+
+def running_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], chunk: str, value: str | Column, out: str,
+                    how: str = "max", include_current: bool = False, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """:func:`running_agg` for many keys of unlike sizes: one shuffle for most, chunks for the busy ones."""
+    few, many = split_busy(df.withColumn("_run_v", F.col(value) if isinstance(value, str) else value), keys, busy_rows)
+    frame = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    result = few.withColumn(out, _AGG[how][0]("_run_v").over(frame))
+    if many is not None:
+        result = result.unionByName(running_agg(many, keys, order, chunk, "_run_v", out, how, include_current, materialize=True))
+    return result.drop("_run_v")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from eventide.functions.csv import split_csv
 from eventide.functions.text import strip_one_cr
 from eventide.functions.times import MICROS_PER_DAY, floor_to, micros_to_millis, parse_utc_micros, utc_date
-from eventide.operators.dwell import dwell_time, number_visits
-from eventide.operators.scan import running_agg
+from eventide.operators.dwell import dwell_time
+from eventide.operators.scan import BUSY_ROWS, running_agg, running_per_key
 from eventide.session import materialize
 from eventide.sources.feeds import distinct_messages, read_feed
 from eventide.functions.duckdb_sql import csv_fields_sql, strip_one_cr_sql, utc_micros_sql
@@ -63,12 +63,12 @@ def explode_area_lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def area_dwell(tokens: DataFrame, gap_ms: int = GAP_MS, ttl_ms: int | None = None,
-               chunk_ms: int = 60_000) -> DataFrame:
+               chunk_ms: int = 60_000, busy_rows: int = BUSY_ROWS) -> DataFrame:
     t = tokens.withColumn("_arrival_us", F.unix_micros("arrival_ts")).withColumn(
         "_chunk", F.floor(F.col("_arrival_us") / F.lit(chunk_ms * 1000))
     )
     return dwell_time(t, ["user_id", "area"], ORDER, "_chunk", "t_ms", gap_ms, ttl_ms=ttl_ms,
-                      arrival_us="_arrival_us" if ttl_ms is not None else None)
+                      arrival_us="_arrival_us" if ttl_ms is not None else None, busy_rows=busy_rows)
 
 
 def area_dwell_report(spark: SparkSession, root: str) -> DataFrame:
@@ -86,9 +86,11 @@ def area_dwell_expiry(spark: SparkSession, root: str) -> DataFrame:
 def area_visits(spark: SparkSession, root: str) -> DataFrame:
     """One row per visit of a user to an area: number, first and last time,
     sightings and longest stay."""
-    d = area_dwell(sighting_tokens(spark, root))
-    d = number_visits(d, ["user_id", "area"], ORDER, "_chunk")
-    return d.groupBy("user_id", "area", "visit_no").agg(
+    return visits(area_dwell(sighting_tokens(spark, root)))
+
+
+def visits(dwell: DataFrame) -> DataFrame:
+    return dwell.groupBy("user_id", "area", "visit_no").agg(
         F.timestamp_millis(F.min("t_ms")).alias("first_ts"),
         F.timestamp_millis(F.max("t_ms")).alias("last_ts"),
         F.count(F.lit(1)).alias("sightings"),
@@ -104,6 +106,49 @@ def area_daily_max_dwell(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def area_peak_occupancy_daily(spark: SparkSession, root: str, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Per area and UTC day with a sighting there: the users present at any time, the most at one time, and when first."""
+    return peak_occupancy(sighting_tokens(spark, root), busy_rows=busy_rows)
+
+
+def peak_occupancy(tokens: DataFrame, chunk_ms: int = 3_600_000, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Daily users and peaks of each area, from one sweep over the moments at which someone comes or goes.
+
+    A user is present from the first to the last sighting of a visit, both included; overlapping visits
+    count once. Presence becomes a ledger of plus and minus ones per area, whose running sum is the number
+    of users there. Nobody is repeated for each day they stay, and a busy area is spread over its hours.
+    """
+    key, day_ms = ["user_id", "area"], MICROS_PER_DAY // 1000
+    dwell = materialize(area_dwell(tokens, busy_rows=busy_rows).select(*key, "visit_no", "t_ms"), "area_presence")
+    stays = dwell.groupBy(*key, "visit_no").agg(F.min("t_ms").alias("first"), F.max("t_ms").alias("last"))
+    # A late sighting may stretch a visit back over earlier ones: a stay begins only where none is under way.
+    stays = stays.withColumn("_chunk", F.floor(F.col("first") / F.lit(chunk_ms)))
+    stays = materialize(running_per_key(stays, key, ["first", "visit_no"], "_chunk", "last", "before", busy_rows=busy_rows), "area_stays")
+    begins = stays.where(F.col("before").isNull() | (F.col("first") > F.col("before")))
+    # Who left earlier on the same day is no new user of that day.
+    returns = F.coalesce(floor_to("before", day_ms) == floor_to("first", day_ms), F.lit(False))
+
+    def moments(df, at, came, new, left, day=0):
+        return df.select("area", at.alias("at"), F.lit(came).alias("came"), new.cast("int").alias("new"), F.lit(left).alias("left"), F.lit(day).alias("day"))
+
+    none = F.lit(0)
+    ledger = (moments(begins, F.col("first"), 1, ~returns, 0)
+              .unionByName(moments(begins.where("before IS NOT NULL"), F.col("before") + 1, 0, none, 1))
+              .unionByName(moments(stays.groupBy(*key).agg(F.max("last").alias("last")), F.col("last") + 1, 0, none, 1))
+              .unionByName(moments(dwell.select("area", floor_to("t_ms", day_ms).alias("first")).distinct(), F.col("first"), 0, none, 0, 1)))
+    sums = ledger.groupBy("area", "at").agg(*[F.sum(c).alias(c) for c in ("came", "new", "left", "day")])
+    sums = sums.withColumn("_chunk", F.floor(F.col("at") / F.lit(chunk_ms)))
+    sweep = running_per_key(sums, ["area"], ["at"], "_chunk", F.col("came") - F.col("left"), "present", how="sum",
+                            include_current=True, busy_rows=busy_rows)
+    days = sweep.groupBy("area", floor_to("at", day_ms).alias("day_ms")).agg(
+        # Those there as the day began, and those who came first during it.
+        F.sum(F.when(F.col("day") > 0, F.col("present") - F.col("came"))).alias("stayed"), F.sum("new").alias("new"),
+        F.max(F.struct("present", (-F.col("at")).alias("soonest"))).alias("peak"))
+    return days.where("stayed IS NOT NULL").select(
+        "area", utc_date(F.timestamp_millis("day_ms")).alias("day"), (F.col("stayed") + F.col("new")).alias("users"),
+        F.col("peak.present").alias("peak_users"), F.timestamp_millis(-F.col("peak.soonest")).alias("peak_ts"))
+
+
 def dwell_state_size_daily(spark: SparkSession, root: str, ttl_ms: int = TTL_MS, chunk_us: int = 60_000_000) -> DataFrame:
     """Per UTC day of arrival, how many (user, area) states the dwell job with expiry opens, drops and holds.
 
@@ -112,7 +157,7 @@ def dwell_state_size_daily(spark: SparkSession, root: str, ttl_ms: int = TTL_MS,
     """
     key, ttl_us = ["user_id", "area"], 1000 * ttl_ms
     touches = sighting_tokens(spark, root).withColumn("us", F.unix_micros("arrival_ts")).withColumn("_chunk", F.floor(F.col("us") / F.lit(chunk_us)))
-    touches = materialize(running_agg(touches, key, ORDER, "_chunk", "us", "_before", materialize=True).select(*key, "us", "_before"), "dwell-touches")
+    touches = materialize(running_per_key(touches, key, ORDER, "_chunk", "us", "_before").select(*key, "us", "_before"), "dwell-touches")
     opens = F.col("_before").isNull() | (F.col("us") - F.col("_before") >= ttl_us)
     # A state's expiry is known once the next one opens; that of the last follows from its last touch.
     # Touches in between change nothing, but show that a state is live on their day.
@@ -188,6 +233,17 @@ live AS (SELECT us, sum(opened) AS opened, sum(expired) AS expired, sum(sum(open
 SELECT CAST(make_timestamp(us) AS DATE) AS day, sum(opened) AS opened, sum(expired) AS expired, arg_max(live, us) AS live, max(live) AS peak_live
 FROM live GROUP BY day HAVING sum(opened) + sum(expired) + max(live) > 0"""
 
+AREA_PEAK_OCCUPANCY_DAILY_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, None) + """,
+v AS (SELECT user_id, area, min(t) AS a, max(t) AS b FROM r GROUP BY user_id, area, visit),
+days AS (SELECT DISTINCT area, (t // 86400000) * 86400000 AS d FROM tokens),
+here AS (SELECT days.area, d, user_id, greatest(a, d) AS a, b FROM days JOIN v ON v.area = days.area AND a < d + 86400000 AND b >= d),
+peaks AS (SELECT m.area, m.d, m.a AS moment, count(DISTINCT h.user_id) AS n FROM (SELECT DISTINCT area, d, a FROM here) m
+          JOIN here h ON h.area = m.area AND h.d = m.d AND h.a <= m.a AND h.b >= m.a GROUP BY ALL),
+users AS (SELECT area, d, count(DISTINCT user_id) AS users FROM here GROUP BY ALL)
+SELECT area, CAST(make_timestamp(d * 1000) AS DATE) AS day, any_value(users) AS users, max(n) AS peak_users,
+       make_timestamp(-(max({'n': n, 'soonest': -moment}).soonest) * 1000) AS peak_ts
+FROM peaks JOIN users USING (area, d) GROUP BY area, d"""
+
 AREA_DWELL_REPORT_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, None) + """
 SELECT kpartition, koffset, pos, user_id, area, make_timestamp(us) AS ts, stay AS stay_ms FROM r"""
 

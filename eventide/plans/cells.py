@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from eventide.functions.csv import encode_csv, join_fields, split_csv
 from eventide.functions.numbers import parse_int
 from eventide.functions.text import strip_one_cr
-from eventide.functions.times import floor_to, parse_utc_micros, utc_hour
-from eventide.operators.scan import running_agg
+from eventide.functions.times import floor_to, parse_utc_micros, utc_date, utc_hour
+from eventide.operators.scan import BUSY_ROWS, running_agg, running_per_key
 from eventide.session import fresh_path, materialize
 from eventide.sinks import publish_to_topic
 from eventide.sources.declared import Declaration, load_declaration
@@ -106,6 +106,33 @@ def cell_window_corrections(spark: SparkSession, root: str, sink_path: str | Non
     return wrong.select("imsi", "window_start", "published", "published_lac", "lac", "late_readings")
 
 
+def location_area_flow_daily(spark: SparkSession, root: str, busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """Per UTC day and location area: subscribers seen there, and moves into and out of it."""
+    return area_flow(decode_readings(read_feed(spark, root, FEED)), busy_rows)
+
+
+def area_flow(readings: DataFrame, busy_rows: int = BUSY_ROWS, chunk_us: int = 3_600_000_000) -> DataFrame:
+    """A move is a reading in another area than the subscriber's reading before it, by event time, and counts on its own day."""
+    order = ["event_us", "kpartition", "koffset"]
+    r = (readings.where("imsi IS NOT NULL AND lac IS NOT NULL").select("imsi", "lac", *order)
+         .withColumn("_chunk", F.floor(F.col("event_us") / F.lit(chunk_us))))
+    # The greatest earlier reading, in the order of event time, is the one just before.
+    r = running_per_key(r, ["imsi"], order, "_chunk", F.struct(*order, "lac"), "_before", busy_rows=busy_rows)
+    left = F.col("_before.lac")
+    moved = F.coalesce(left != F.col("lac"), F.lit(False))
+
+    def step(lac, seen, arrived, departed):
+        return F.struct(lac.alias("lac"), F.lit(seen).alias("seen"), arrived.cast("long").alias("arrived"), F.lit(departed).alias("departed"))
+
+    here = step(F.col("lac"), 1, moved, 0)
+    steps = r.select("imsi", utc_date(F.timestamp_micros("event_us")).alias("day"),
+                     F.inline(F.when(moved, F.array(here, step(left, 0, F.lit(0), 1))).otherwise(F.array(here))))
+    # Totals per subscriber come first: they make the distinct count a plain sum.
+    each = steps.groupBy("day", "lac", "imsi").agg(F.max("seen").alias("seen"), F.sum("arrived").alias("arrived"), F.sum("departed").alias("departed"))
+    return each.groupBy("day", "lac").agg(F.sum("seen").cast("long").alias("subscribers"), F.sum("arrived").alias("arrivals"),
+                                          F.sum("departed").alias("departures"))
+
+
 def subscribers_hourly_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct subscribers per UTC hour of event time (HyperLogLog++,
     merged map-side, so a busy hour is never one task's distinct set)."""
@@ -218,6 +245,13 @@ CELL_WINDOW_LAC_SUMS_SQL = f"""WITH {_READINGS_CTE}
 SELECT imsi, make_timestamp((us // 30000000) * 30000000) AS window_start, sum(lac) AS lac
 FROM kept GROUP BY ALL"""
 
+LOCATION_AREA_FLOW_DAILY_SQL = f"""WITH {_READINGS_CTE},
+o AS (SELECT imsi, lac, CAST(make_timestamp(us) AS DATE) AS day, lag(lac) OVER (PARTITION BY imsi ORDER BY us, kpartition, koffset) AS left_lac
+      FROM kept WHERE imsi IS NOT NULL AND lac IS NOT NULL),
+s AS (SELECT day, lac, imsi, CAST(left_lac <> lac AS INTEGER) AS came, 0 AS went FROM o
+      UNION ALL SELECT day, left_lac, NULL, 0, 1 FROM o WHERE left_lac <> lac)
+SELECT day, lac, count(DISTINCT imsi) AS subscribers, coalesce(sum(came), 0) AS arrivals, sum(went) AS departures FROM s GROUP BY day, lac"""
+
 CELL_LATE_ROWS_SQL = f"""WITH {_READINGS_CTE},
 w AS (SELECT *, max(us) OVER (ORDER BY arrival_ts, kpartition, koffset
                               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 30000000 AS wm FROM kept)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.json_values import json_find_values, json_has_value
 from eventide.functions.times import utc_hour
+from eventide.operators.as_of import with_newest
 from eventide.plans.payments import FEED, valid_payments
 from eventide.sources.feeds import read_feed, read_table
 
@@ -47,3 +48,18 @@ def enrich_segment_coverage(spark: SparkSession, root: str, key: str = "segment"
     marked = counts.join(covered.withColumn("found", F.lit(True)), "id", "left")
     hours = marked.groupBy("hour_start").agg(F.sum("n").alias("payments"), F.coalesce(F.sum(F.when(F.col("found"), F.col("n"))), F.lit(0)).alias("covered"))
     return hours.withColumn("share", F.col("covered") / F.col("payments"))
+
+
+def payment_segments_as_of(spark: SparkSession, root: str, key: str = "segment", sep: str = "@@") -> DataFrame:
+    """Each valid payment with the segment its account had in the newest usable reply of that time.
+
+    A backfill thus repeats what was known when a payment arrived, and sends no requests. A usable reply has
+    status 200 and is one valid JSON document. ``age_ms`` tells how old it was.
+    """
+    log = read_table(spark, root, REPLIES).where("http_status = 200 AND subject IS NOT NULL AND reply IS NOT NULL")
+    found = log.select(F.col("subject").alias("id"), "req_id", "sent_ts", json_find_values("reply", key, sep).alias("_r"))
+    usable = found.where("NOT _r.bad_json").select("id", "req_id", "sent_ts", F.col("_r.found").alias("segment"))
+    p = valid_payments(read_feed(spark, root, FEED)).select("kpartition", "koffset", "id", "arrival_ts")
+    p = with_newest(p, usable, "id", "arrival_ts", "sent_ts", ["req_id", "segment"], "reply")
+    age = F.floor((F.unix_micros("arrival_ts") - F.unix_micros("reply.sent_ts")) / 1000)
+    return p.select("kpartition", "koffset", "id", "reply.req_id", "reply.segment", age.alias("age_ms"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from eventide.functions.numbers import is_nan_safe_gt, is_nan_safe_lt, java_string, parse_double, parse_long
 from eventide.functions.text import field, split_fields
 from eventide.functions.times import epoch_millis, utc_date, utc_hour
-from eventide.operators.patterns import followed_by
+from eventide.operators.patterns import followed_by, repeats_then
 from eventide.operators.scan import running_agg
 from eventide.session import materialize
 from eventide.sources.feeds import ARRIVAL_ORDER, distinct_messages, read_feed
@@ -217,6 +217,16 @@ def alert_counts_hourly(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def repeated_failures_alerts(spark: SparkSession, root: str, failures: int = 3, within_ms: int = PATTERN_WITHIN_MS) -> DataFrame:
+    """Per account, failed payments in a row of ``failures`` that a successful one follows within 20 s of event
+    time, as when stolen details are tried out; one alert for each failure that starts such a run."""
+    p = valid_payments(read_feed(spark, root, FEED)).select("id", "type", "kpartition", "koffset", "ts", "volume")
+    runs = repeats_then(p, "id", ["ts", "kpartition", "koffset"], "ts", F.lower("type") == "failed", failures, is_success(),
+                        within_ms, ["kpartition", "koffset", "ts", "volume"])
+    return runs.select("id", F.col("kpartition").alias("start_kpartition"), F.col("koffset").alias("start_koffset"),
+                       F.col("ts").alias("start_ts"), "end_kpartition", "end_koffset", "end_ts", "end_volume")
+
+
 def account_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per account and UTC day of event time: valid payments, successes, successful
     volume (finite values only) and large successes."""
@@ -433,6 +443,14 @@ SELECT id, make_timestamp((ts // 3600000) * 3600000000) AS hour_start, count(*)
        count(DISTINCT (e[2], e[3])) AS distinct_ends
 FROM alerts GROUP BY ALL"""
 
+REPEATED_FAILURES_ALERTS_SQL = f"""WITH {VALID_PAYMENTS_CTE},
+p AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts, kpartition, koffset) AS rn, lower(type) = 'failed' AS failed FROM payments),
+f AS (SELECT *, lead(rn, 2) OVER (PARTITION BY id ORDER BY rn) AS last_rn FROM p WHERE failed),
+e AS (SELECT f.id, f.rn, min(p.rn) AS end_rn FROM f JOIN p ON p.id = f.id AND p.rn > f.last_rn AND lower(p.type) = 'succeed' GROUP BY ALL)
+SELECT f.id, f.kpartition AS start_kpartition, f.koffset AS start_koffset, f.ts AS start_ts, p.kpartition AS end_kpartition,
+       p.koffset AS end_koffset, p.ts AS end_ts, p.volume AS end_volume
+FROM e JOIN f ON f.id = e.id AND f.rn = e.rn JOIN p ON p.id = e.id AND p.rn = e.end_rn WHERE p.ts::HUGEINT - f.ts < {PATTERN_WITHIN_MS}"""
+
 ACCOUNT_ACTIVITY_DAILY_SQL = f"""WITH {VALID_PAYMENTS_CTE}
 SELECT id, CAST(make_timestamp(ts * 1000) AS DATE) AS day, count(*) AS payments,
        count(*) FILTER (WHERE lower(type) = 'succeed') AS successes,

@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from eventide.operators.dwell import dwell_time, number_visits
+from eventide.operators.dwell import dwell_time
 from eventide.operators.patterns import followed_by
 from eventide.operators.scan import running_agg
+from eventide.plans.areas import peak_occupancy
 from eventide.plans.payments import alerts_from_payments, decode_payments, payment_pattern
 from eventide.plans.spend import decode_spend, spike_alerts, spike_then_drop
 from eventide.plans.status import decode_status, status_routes
@@ -160,10 +161,39 @@ def test_dwell_matches_model(spark, ttl):
         rows.append({"o": i, "u": rnd.choice(["u1"] * 5 + ["u2"]), "a": rnd.choice("AB"),
                      "t": arr + rnd.randint(-200_000, 50_000), "arr": arr})
     df = spark.createDataFrame(rows, "o long, u string, a string, t long, arr long")
-    for chunk in (5_000, 1_000_000_000):
+    # Whole keys first, then every key in chunks, then the busiest one only.
+    numbers = []
+    for chunk, busy in ((5_000, 10_000), (5_000, 0), (1_000_000_000, 0), (60_000, 150)):
         d = dwell_time(df.withColumn("chunk", F.floor(F.col("arr") / chunk)).withColumn("us", F.col("arr") * 1000), ["u", "a"], ["arr", "o"], "chunk",
-                       "t", 30_000, ttl_ms=ttl, arrival_us="us")
-        got = {r["o"]: r["stay_ms"] for r in d.collect()}
-        assert got == dwell_model(rows, 30_000, ttl)
-        visits = number_visits(d, ["u", "a"], ["arr", "o"], "chunk")
-        assert visits.where("visit_no < 1").count() == 0
+                       "t", 30_000, ttl_ms=ttl, arrival_us="us", busy_rows=busy).collect()
+        assert {r["o"]: r["stay_ms"] for r in d} == dwell_model(rows, 30_000, ttl)
+        numbers.append({r["o"]: (r["visit_no"], r["visit_first_ms"]) for r in d})
+    assert all(n == numbers[0] for n in numbers) and min(n for n, _ in numbers[0].values()) == 1
+
+
+@pytest.mark.parametrize("busy", [0, 1_000_000])
+def test_peak_occupancy_matches_brute_force(spark, busy):
+    rnd = random.Random(3)
+    day, gap, start = 86_400_000, 300_000, 1_772_409_600_000
+    rows = []
+    for i in range(600):
+        # Around two midnights, some sightings late by minutes and a few by more than a day.
+        t = start + rnd.choice([1, 2]) * day + rnd.randint(-900_000, 900_000) - (rnd.randint(0, 30 * 3_600_000) if rnd.random() < 0.01 else 0)
+        rows.append((rnd.choice("stuvw"), rnd.choice("AAB"), t, i))
+    rows += [("x", "A", start + 2 * day - 1, 600), ("y", "A", start + 2 * day, 601)]
+    tokens = (spark.createDataFrame(rows, "user_id string, area string, t_ms long, koffset long")
+              .selectExpr("*", "0 AS kpartition", "0 AS pos", "timestamp_millis(koffset * 1000) AS arrival_ts"))
+    visits = {}
+    for user, area, t, _ in rows:
+        known = visits.setdefault((user, area), [])
+        if not known or t - known[-1][1] > gap:
+            known.append([t, t])
+        else:
+            known[-1] = [min(known[-1][0], t), max(known[-1][1], t)]
+    expected = set()
+    for area, d in {(a, t // day * day) for _, a, t, _ in rows}:
+        here = [(u, max(a, d), b) for (u, where), all_ in visits.items() if where == area for a, b in all_ if a < d + day and b >= d]
+        peak, at = max((len({u for u, a, b in here if a <= m <= b}), -m) for _, m, _ in here)
+        expected.add((area, d, len({u for u, _, _ in here}), peak, -at))
+    got = peak_occupancy(tokens, busy_rows=busy).selectExpr("area", "unix_date(day) * 86400000L", "users", "peak_users", "unix_millis(peak_ts)").collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
