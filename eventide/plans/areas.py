@@ -250,6 +250,13 @@ SELECT kpartition, koffset, pos, user_id, area, make_timestamp(us) AS ts, stay A
 AREA_DWELL_EXPIRY_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, TTL_MS) + """
 SELECT kpartition, koffset, pos, user_id, area, make_timestamp(us) AS ts, stay AS stay_ms FROM r"""
 
+AREA_DWELL_LIVE_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, TTL_MS) + f""",
+o AS (SELECT *, coalesce(arr - lag(arr) OVER (PARTITION BY user_id, area ORDER BY rn) >= {TTL_MS * 1000}, true) AS opens FROM r),
+n AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_id, area ORDER BY rn) AS life FROM o)
+SELECT user_id, area, make_timestamp(min(arr)) AS entered_ts, make_timestamp(max(arr)) AS last_seen_ts,
+       make_timestamp(max(arr) + {TTL_MS * 1000}) AS left_ts, count(*) AS sightings, max(stay) AS max_stay_ms
+FROM n GROUP BY user_id, area, life"""
+
 AREA_VISITS_SQL = dwell_sql(_TOKENS_CTE, _ORDER, GAP_MS, None) + """
 SELECT user_id, area, CAST(visit AS INTEGER) AS visit_no, make_timestamp(min(t) * 1000) AS first_ts,
        make_timestamp(max(t) * 1000) AS last_ts, count(*) AS sightings, max(stay) AS max_stay_ms

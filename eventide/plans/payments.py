@@ -28,6 +28,7 @@ SMALL_LIMIT = 3.0
 LARGE_LIMIT = 100.0
 PATTERN_WITHIN_MS = 20_000
 WATERMARK_DELAY_MS = 5_000
+RETRY_S = 30
 # Timestamps are microseconds in a long: this many milliseconds at most.
 MOST_MS = 9_223_372_036_854_775
 
@@ -227,6 +228,19 @@ def repeated_failures_alerts(spark: SparkSession, root: str, failures: int = 3,
                        F.col("ts").alias("start_ts"), "end_kpartition", "end_koffset", "end_ts", "end_volume")
 
 
+def first_sends(payments: DataFrame, within_s: int = RETRY_S) -> DataFrame:
+    """Payments that are no retry: none with the same key and value arrived up to ``within_s`` before.
+
+    Retries of retries form one session of arrivals, of which the first payment stays. Works on batches,
+    and on streams with a watermark on ``arrival_ts``.
+    """
+    # A session ends just before its gap is over, and a payment exactly ``within_s`` later still belongs to it.
+    session = F.session_window("arrival_ts", f"{within_s} seconds 1 microsecond")
+    first = F.min(F.struct(*ARRIVAL_ORDER, "id", "type", "volume", "ts")).alias("first")
+    return payments.groupBy("msg_key", "value", session).agg(first).select(
+        *[f"first.{c}" for c in ("kpartition", "koffset", "id", "type", "volume", "ts")])
+
+
 def account_activity_daily(spark: SparkSession, root: str) -> DataFrame:
     """Per account and UTC day of event time: valid payments, successes, successful
     volume (finite values only) and large successes."""
@@ -443,6 +457,11 @@ SELECT id, make_timestamp((ts // 3600000) * 3600000000) AS hour_start, count(*)
        count(DISTINCT (e[2], e[3])) AS distinct_ends
 FROM alerts GROUP BY ALL"""
 
+PAYMENTS_WITHOUT_RETRIES_SQL = f"""WITH {VALID_PAYMENTS_CTE},
+sent AS (SELECT p.*, lag(p.arrival_ts) OVER (PARTITION BY p.msg_key, m.value ORDER BY p.arrival_ts, kpartition, koffset) AS before
+         FROM payments p JOIN pay_msgs m USING (kpartition, koffset))
+SELECT kpartition, koffset, id, type, volume, ts FROM sent WHERE before IS NULL OR epoch_us(arrival_ts) - epoch_us(before) > {RETRY_S * 1_000_000}"""
+
 REPEATED_FAILURES_ALERTS_SQL = f"""WITH {VALID_PAYMENTS_CTE},
 p AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY ts, kpartition, koffset) AS rn, lower(type) = 'failed' AS failed FROM payments),
 f AS (SELECT *, lead(rn, 2) OVER (PARTITION BY id ORDER BY rn) AS last_rn FROM p WHERE failed),

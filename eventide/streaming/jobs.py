@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from eventide.plans.areas import decode_sightings, explode_areas
+from eventide.plans.areas import GAP_MS, TTL_MS, decode_sightings, explode_areas
 from eventide.plans.cells import decode_readings
 from eventide.plans.classify import decode_classify, type_line, type_routes
 from eventide.plans.feeds import merge_messages
@@ -21,13 +21,13 @@ from eventide.plans.metrics import (ARCHIVE_FIELDS, ARCHIVE_RECORDS_PER_FILE, AR
 from eventide.plans.status import decode_status, status_routes
 from eventide.sinks import publish_batch
 from eventide.plans.payments import (LARGE_LIMIT, PATTERN_WITHIN_MS, SMALL_LIMIT, WATERMARK_DELAY_MS,
-                                     alert_text, decode_payments, is_success)
+                                     RETRY_S, alert_text, decode_payments, first_sends, is_success)
 from eventide.functions.csv import join_fields
 from eventide.functions.numbers import is_nan_safe_gt, is_nan_safe_lt
 from eventide.functions.times import local_bucket
 from eventide.sources.feeds import MESSAGE_ID
 from eventide.streaming.sources import drop_copies
-from eventide.streaming.stateful import dwell_stream, first_end_stream, followed_by_stream
+from eventide.streaming.stateful import dwell_stream, first_end_stream, followed_by_stream, presence_stream
 
 ARCHIVE_CHECKPOINT_INTERVAL = "600 seconds"
 
@@ -202,6 +202,45 @@ def area_dwell_stream(stream: DataFrame, out_path: str, checkpoint: str, gap_ms:
             .option("checkpointLocation", checkpoint).outputMode("append"))
 
 
+def area_presence_stream(stream: DataFrame, out_path: str, checkpoint: str, gap_ms: int = GAP_MS, ttl_ms: int = TTL_MS,
+                         lag: str = "1 millisecond") -> DataStreamWriter:
+    """Who has left which area, told once ``ttl_ms`` have passed without a sighting, and every sighting's dwell time.
+
+    Departures stand under ``<out>/departures``, dwell times under ``<out>/dwell``, each in a folder per
+    batch that a retry replaces. Partitions of the topic may arrive up to ``lag`` apart.
+    """
+    tokens = explode_areas(decode_sightings(stream, dedupe=False)).withWatermark("arrival_ts", lag)
+    ended = F.col("koffset").isNull()
+    seen = F.col("last_seen_us")
+    outputs = {
+        "departures": (ended, ["user_id", "area", F.timestamp_micros("entered_us").alias("entered_ts"), F.timestamp_micros(seen).alias("last_seen_ts"),
+                               F.timestamp_micros(seen + 1000 * ttl_ms).alias("left_ts"), "sightings", "max_stay_ms"]),
+        "dwell": (~ended, ["kpartition", "koffset", "pos", "user_id", "area", F.timestamp_micros("ts_us").alias("ts"), "stay_ms"]),
+    }
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for name, (rows, columns) in outputs.items():
+                batch.where(rows).select(*columns).write.mode("overwrite").parquet(f"{out_path}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    return presence_stream(tokens, gap_ms, ttl_ms).writeStream.foreachBatch(deliver).option("checkpointLocation", checkpoint)
+
+
+def first_sends_stream(stream: DataFrame, out_path: str, checkpoint: str, within_s: int = RETRY_S,
+                       lag: str = "1 millisecond") -> DataStreamWriter:
+    """Payments without the retries of their producers, as a live stream.
+
+    A payment comes out once its last possible retry is over; then its payload is forgotten. Copies of
+    a message are retries too. Partitions of the topic may arrive up to ``lag`` apart.
+    """
+    payments = decode_payments(stream).where("valid").withWatermark("arrival_ts", lag)
+    return (first_sends(payments, within_s).writeStream.format("parquet").option("path", out_path)
+            .option("checkpointLocation", checkpoint).outputMode("append"))
+
+
 def fan_out(stream: DataFrame, stages: Callable[[DataFrame], dict[str, DataFrame]], out_path: str,
             checkpoint: str) -> DataStreamWriter:
     """Read the input once per micro-batch and write each stage to its own sink.

@@ -10,6 +10,7 @@ with it; outputs are emitted once, in append mode.
   live run.
 * :func:`first_end_stream` decides every start by the arrival clock: matched, or timed out.
 * :func:`unseen_offsets` passes each message on once and keeps ranges of the offsets seen.
+* :func:`presence_stream` keeps one small state per user and area, and reports it once it has ended.
 * :func:`dwell_stream` holds ``(first, last, touched)`` per area for each user
   and handles rows in arrival order; with a TTL, an arrival-time timer drops
   areas untouched for that long.
@@ -204,6 +205,68 @@ def unseen_offsets(df: DataFrame, partition: Sequence[str], offset: str) -> Data
     return blocks.groupBy(*partition, "_block").applyInPandasWithState(step, df.schema, "ranges string", "append", GroupStateTimeout.NoTimeout)
 
 
+PRESENCE_SCHEMA = ("user_id string, area string, kpartition int, koffset bigint, pos int, ts_us bigint, stay_ms bigint, "
+                   "entered_us bigint, last_seen_us bigint, sightings bigint, max_stay_ms bigint")
+
+
+def presence_stream(tokens: DataFrame, gap_ms: int, ttl_ms: int, arrival_col: str = "arrival_ts") -> DataFrame:
+    """Dwell time by the clock of arrival, and each user's presence in an area once it has ended.
+
+    Two kinds of rows come out: one per token, with ``koffset`` and its stay, and one per state, without
+    ``koffset``, when no token has come for ``ttl_ms``. ``tokens`` needs ``user_id, area, kpartition, koffset,
+    pos, ts, t_ms`` and a watermark on ``arrival_col``. Tokens wait in the state until the watermark has passed
+    them and then take their turn in order of arrival, so results depend neither on batches nor on stops.
+    A redelivered copy arrives with its message: it is skipped while that waits, or is late afterwards.
+
+    Every user and area has a state and a timer of its own, which Spark drops once the presence has ended.
+    """
+    ttl_us, columns = 1000 * ttl_ms, [field.split()[0] for field in PRESENCE_SCHEMA.split(", ")]
+
+    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        waiting, live = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], None)
+        if not state.hasTimedOut:
+            arrived = (row for pdf in batches for row in zip(*(pdf[c].tolist() for c in ("_us", "kpartition", "koffset", "pos", "t_ms", "_ts_us"))))
+            waiting = [list(row) for row in sorted({*map(tuple, waiting), *arrived})]
+        passed = state.getCurrentWatermarkMs() * 1000
+        out = []
+
+        def end():
+            out.append([*key, None, None, None, None, None, live["entered"], live["seen"], live["n"], live["longest"]])
+
+        turn = next((i for i, row in enumerate(waiting) if row[0] > passed), len(waiting))
+        for us, kpartition, koffset, pos, t, ts_us in waiting[:turn]:
+            if live and us - live["seen"] >= ttl_us:
+                end()
+                live = None
+            live = live or {"entered": us, "n": 0, "longest": 0, "first": t, "last": t}
+            stay = 0
+            if t - live["last"] > gap_ms:
+                live["first"] = live["last"] = t
+            elif t >= live["last"]:
+                stay, live["last"] = t - live["first"], t
+            else:
+                live["first"] = min(live["first"], t)
+            live.update(seen=us, n=live["n"] + 1, longest=max(live["longest"], stay))
+            out.append([*key, kpartition, koffset, pos, ts_us, stay, None, None, None, None])
+        waiting = waiting[turn:]
+        if live and live["seen"] + ttl_us <= passed:
+            end()
+            live = None
+        if waiting or live:
+            state.update((json.dumps(waiting), json.dumps(live)))
+            due = min([row[0] for row in waiting[:1]] + ([live["seen"] + ttl_us] if live else []))
+            state.setTimeoutTimestamp(max(due, passed) // 1000 + 1)
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=columns, dtype=object)
+
+    slim = tokens.select("user_id", "area", "kpartition", "koffset", "pos", "t_ms", F.unix_micros(arrival_col).alias("_us"),
+                         F.unix_micros("ts").alias("_ts_us"), arrival_col)
+    return slim.groupBy("user_id", "area").applyInPandasWithState(
+        step, PRESENCE_SCHEMA, "waiting string, live string", "append", GroupStateTimeout.EventTimeTimeout)
+
+
 DWELL_STATE = "areas string"
 
 
