@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.numbers import parse_double, parse_float, parse_int, parse_long
 from eventide.functions.text import col
+from eventide.functions.times import parse_utc_micros
 
 CORRUPT = "_corrupt_record"
 
@@ -26,6 +27,8 @@ _PARSERS = {
     "long": parse_long,
     "float": parse_float,
     "double": parse_double,
+    "timestamp": lambda c: F.timestamp_micros(parse_utc_micros(c)),
+    "boolean": lambda c: F.when(F.lower(c).isin("true", "false"), F.lower(c) == "true"),
 }
 
 

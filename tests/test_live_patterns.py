@@ -122,3 +122,38 @@ def test_merge_reads_no_older_files(spark):
     for a, b in ((0, 10), (10, 20), (5, 25), (0, 25)):
         merge_messages(spark, part(a, b), path)
     assert sorted((r["kpartition"], r["koffset"]) for r in read_message_table(spark, path).collect()) == [(p, i) for p in (0, 1) for i in range(25)]
+
+
+@pytest.mark.parametrize("stops", [(), (3,), (1, 2, 3, 4, 5, 6)])
+def test_each_departure_is_told_once(spark, stops):
+    # Made-up visitor: back within the limit, then exactly at it; a redelivered copy; an event time far in the past.
+    at = lambda s: (START + timedelta(seconds=s)).strftime("%Y-%m-%d %H:%M:%S")
+    rows = [message(0, 0, f"u,A|A,{at(0)}"), message(1, 100_000, f"u,A|B,{at(100)}"), message(1, 100_000, f"u,A|B,{at(100)}"),
+            message(2, 399_999, f"u,A,{at(90)}"), message(3, 699_999, f"u,A,{at(400)}"), message(4, 700_000, "u,A,2001-01-01 00:00:00"), message(5, 800_000, "u,,x")]
+    bounds = [0, *stops, len(rows)]
+    flush = [("areas", 0, 99, None, f"x,A,{at(0)}", END)]
+    out = restarted(spark, [rows[a:b] for a, b in zip(bounds, bounds[1:])] + [flush], jobs.area_presence_stream)
+    ms = lambda t: round((t - START.replace(tzinfo=None)).total_seconds() * 1000)
+    got = sorted((r.area, ms(r.entered_ts), ms(r.last_seen_ts), ms(r.left_ts), r.sightings, r.max_stay_ms) for r in spark.read.parquet(f"{out}/departures").collect())
+    assert got == [("A", 0, 399_999, 699_999, 4, 100_000), ("A", 699_999, 700_000, 1_000_000, 2, 0), ("B", 100_000, 100_000, 400_000, 1, 0)]
+
+
+def test_live_dwell_times_equal_the_batch(spark, data_dir):
+    from eventide.plans.areas import area_dwell_expiry
+
+    root = f"{data_dir}/sf0.001"
+    flush = spark.createDataFrame([("areas", 0, 0, None, "x,A,2026-03-02 00:00:00", END)], FEED_SCHEMA)
+    out = restarted(spark, cut(read_feed(spark, root, "area_feed").unionByName(flush), "2026-03-04 05:06:07"), jobs.area_presence_stream)
+    show = lambda df: sorted(map(tuple, df.select("kpartition", "koffset", "pos", "user_id", "area", "ts", "stay_ms").collect()))
+    assert show(spark.read.parquet(f"{out}/dwell")) == show(area_dwell_expiry(spark, root))
+
+
+@pytest.mark.parametrize("stops", [(), (2, 4, 5)])
+def test_retries_count_once(spark, stops):
+    pay = lambda offset, ms, key, value="a,succeed,1,5", partition=0: ("payments", partition, offset, key, value, START + timedelta(milliseconds=ms))
+    # Made-up sends: a retry after 30 s, one of that retry from another partition, and the same payment after a longer pause.
+    rows = [pay(0, 0, None), pay(1, 10, "k"), pay(2, 30_000, None), pay(2, 30_000, None), pay(7, 60_000, None, partition=1), pay(3, 60_010, "k", "a,succeed,1,6"),
+            pay(4, 90_001, None), pay(5, 90_002, None, "broken")]
+    bounds = [0, *stops, len(rows)]
+    out = restarted(spark, [rows[a:b] for a, b in zip(bounds, bounds[1:])] + [[("payments", 0, 99, None, "x,y,0,0", END)]], jobs.first_sends_stream)
+    assert sorted((r.kpartition, r.koffset) for r in spark.read.parquet(out).collect()) == [(0, 0), (0, 1), (0, 3), (0, 4)]
