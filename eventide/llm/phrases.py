@@ -74,9 +74,12 @@ class Words:
 
 
 def language_keys(languages: list[str]) -> np.ndarray:
-    """A fingerprint of each language's name."""
+    """A fingerprint of each language's name, other than that of a word spelled like it.
+
+    Both are added up: with equal ones, the word ``es`` in ``en`` would count as the word ``en`` in ``es``.
+    """
     names = pa.array(languages, pa.string())
-    return np.concatenate([Hashed(data).of(ends[:-1], ends[1:]) for _, data, ends in text_blocks(names)] or [np.zeros(0, np.uint64)])
+    return np.concatenate([mix(Hashed(data).of(ends[:-1], ends[1:])) for _, data, ends in text_blocks(names)] or [np.zeros(0, np.uint64)])
 
 
 def word_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, Words]]:

@@ -46,6 +46,13 @@ def test_phrases_equal_brute_force(spark, odd_texts, best):
     assert {tuple(r) for r in got} == expected and len(got) == len(expected) > 10
 
 
+def test_words_spelled_like_a_language(spark):
+    # Made-up texts, in one task: each language has words that are the other's name.
+    rows = [("en", "es la vida es en fin"), ("es", "en la mesa en es fin")] * 40 + [("en", "es"), ("es", "la mesa")] * 7
+    got = phrases.best_phrases(spark.createDataFrame([(*r, "own", "own") for r in rows], ROWS).coalesce(1)).collect()
+    assert {tuple(r) for r in got} == brute(rows, 2000) and len(got) > 1
+
+
 def test_no_phrases(spark):
     rows = spark.createDataFrame([("en", "a b", None, None), (None, None, None, None)], ROWS)
     assert phrases.best_phrases(rows).count() == 0 and phrases.best_phrases(rows.limit(0)).count() == 0
