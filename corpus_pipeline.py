@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from eventide.llm.bpe import read_ranks, with_token_ids
 from eventide.llm.language import UNKNOWN, learn_samples, with_language
 from eventide.llm.mixing import mix, words
-from eventide.llm.near_copies import near_copies
+from eventide.llm.near_copies import near_copies, spread
 from eventide.llm.repeats import with_repeats
 from eventide.session import fresh_path, materialize
 
@@ -47,9 +47,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     keyed = with_key(docs)
     classes = near_copies(keyed.select(F.col("_key").alias("doc_id"), "text")).select(F.col("doc_id").alias("_key"), "class_id").distinct()
-    first = (keyed.select("_key", "doc_id").join(classes, "_key")
+    first = (keyed.select("_key", "doc_id").join(spread(classes), "_key")
              .groupBy("class_id").agg(F.min(F.struct(F.isnull("doc_id"), "doc_id", "_key")).alias("first")).select("first._key"))
-    return keyed.join(first, "_key").dropDuplicates(["_key"]).select(*COLUMNS)
+    return keyed.join(spread(first), "_key").dropDuplicates(["_key"]).select(*COLUMNS)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     chance = F.pmod(F.xxhash64("_key", F.lit("copies")), F.lit(1_000_000)) / 1e6
     copies = (taken.groupBy(F.col("doc_id").alias("_key")).agg(F.sum(F.col("taken") / F.col("size")).alias("times"))
               .select("_key", F.floor(F.col("times") + chance).cast("int").alias("copies")).where("copies > 0"))
-    return (keyed.join(copies, "_key").dropDuplicates(["_key"])
+    return (keyed.join(spread(copies), "_key").dropDuplicates(["_key"])
             .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*COLUMNS))
 
 

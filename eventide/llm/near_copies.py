@@ -128,6 +128,15 @@ def similar(pairs: DataFrame, folder: str, least: float) -> DataFrame:
     return pairs.mapInArrow(check, "node long, leader long")
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """A table to join by sorting both sides.
+
+    All tables here grow with the texts. Sent whole to every machine instead, each would pass through the
+    driver's memory first.
+    """
+    return table.hint("merge")
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, root) for every linked node: the smallest node that links lead to.
 
@@ -142,9 +151,9 @@ def components(links: DataFrame) -> DataFrame:
         before = mark
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         lowest = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
-        edges = both.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
+        edges = both.where("v > u").join(spread(lowest), "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u <> v").distinct()
         lowest = edges.groupBy("u").agg(F.min("v").alias("m"))
-        near = edges.join(lowest, "u")
+        near = edges.join(spread(lowest), "u")
         edges = materialize(near.select(F.col("v").alias("u"), F.col("m").alias("v")).unionByName(near.select("u", F.col("m").alias("v")))
                             .where("u <> v").distinct(), "edges")
 
@@ -156,7 +165,7 @@ def mixed(groups: DataFrame) -> DataFrame:
     """
     classes = groups.groupBy("key", "root").agg(F.count("*").alias("n"))
     largest = classes.groupBy("key").agg(F.max(F.struct("n", "root")).alias("top"), F.sum("n").alias("members")).where("members > top.n")
-    return groups.join(largest, "key").withColumn("outside", F.col("root") != F.col("top.root")).drop("top")
+    return groups.join(spread(largest), "key").withColumn("outside", F.col("root") != F.col("top.root")).drop("top")
 
 
 def across(groups: DataFrame, least: float) -> DataFrame:
@@ -175,7 +184,7 @@ def across(groups: DataFrame, least: float) -> DataFrame:
     close = (F.col("root") != F.col("other")) & (F.least("place", "there") + 1e-6 >= share * (F.col("size") + F.col("length")))
 
     def met(a: DataFrame, b: DataFrame) -> DataFrame:
-        return a.withColumnRenamed("key", "same_key").join(b, (F.col("same_key") == F.col("key")) & close)
+        return a.withColumnRenamed("key", "same_key").join(spread(b), (F.col("same_key") == F.col("key")) & close)
 
     pairs = met(first.where("outside"), second).unionByName(met(first.where("NOT outside"), second.where("far")))
     return pairs.select(F.least("node", "leader").alias("node"), F.greatest("node", "leader").alias("leader")).distinct()
@@ -199,7 +208,7 @@ def rare_shingles(texts: DataFrame, folder: str, least: float) -> DataFrame:
     every = texts.select("node", "at").mapInArrow(read, "key long, node long, size int")
     counts = every.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("n"), "key"))
-    return every.join(counts, "key").withColumn("place", place).where(F.col("place") + 1e-6 >= least * F.col("size")).drop("n")
+    return every.join(spread(counts), "key").withColumn("place", place).where(F.col("place") + 1e-6 >= least * F.col("size")).drop("n")
 
 
 def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
@@ -217,36 +226,36 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
     where = materialize(texts.select("node", "t.*"), "texts")
     members = where.select("node", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    left = members.join(shared, "bucket")
-    left = met = materialize(left.join(left.groupBy("node").agg(F.sum("n").alias("met")), "node").select("bucket", "node", "met"), "members")
+    left = members.join(spread(shared), "bucket")
+    left = met = materialize(left.join(spread(left.groupBy("node").agg(F.sum("n").alias("met"))), "node").select("bucket", "node", "met"), "members")
     where = where.select("node", F.struct("file", "start", "size").alias("at"))
 
     def matches(pairs: DataFrame) -> DataFrame:
-        placed = (pairs.join(where.select(F.col("node").alias("leader"), F.col("at").alias("b")), "leader")
-                  .join(where.select("node", F.col("at").alias("a")), "node"))
+        placed = (pairs.join(spread(where.select(F.col("node").alias("leader"), F.col("at").alias("b"))), "leader")
+                  .join(spread(where.select("node", F.col("at").alias("a"))), "node"))
         return materialize(similar(placed, folder, least), "links")
 
     links = rows.sparkSession.createDataFrame([], "node long, leader long")
     for turn in range(ROUNDS):
         if turn:
-            left = materialize(pairs.join(found, ["node", "leader"], "left_anti").select("bucket", "node", "met"), "members")
+            left = materialize(pairs.join(spread(found), ["node", "leader"], "left_anti").select("bucket", "node", "met"), "members")
         leaders = left.groupBy("bucket").agg(F.max(F.struct("met", "node")).alias("top"), F.count("*").alias("n")).where("n > 1").select("bucket", F.col("top.node").alias("leader"))
-        pairs = left.join(leaders, "bucket").where("node <> leader")
+        pairs = left.join(spread(leaders), "bucket").where("node <> leader")
         found = matches(pairs.select("node", "leader").distinct())
         if found.isEmpty():
             break
         links = links.unionByName(found)
-    roots = where.join(components(links), "node", "left").select("node", "at", F.coalesce("root", "node").alias("root"))
+    roots = where.join(spread(components(links)), "node", "left").select("node", "at", F.coalesce("root", "node").alias("root"))
     size = F.col("at.size")
-    buckets_left = materialize(mixed(met.join(roots, "node").select(F.col("bucket").alias("key"), "node", "root", size.alias("size"), size.alias("place"))), "mixed")
+    buckets_left = materialize(mixed(met.join(spread(roots), "node").select(F.col("bucket").alias("key"), "node", "root", size.alias("size"), size.alias("place"))), "mixed")
     links = links.unionByName(matches(across(buckets_left.where(F.col("members") <= SMALL), least)))
-    crowded = materialize(buckets_left.where(F.col("members") > SMALL).select("node", "root").distinct().join(where, "node"), "crowded")
+    crowded = materialize(buckets_left.where(F.col("members") > SMALL).select("node", "root").distinct().join(spread(where), "node"), "crowded")
     if not crowded.isEmpty():
-        rare = rare_shingles(crowded, folder, least).join(crowded.select("node", "root"), "node")
+        rare = rare_shingles(crowded, folder, least).join(spread(crowded.select("node", "root")), "node")
         links = links.unionByName(matches(across(materialize(mixed(materialize(rare, "rare-shingles")), "mixed"), least)))
-    named = rows.select("doc_id", "same").join(components(links).withColumnRenamed("node", "same"), "same", "left").withColumn("root", F.coalesce("root", "same"))
+    named = rows.select("doc_id", "same").join(spread(components(links).withColumnRenamed("node", "same")), "same", "left").withColumn("root", F.coalesce("root", "same"))
     classes = named.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return named.join(classes, "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
+    return named.join(spread(classes), "root", "left").select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
 def document_near_copies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -128,6 +128,11 @@ def test_near_copies(spark):
     assert near_copies.near_copies(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_near_copies_send_no_table_through_the_driver(spark):
+    texts = [" ".join(f"w{i * k % 97}" for i in range(40)) for k in (1, 1, 2, 3)]
+    assert "Broadcast" not in near_copies.near_copies(frame(spark, texts))._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("count", [16, 160])
 def test_near_copies_in_one_bucket_equal_brute_force(spark, monkeypatch, count):
     rng, signed = random.Random(count), near_copies.signed
