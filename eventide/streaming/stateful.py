@@ -10,7 +10,7 @@ with it; outputs are emitted once, in append mode.
   live run.
 * :func:`first_end_stream` decides every start by the arrival clock: matched, or timed out.
 * :func:`unseen_offsets` passes each message on once and keeps ranges of the offsets seen.
-* :func:`presence_stream` keeps one small state per user and area, and reports it once it has ended.
+* :func:`presence_stream` keeps little per user and area, and reports a presence once it has ended.
 * :func:`dwell_stream` holds ``(first, last, touched)`` per area for each user
   and handles rows in arrival order; with a TTL, an arrival-time timer drops
   areas untouched for that long.
@@ -19,7 +19,7 @@ with it; outputs are emitted once, in append mode.
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -32,6 +32,49 @@ import eventide.streaming.stateful as _this
 
 cloudpickle.register_pickle_by_value(_this)
 
+#: So many states are shared by all keys of a stream.
+SHARED_STATES = 256
+
+
+def by_shared_state(df: DataFrame, key: Sequence[str], columns: Sequence[str], step: Callable, output_schema: str, time_col: str) -> DataFrame:
+    """Run ``step`` for every key with new rows or something kept; keys share ``SHARED_STATES`` states by hash.
+
+    A call for a state costs far more than a row does, so quiet keys are handled many at a time.
+
+    ``step(key, rows, kept, watermark)`` gets the new rows of a key as tuples of ``columns``, what it kept (None at
+    first) and the watermark of ``time_col`` in milliseconds. It returns the output rows, what to keep as JSON can
+    write it (None for nothing), and the watermark at which it has to be called again.
+    """
+    names = [field.split()[0] for field in output_schema.split(", ")]
+
+    def call(_, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        kept = {tuple(k): value for k, value in json.loads(state.get[0])} if state.exists else {}
+        new = {}
+        if not state.hasTimedOut:
+            for pdf in batches:
+                for k, row in zip(zip(*(pdf[c].tolist() for c in key)), zip(*(pdf[c].tolist() for c in columns))):
+                    new.setdefault(k, []).append(row)
+        watermark = state.getCurrentWatermarkMs()
+        out, keeps, due = [], [], []
+        for k in kept | new:
+            rows, keep, wait = step(k, new.get(k, []), kept.get(k), watermark)
+            out += rows
+            if keep is not None:
+                keeps.append((k, keep))
+                due.append(wait)
+        if keeps:
+            state.update((json.dumps(keeps),))
+            state.setTimeoutTimestamp(max(min(due), watermark + 1))
+        elif state.exists:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=names, dtype=object)
+
+    shared = F.pmod(F.hash(*key), F.lit(SHARED_STATES)).alias("_state")
+    return df.select(*key, *columns, time_col, shared).groupBy("_state").applyInPandasWithState(
+        call, output_schema, "kept string", "append", GroupStateTimeout.EventTimeTimeout)
+
+
 PATTERN_STATE = "starts string, ends string"
 
 
@@ -218,16 +261,15 @@ def presence_stream(tokens: DataFrame, gap_ms: int, ttl_ms: int, arrival_col: st
     them and then take their turn in order of arrival, so results depend neither on batches nor on stops.
     A redelivered copy arrives with its message: it is skipped while that waits, or is late afterwards.
 
-    Every user and area has a state and a timer of its own, which Spark drops once the presence has ended.
+    What is kept of a user and area goes once the presence has ended.
     """
-    ttl_us, columns = 1000 * ttl_ms, [field.split()[0] for field in PRESENCE_SCHEMA.split(", ")]
+    ttl_us = 1000 * ttl_ms
 
-    def step(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting, live = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], None)
-        if not state.hasTimedOut:
-            arrived = (row for pdf in batches for row in zip(*(pdf[c].tolist() for c in ("_us", "kpartition", "koffset", "pos", "t_ms", "_ts_us"))))
-            waiting = [list(row) for row in sorted({*map(tuple, waiting), *arrived})]
-        passed = state.getCurrentWatermarkMs() * 1000
+    def step(key, rows, kept, watermark):
+        waiting, live = kept or ([], None)
+        if rows:
+            waiting = sorted({*map(tuple, waiting), *rows})
+        passed = watermark * 1000
         out = []
 
         def end():
@@ -252,19 +294,13 @@ def presence_stream(tokens: DataFrame, gap_ms: int, ttl_ms: int, arrival_col: st
         if live and live["seen"] + ttl_us <= passed:
             end()
             live = None
-        if waiting or live:
-            state.update((json.dumps(waiting), json.dumps(live)))
-            due = min([row[0] for row in waiting[:1]] + ([live["seen"] + ttl_us] if live else []))
-            state.setTimeoutTimestamp(max(due, passed) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=columns, dtype=object)
+        if not waiting and not live:
+            return out, None, None
+        due = min([row[0] for row in waiting[:1]] + ([live["seen"] + ttl_us] if live else []))
+        return out, (waiting, live), due // 1000 + 1
 
-    slim = tokens.select("user_id", "area", "kpartition", "koffset", "pos", "t_ms", F.unix_micros(arrival_col).alias("_us"),
-                         F.unix_micros("ts").alias("_ts_us"), arrival_col)
-    return slim.groupBy("user_id", "area").applyInPandasWithState(
-        step, PRESENCE_SCHEMA, "waiting string, live string", "append", GroupStateTimeout.EventTimeTimeout)
+    timed = tokens.withColumn("_us", F.unix_micros(arrival_col)).withColumn("_ts_us", F.unix_micros("ts"))
+    return by_shared_state(timed, ["user_id", "area"], ["_us", "kpartition", "koffset", "pos", "t_ms", "_ts_us"], step, PRESENCE_SCHEMA, arrival_col)
 
 
 DWELL_STATE = "areas string"

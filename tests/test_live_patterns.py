@@ -15,7 +15,7 @@ from eventide.sources.feeds import FEED_SCHEMA, read_feed
 from eventide.streaming import jobs
 from eventide.streaming.run import run_available
 from eventide.streaming.sources import drop_copies, feed_file_stream
-from eventide.streaming.stateful import merged_ranges
+from eventide.streaming.stateful import SHARED_STATES, merged_ranges
 
 START = datetime(2026, 3, 2, tzinfo=timezone.utc)
 END = datetime(2100, 1, 1, tzinfo=timezone.utc)
@@ -157,3 +157,13 @@ def test_retries_count_once(spark, stops):
     bounds = [0, *stops, len(rows)]
     out = restarted(spark, [rows[a:b] for a, b in zip(bounds, bounds[1:])] + [[("payments", 0, 99, None, "x,y,0,0", END)]], jobs.first_sends_stream)
     assert sorted((r.kpartition, r.koffset) for r in spark.read.parquet(out).collect()) == [(0, 0), (0, 1), (0, 3), (0, 4)]
+
+
+@pytest.mark.parametrize(("job", "value"), [
+    (jobs.area_presence_stream, "u{},A,2026-03-02 00:00:00"),
+])
+def test_quiet_keys_share_states(spark, job, value):
+    base = fresh_path(spark, "quiet")
+    spark.createDataFrame([message(i, i, value.format(i)) for i in range(600)], FEED_SCHEMA).coalesce(1).write.parquet(f"{base}/in")
+    query = run_available(job(feed_file_stream(spark, f"{base}/in"), f"{base}/out", f"{base}/checkpoint"))
+    assert 0 < query.recentProgress[0].stateOperators[0].numRowsTotal <= SHARED_STATES
