@@ -19,6 +19,7 @@ with it; outputs are emitted once, in append mode.
 from __future__ import annotations
 
 import json
+from bisect import bisect_right
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -75,9 +76,6 @@ def by_shared_state(df: DataFrame, key: Sequence[str], columns: Sequence[str], s
         call, output_schema, "kept string", "append", GroupStateTimeout.EventTimeTimeout)
 
 
-PATTERN_STATE = "starts string, ends string"
-
-
 def followed_by_stream(
     df: DataFrame,
     key: str,
@@ -100,51 +98,36 @@ def followed_by_stream(
     cols = [time_ms, *tiebreak, *payload]
     n_order = 1 + len(tiebreak)
 
-    def step(key_tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        starts, ends = ([], []) if not state.exists else (json.loads(state.get[0]), json.loads(state.get[1]))
-        if not state.hasTimedOut:
-            # A redelivered copy repeats the order columns (time and tiebreak); skip it.
-            seen = {tuple(r[:n_order]) for r in starts} | {tuple(r[:n_order]) for r in ends}
-            for pdf in batches:
-                values = [pdf[c].tolist() for c in cols]
-                for rec, is_start, is_end in zip(zip(*values), pdf[start_col].tolist(), pdf[end_col].tolist()):
-                    rec = list(rec)
-                    if tuple(rec[:n_order]) in seen:
-                        continue
-                    seen.add(tuple(rec[:n_order]))
-                    if is_start:
-                        starts.append(rec)
-                    if is_end:
-                        ends.append(rec)
-        wm = state.getCurrentWatermarkMs()
+    def step(key_value, rows, kept, wm):
+        starts, ends = kept or ([], [])
+        # A redelivered copy repeats the order columns (time and tiebreak); skip it.
+        seen = {tuple(r[:n_order]) for r in starts} | {tuple(r[:n_order]) for r in ends}
+        for *rec, is_start, is_end in rows:
+            if tuple(rec[:n_order]) in seen:
+                continue
+            seen.add(tuple(rec[:n_order]))
+            if is_start:
+                starts.append(rec)
+            if is_end:
+                ends.append(rec)
         ends.sort(key=lambda r: r[:n_order])
+        places = [r[:n_order] for r in ends]
         out, keep = [], []
         for s in starts:
             if s[0] + within_ms <= wm:
-                nxt = next((e for e in ends if e[:n_order] > s[:n_order]), None)
-                if nxt is not None and nxt[0] - s[0] < within_ms:
-                    out.append([key_tuple[0], *s, *nxt])
+                nxt = bisect_right(places, s[:n_order])
+                if nxt < len(ends) and ends[nxt][0] - s[0] < within_ms:
+                    out.append([*key_value, *s, *ends[nxt]])
             else:
                 keep.append(s)
         floor = min([s[0] for s in keep], default=wm)
         ends = [e for e in ends if e[0] >= min(floor, wm)]
-        if keep or ends:
-            state.update((json.dumps(keep), json.dumps(ends)))
-            if keep:
-                due = min(s[0] for s in keep) + within_ms
-            else:
-                due = max(e[0] for e in ends) + within_ms
-            state.setTimeoutTimestamp(max(due, wm + 1))
-        else:
-            state.remove()
-        if out:
-            names = [key] + [f"start_{c}" for c in cols] + [f"end_{c}" for c in cols]
-            yield pd.DataFrame(out, columns=names)
+        if not keep and not ends:
+            return out, None, None
+        due = min(s[0] for s in keep) if keep else max(e[0] for e in ends)
+        return out, (keep, ends), due + within_ms
 
-    slim = df.select(key, *cols, start_col, end_col, watermark_col)
-    return slim.groupBy(key).applyInPandasWithState(
-        step, output_schema, PATTERN_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    return by_shared_state(df, [key], [*cols, start_col, end_col], step, output_schema, watermark_col)
 
 
 def first_end_stream(
