@@ -156,40 +156,32 @@ def first_end_stream(
     cols = [*order, *payload]
     nothing = [None] * len(cols)
 
-    def step(key_tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        waiting, starts = (json.loads(state.get[0]), json.loads(state.get[1])) if state.exists else ([], [])
-        if not state.hasTimedOut:
-            known = {tuple(row[0][: len(order)]) for row in waiting}
-            for pdf in batches:
-                for row, is_start, is_end in zip(zip(*(pdf[c].tolist() for c in cols)), pdf[start_col].tolist(), pdf[end_col].tolist()):
-                    if row[: len(order)] not in known:
-                        known.add(row[: len(order)])
-                        waiting.append([list(row), is_start, is_end])
-        passed = state.getCurrentWatermarkMs() * 1000
+    def step(key_value, rows, kept, watermark):
+        waiting, starts = kept or ([], [])
+        known = {tuple(row[0][: len(order)]) for row in waiting}
+        for *row, is_start, is_end in rows:
+            if tuple(row[: len(order)]) not in known:
+                known.add(tuple(row[: len(order)]))
+                waiting.append([row, is_start, is_end])
+        passed = watermark * 1000
         waiting.sort(key=lambda row: row[0][: len(order)])
         turn = next((i for i, row in enumerate(waiting) if row[0][0] > passed), len(waiting))
         out = []
         for row, is_start, is_end in waiting[:turn]:
             if is_end:
-                out += [[key_tuple[0], *s, *(row if row[0] - s[0] < within_us else nothing)] for s in starts]
+                out += [[*key_value, *s, *(row if row[0] - s[0] < within_us else nothing)] for s in starts]
                 starts = []
             if is_start:
                 starts.append(row)
         waiting = waiting[turn:]
-        out += [[key_tuple[0], *s, *nothing] for s in starts if s[0] + within_us <= passed]
+        out += [[*key_value, *s, *nothing] for s in starts if s[0] + within_us <= passed]
         starts = [s for s in starts if s[0] + within_us > passed]
-        if waiting or starts:
-            state.update((json.dumps(waiting), json.dumps(starts)))
-            due = min([row[0][0] for row in waiting[:1]] + [s[0] + within_us for s in starts[:1]])
-            state.setTimeoutTimestamp(max(due, passed) // 1000 + 1)
-        elif state.exists:
-            state.remove()
-        if out:
-            names = [key] + [f"start_{c}" for c in cols] + [f"end_{c}" for c in cols]
-            yield pd.DataFrame(out, columns=names, dtype=object)
+        if not waiting and not starts:
+            return out, None, None
+        due = min([row[0][0] for row in waiting[:1]] + [s[0] + within_us for s in starts[:1]])
+        return out, (waiting, starts), due // 1000 + 1
 
-    return df.select(key, *cols, start_col, end_col, arrival_col).groupBy(key).applyInPandasWithState(
-        step, output_schema, "waiting string, starts string", "append", GroupStateTimeout.EventTimeTimeout)
+    return by_shared_state(df, [key], [*cols, start_col, end_col], step, output_schema, arrival_col)
 
 
 #: Offsets of a partition are kept in blocks of this many, each with a state of its own.

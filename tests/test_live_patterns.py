@@ -162,6 +162,7 @@ def test_retries_count_once(spark, stops):
 @pytest.mark.parametrize(("job", "value"), [
     (jobs.area_presence_stream, "u{},A,2026-03-02 00:00:00"),
     (jobs.payment_alert_stream, "u{},succeed,1,1772409600000"),
+    (jobs.spend_alert_stream, "u{},99,ok"),
 ])
 def test_quiet_keys_share_states(spark, job, value):
     base = fresh_path(spark, "quiet")
