@@ -7,12 +7,16 @@ whose sample needs the fewest phrases, normalised by the sample's length, wins.
 All blocks of a batch take each step together, so one array lookup moves thousands of
 parses by one byte. A parse starts anew every ``BLOCK`` bytes, which adds at most one phrase
 to each block in every language.
+
+Each automaton is built once, by a task of its own, and written to the job's shared folder.
+Workers map it from there, so that all workers of a machine share one copy.
 """
 
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from collections.abc import Iterator
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventide.llm.bytes import text_blocks
+from eventide.llm.store import open_array, write_array
+from eventide.session import fresh_path
 
 #: The sample a language is learned from: so many passages, of so many characters at most.
 SAMPLE_PASSAGES = 300
@@ -71,11 +77,17 @@ class CrossParser:
         self.code[[b for b in range(128) if b not in LETTERS]] = 1
         self.code[seen] = np.arange(3, 3 + len(seen))
         self.width = 3 + len(seen)
-        self.tables = [self.table(suffix_automaton(texts[k])) for k in self.names]
-        self.weights = np.array([math.log2(len(texts[k]) + 2) for k in self.names])
+        self.texts = [texts[k] for k in self.names]
+        self.weights = np.array([math.log2(len(text) + 2) for text in self.texts])
+
+    @cached_property
+    def tables(self) -> list[np.ndarray]:
+        """The table of each language, in the order of ``names``."""
+        return [self.table(text) for text in self.texts]
 
-    def table(self, follow: list[dict[int, int]]) -> np.ndarray:
+    def table(self, text: bytes) -> np.ndarray:
         """For state and code: the next state, times two, plus one where a new phrase begins."""
+        follow = suffix_automaton(text)
         steps = np.full((len(follow), self.width), -1, np.int32)
         for state, edges in enumerate(follow):
             for byte, to in edges.items():
@@ -120,9 +132,27 @@ class CrossParser:
         return order[:, 0], np.clip(lead, 0, 1)
 
 
+def write_tables(spark: SparkSession, samples: dict[str, str]) -> str:
+    """Build the table of each language in a task of its own; returns the folder they lie in."""
+    folder = fresh_path(spark, "language-tables")
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            model = CrossParser(samples)
+            for k in batch["id"].to_pylist():
+                write_array(folder, str(k), model.table(model.texts[k]))
+            yield batch
+
+    spark.range(0, len(samples), 1, len(samples)).mapInArrow(build, "id long").collect()
+    return folder
+
+
 @lru_cache(maxsize=1)
-def parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
-    return CrossParser(dict(samples))
+def parser(samples: tuple[tuple[str, str], ...], folder: str) -> CrossParser:
+    """A parser with the tables that ``write_tables`` laid down."""
+    model = CrossParser(dict(samples))
+    model.tables = [open_array(folder, str(k)) for k in range(len(model.names))]
+    return model
 
 
 def learn_samples(labelled: DataFrame, passages: int = SAMPLE_PASSAGES) -> dict[str, str]:
@@ -150,12 +180,15 @@ def with_language(docs: DataFrame, samples: dict[str, str], text: str = "text",
     with score 0. The score is how much cheaper the winner parses than the runner-up.
     Languages that tie are taken in code-point order.
     """
-    learned = tuple(sorted(samples.items()))
-    shared = docs.sparkSession.sparkContext.broadcast(learned)
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    if not samples:
+        return docs.withColumn(name, nothing)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(sorted(samples.items())))
+    folder = write_tables(docs.sparkSession, samples)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")
     def identify(texts: pa.Array) -> pa.Array:
-        model = parser(shared.value)
+        model = parser(shared.value, folder)
         langs, scores = [pa.array([], pa.string())], [np.zeros(0)]
         for _, data, ends in text_blocks(texts):
             winner, lead = model.best(model.phrases(data, ends))
@@ -165,9 +198,6 @@ def with_language(docs: DataFrame, samples: dict[str, str], text: str = "text",
 
     # So marked, the texts are parsed once even if a filter reads the result.
     identify = identify.asNondeterministic()
-    nothing = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    if not learned:
-        return docs.withColumn(name, nothing)
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     return docs.withColumn(name, F.when(has_letter, identify(F.lower(F.col(text)))).otherwise(nothing))
 

@@ -43,6 +43,8 @@ BANDS = 20
 ROWS = 5
 #: Mixed buckets of at most this many texts are compared in full, larger ones by their rarest shingles.
 SMALL = 16
+#: So many texts are hashed at once.
+HASHED = 500
 STEP = np.uint64(0xD1342543DE82EF95)
 SIGNED = "doc_id long, same long, buckets array<long>, file string, start long, size int"
 
@@ -80,15 +82,21 @@ def buckets(holder: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def text_words(column: pa.Array) -> Iterator[np.ndarray]:
+    """The word hashes of each text in order; only ``HASHED`` texts are held hashed at a time."""
+    for first in range(0, len(column), HASHED):
+        hashes, sizes = tokens(column.slice(first, HASHED))
+        for end, size in zip(np.cumsum(sizes), sizes, strict=True):
+            yield hashes[end - size : end - 1]
+
+
 def signed(docs: DataFrame, folder: str) -> DataFrame:
     """Fingerprint, buckets and shingle set of each text; the sets lie in ``folder``, by file and offset."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            hashes, sizes = tokens(batch["text"])
-            ends, rows, sets, start, file = np.cumsum(sizes), [], [], 0, uuid.uuid4().hex
-            for end, size in zip(ends, sizes, strict=True):
-                words = hashes[end - size : end - 1]
+            rows, sets, start, file = [], [], 0, uuid.uuid4().hex
+            for words in text_words(batch["text"]):
                 if not len(words):
                     rows.append((None, None, None, 0, 0))
                     continue
@@ -235,7 +243,8 @@ def near_copies(docs: DataFrame, least: float = SIMILAR) -> DataFrame:
                   .join(spread(where.select("node", F.col("at").alias("a"))), "node"))
         return materialize(similar(placed, folder, least), "links")
 
-    links = rows.sparkSession.createDataFrame([], "node long, leader long")
+    # An empty range needs no Python workers, which an empty list would start on every machine.
+    links = rows.sparkSession.range(0).select(F.col("id").alias("node"), F.col("id").alias("leader"))
     for turn in range(ROUNDS):
         if turn:
             left = materialize(pairs.join(spread(found), ["node", "leader"], "left_anti").select("bucket", "node", "met"), "members")

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,25 @@ def test_languages(spark):
     assert language.with_language(frame(spark, texts), {}).where("language.lang_pred <> 'und'").isEmpty()
 
 
+def test_workers_map_language_tables_instead_of_holding_them(spark):
+    made_up = {"xx": "lorem ipsum dolor sit amet ", "yy": "zug kraft wagen strom netz "}
+    mapped = language.parser(tuple(made_up.items()), language.write_tables(spark, made_up)).tables
+    own = language.CrossParser(made_up).tables
+    assert [t.tolist() for t in mapped] == [t.tolist() for t in own]
+    # What is mapped from a file can't be written to.
+    assert not any(t.flags.writeable for t in mapped)
+
+
+def test_few_texts_are_hashed_at_once(monkeypatch, odd_texts):
+    sizes = []
+    monkeypatch.setattr(near_copies, "HASHED", 3)
+    monkeypatch.setattr(near_copies, "tokens", lambda column: sizes.append(len(column)) or ngrams.tokens(column))
+    words = [w.tolist() for w in near_copies.text_words(pa.array(odd_texts))]
+    hashes, lengths = ngrams.tokens(pa.array(odd_texts))
+    assert words == [w[:-1].tolist() for w in np.split(hashes, np.cumsum(lengths)[:-1])]
+    assert max(sizes) == 3
+
+
 def test_language_samples_hold_different_texts(spark):
     texts = ["the same text"] * 400 + [f"word {chr(97 + i)}" for i in range(20)]
     samples = language.learn_samples(spark.createDataFrame([(t, "xx") for t in texts], "text string, lang string"))
