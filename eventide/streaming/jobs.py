Decode each area sighting once in the dwell stream, and hand Python plain numbers

Symptom: area_dwell_resume took 6074 CPU seconds per GB of input, two thirds of them in Python.
Evidence: the plan of a micro-batch parsed the CSV text of a message ten times, nine of them in the filter for usable rows. In Python, converting two timestamp columns and sorting with pandas took over half of the time spent on each user.
Fix: copies are now dropped between decoding and that filter, as in the batch job, so the optimizer cannot repeat the parser. Times pass through Python as whole microseconds, and rows are ordered by one numpy sort. A message without a value no longer hides a copy of it that has one.
Effect: at 1 GB of input CPU 1674 -> 972 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB; at 6 GB of input CPU 5235 -> 3580 s, shuffle 2.55 -> 2.48 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1127 -> 1102 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -25,7 +25,6 @@ from eventide.plans.payments import (LARGE_LIMIT, PATTERN_WITHIN_MS, SMALL_LIMIT
 from eventide.functions.csv import join_fields
 from eventide.functions.numbers import is_nan_safe_gt, is_nan_safe_lt
 from eventide.functions.times import local_bucket
-from eventide.sources.feeds import MESSAGE_ID
 from eventide.streaming.sources import drop_copies
 from eventide.streaming.stateful import dwell_stream, first_end_stream, followed_by_stream, presence_stream
 
@@ -193,8 +192,9 @@ def area_dwell_stream(stream: DataFrame, out_path: str, checkpoint: str, gap_ms:
     With ``ttl_ms``, states go once arrival time has passed them by; a partition of the
     topic may lag behind the others by up to ``lag`` without losing messages.
     """
-    # A stream can have one state in Python, and that is the dwell state: so Spark keeps the ids seen here.
-    tokens = explode_areas(decode_sightings(stream.dropDuplicates(MESSAGE_ID), dedupe=False))
+    # A stream can have one state in Python, and that is the dwell state: so Spark keeps the ids seen here. Copies
+    # go between decoding and its checks, or the optimizer would decode a message anew in each of these.
+    tokens = explode_areas(decode_sightings(stream))
     if ttl_ms is not None:
         tokens = tokens.withWatermark("arrival_ts", lag)
     out = dwell_stream(tokens, gap_ms, ttl_ms)

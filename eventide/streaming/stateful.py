@@ -279,14 +279,11 @@ def presence_stream(tokens: DataFrame, gap_ms: int, ttl_ms: int, arrival_col: st
 
 
 DWELL_STATE = "areas string"
+DWELL_SCHEMA = ("kpartition int, koffset bigint, pos int, user_id string, area string, ts_us bigint, t_ms bigint, "
+                "arrival_us bigint, stay_ms bigint")
 
 
-def dwell_stream(
-    tokens: DataFrame,
-    gap_ms: int,
-    ttl_ms: int | None = None,
-    output_schema: str = "kpartition int, koffset bigint, pos int, user_id string, area string, ts timestamp, stay_ms bigint",
-) -> DataFrame:
+def dwell_stream(tokens: DataFrame, gap_ms: int, ttl_ms: int | None = None) -> DataFrame:
     """Streaming dwell time per token, in arrival order.
 
     State is kept per user as a map area -> (first, last, touched), so one call
@@ -294,7 +291,12 @@ def dwell_stream(
     ``kpartition, koffset, pos, user_id, area, ts, t_ms, arrival_ts`` and an
     arrival-time watermark, which drives the TTL timer: when it passes the
     oldest ``touched + ttl``, expired areas are dropped.
+
+    Times enter and leave Python as whole microseconds: Spark converts the columns of
+    every user on their own, and a timestamp takes far longer than a number.
     """
+    # The watermark belongs to this column, so a timer needs it.
+    clock = ["arrival_ts"] if ttl_ms is not None else []
 
     def step(key_tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         areas = json.loads(state.get[0]) if state.exists else {}
@@ -302,26 +304,27 @@ def dwell_stream(
         if state.hasTimedOut:
             areas = {a: v for a, v in areas.items() if v[2] / 1000 + ttl_ms > wm}
         else:
-            pdf = pd.concat(list(batches), ignore_index=True)
-            pdf = pdf.sort_values(["arrival_ts", "kpartition", "koffset", "pos"], kind="stable")
-            arrivals = pdf["arrival_ts"].astype("datetime64[us]").astype("int64").tolist()
-            stays = []
-            for area, t, arr in zip(pdf["area"].tolist(), pdf["t_ms"].tolist(), arrivals):
+            parts = list(batches)
+            pdf = pd.concat(parts, ignore_index=True) if len(parts) > 1 else parts[0]
+            order = np.lexsort([pdf[c] for c in ("pos", "koffset", "kpartition", "arrival_us")])  # nulls come last
+            names, times = pdf["area"].tolist(), pdf["t_ms"].tolist()
+            arrivals = pdf["arrival_us"].to_numpy(np.int64, na_value=np.iinfo(np.int64).min).tolist()
+            stays = np.zeros(len(pdf), np.int64)
+            for row in order.tolist():
+                area, t, arr = names[row], times[row], arrivals[row]
                 first, last, touched = areas.get(area, (None, None, None))
                 if ttl_ms is not None and touched is not None and arr - touched >= ttl_ms * 1000:
                     first = last = None
                 if first is None or t - last > gap_ms:
-                    stay, first, last = 0, t, t
+                    first = last = t
                 elif t - last >= 0:
-                    stay, last = t - first, t
-                elif t >= first:
-                    stay = 0
-                else:
-                    stay, first = 0, t
+                    stays[row], last = t - first, t
+                elif t < first:
+                    first = t
                 areas[area] = (first, last, arr)
-                stays.append(stay)
             if len(pdf):
-                yield pdf.assign(stay_ms=stays)[["kpartition", "koffset", "pos", "user_id", "area", "ts", "stay_ms"]]
+                pdf["stay_ms"] = stays
+                yield pdf.drop(columns=clock) if clock else pdf
         if not areas:
             state.remove()
             return
@@ -329,6 +332,8 @@ def dwell_stream(
         if ttl_ms is not None:
             state.setTimeoutTimestamp(max(min(v[2] for v in areas.values()) // 1000 + 1 + ttl_ms, wm + 1))
 
-    slim = tokens.select("kpartition", "koffset", "pos", "user_id", "area", "ts", "t_ms", "arrival_ts")
+    slim = tokens.select("kpartition", "koffset", "pos", "user_id", "area", F.unix_micros("ts").alias("ts_us"), "t_ms",
+                         F.unix_micros("arrival_ts").alias("arrival_us"), *clock)
     timeout = GroupStateTimeout.EventTimeTimeout if ttl_ms is not None else GroupStateTimeout.NoTimeout
-    return slim.groupBy("user_id").applyInPandasWithState(step, output_schema, DWELL_STATE, "append", timeout)
+    stays = slim.groupBy("user_id").applyInPandasWithState(step, DWELL_SCHEMA, DWELL_STATE, "append", timeout)
+    return stays.select("kpartition", "koffset", "pos", "user_id", "area", F.timestamp_micros("ts_us").alias("ts"), "stay_ms")

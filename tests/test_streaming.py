@@ -2,16 +2,18 @@
 
 import os
 import time
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
 from eventide.plans.areas import area_dwell_report
 from eventide.plans.classify import type_route_files
 from eventide.session import fresh_path
-from eventide.sources.feeds import read_feed
+from eventide.sources.feeds import FEED_SCHEMA, read_feed
 from eventide.streaming import jobs
 from eventide.streaming.run import run_available
 from eventide.streaming.sources import feed_file_stream
+from tests.helpers import BASE, rows_of
 
 
 def _local(p):
@@ -52,6 +54,30 @@ def test_dwell_stream_equals_batch(spark, data_dir):
     assert got == sorted(map(tuple, area_dwell_report(spark, root).select(*cols).collect()))
 
 
+def test_dwell_stream_decodes_once_and_keeps_odd_rows(spark, capsys):
+    # Made-up sightings: a repeated message, missing parts, and one instant with and without a partition and offset.
+    at = lambda s: BASE + timedelta(seconds=s)
+    rows = [("areas", 0, 1, None, "u,A|B,2026-03-02 00:00:10", at(1)),
+            ("areas", 0, 1, None, "u,A|B,2026-03-02 00:00:10", at(1)),
+            ("areas", None, 2, None, "u,A,2026-03-02 00:00:40", at(2)),
+            ("areas", 1, None, None, "u,A,2026-03-02 00:00:20", at(2)),
+            ("areas", 1, 3, None, "u,A,2026-03-02 00:00:30", at(2)),
+            ("areas", 1, 4, None, "u,|,2026-03-02 00:00:50", at(3)),
+            ("areas", 1, 5, None, ",A,2026-03-02 00:00:50", at(3)),
+            ("areas", 1, 6, None, "u,A,soon", at(3)),
+            ("areas", 1, 7, None, None, at(3)),
+            ("areas", 1, 8, None, "u,A,2026-03-02 00:05:40", None)]
+    base = fresh_path(spark, "odd_sightings")
+    spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.parquet(f"{base}/source")
+    query = run_available(jobs.area_dwell_stream(feed_file_stream(spark, f"{base}/source"), f"{base}/out", f"{base}/checkpoint"))
+    got = rows_of(spark.read.parquet(f"{base}/out").withColumn("s", F.unix_seconds("ts") - int(BASE.timestamp())), "s", "pos", "user_id", "area", "stay_ms")
+    assert got == [(10, 0, "u", "A", 0), (10, 1, "u", "B", 0), (20, 0, "u", "A", 0), (30, 0, "u", "A", 20_000),
+                   (40, 0, "u", "A", 30_000), (340, 0, "u", "A", 330_000)]
+    capsys.readouterr()
+    query.explain()
+    assert capsys.readouterr().out.count("from_csv") == 1
+
+
 def test_route_stream_equals_batch(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     feed = read_feed(spark, root, "typed_feed")
