Search the negatives of all positives of an anchor at once

Symptom: op11_one_bit_hard_negatives took 1591 CPU seconds per GB of input, 1326 of them in Python.
Evidence: an anchor was searched anew for each of its positives, though these differ only in the band of scores. A profile of the search shows two causes: bounds computed again from the one-bit codes, and nearly all vectors copied again for exact scores.
Fix: an anchor is written once with the list of scores it wants. Its bounds and scores are computed once, for a block of anchors by one matrix product, and each band picks its rows from them.
Effect: at 0.6 GB of input CPU 219 -> 176 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 10860 -> 1679 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 856 -> 77 s, peak JVM execution memory of a task 86 -> 86 MB; with hot keys, at 0.6 GB of input CPU 194 -> 162 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -91,37 +91,47 @@ class Codes:
 
 def reach(certain: np.ndarray, lower: np.ndarray, count: int) -> np.ndarray:
     """For each row: the ``count``-th largest lower bound among certain members, or minus infinity."""
-    if lower.shape[1] < count:
+    if (certain.sum(1) < count).all():
         return np.full((len(lower), 1), -np.inf)
     return -np.partition(np.where(certain, -lower, np.inf), count - 1, axis=1)[:, count - 1 : count]
 
 
-def best_in_band(codes: Codes, vectors: np.ndarray, ids: np.ndarray, anchors: np.ndarray, allowed: np.ndarray,
-                 least: np.ndarray, most: np.ndarray, count: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each anchor: its ``count`` highest-scoring allowed vectors with a score from ``least`` to ``most``.
+def in_reach(codes: Codes, anchors: np.ndarray, allowed: np.ndarray, least: np.ndarray, most: np.ndarray, count: int) -> np.ndarray:
+    """The vectors that can be among the ``count`` best of some anchor in one of its bands, by row."""
+    lower, upper = codes.intervals(anchors)
+    found = np.zeros(allowed.shape[1], bool)
+    for low, high in zip(least.T[:, :, None], most.T[:, :, None], strict=True):
+        certain = allowed & (lower >= low) & (upper <= high)
+        bar = np.maximum(reach(certain, lower, count), low)
+        found |= (allowed & (upper >= bar) & (lower <= high)).any(0)
+    return np.flatnonzero(found)
+
 
-    Ties go to the smaller id. Yields (anchor's row, vectors' rows, scores).
+def best_in_bands(codes: Codes, vectors: np.ndarray, ids: np.ndarray, anchors: np.ndarray, allowed: np.ndarray,
+                  least: np.ndarray, most: np.ndarray, count: int) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """For each anchor and each of its bands: the ``count`` highest-scoring allowed vectors with a score from ``least`` to ``most``.
+
+    Both hold a row for each anchor and a column for each band, with NaN where an anchor has fewer bands. All
+    bands share the intervals and the scores. Ties go to the smaller id. Yields (anchor's row, band's column,
+    vectors' rows, scores).
     """
-    lower, upper = codes.intervals(anchors)
-    certain = allowed & (lower >= least[:, None]) & (upper <= most[:, None])
-    bar = np.maximum(reach(certain, lower, count), least[:, None])
-    for row, column in enumerate(allowed & (upper >= bar) & (lower <= most[:, None])):
-        near = np.flatnonzero(column)
-        scores = vectors[near] @ anchors[row]
-        inside = (scores >= least[row]) & (scores <= most[row])
-        near, scores = near[inside], scores[inside]
+    rows = in_reach(codes, anchors, allowed, least, most, count)
+    every, allowed = anchors @ vectors[rows].T, allowed[:, rows]
+    for row, band in np.argwhere(~np.isnan(least)):
+        near = np.flatnonzero(allowed[row] & (every[row] >= least[row, band]) & (every[row] <= most[row, band]))
+        scores = every[row, near]
         if len(near) > count:
             # Everything that scores as high as the last place, before ties are settled by id.
             high = scores >= np.partition(scores, len(scores) - count)[len(scores) - count]
             near, scores = near[high], scores[high]
-        order = np.lexsort((ids[near], -scores))[:count]
-        yield row, near[order], scores[order]
+        order = np.lexsort((ids[rows[near]], -scores))[:count]
+        yield row, band, rows[near[order]], scores[order]
 
 
 def write_anchors(anchors: DataFrame) -> tuple[str, dict[int, list[str]]]:
     """Write (vec_id, label, v, wanted) rows to the shared folder; the file names by size of the vectors.
 
-    ``wanted`` is the score that a pair is measured by, or null where there is none yet.
+    ``wanted`` lists the scores that the anchor's pairs are measured by, or one null where there are none yet.
     """
     folder = fresh_path(anchors.sparkSession, "anchors")
 
@@ -129,13 +139,16 @@ def write_anchors(anchors: DataFrame) -> tuple[str, dict[int, list[str]]]:
         part, n = TaskContext.get().partitionId(), 0
         for batch in batches:
             sizes = np.diff(batch["v"].offsets.to_numpy())
-            wanted = batch["wanted"].fill_null(np.nan).to_numpy(zero_copy_only=False)
-            keys = np.stack([batch[c].cast(pa.int64()).to_numpy(zero_copy_only=False) for c in ("vec_id", "label")] + [wanted.view(np.int64)], 1)
+            counts = np.diff(batch["wanted"].offsets.to_numpy())
+            wanted = np.full((len(counts), counts.max(initial=0)), np.nan)
+            wanted[np.arange(wanted.shape[1]) < counts[:, None]] = batch["wanted"].flatten().fill_null(np.nan).to_numpy(zero_copy_only=False)
+            keys = np.stack([batch[c].cast(pa.int64()).to_numpy(zero_copy_only=False) for c in ("vec_id", "label")], 1)
             for size in np.unique(sizes):
                 rows = np.flatnonzero(sizes == size)
                 data = batch["v"].take(pa.array(rows)).flatten().to_numpy(zero_copy_only=False).reshape(len(rows), size)
                 name = f"{part}-{(n := n + 1)}"
                 write_array(folder, f"{name}-keys", keys[rows])
+                write_array(folder, f"{name}-wanted", wanted[rows])
                 write_array(folder, f"{name}-vectors", data)
                 yield pa.RecordBatch.from_pydict({"size": pa.array([size], pa.int32()), "name": [name]})
 
@@ -146,7 +159,7 @@ def write_anchors(anchors: DataFrame) -> tuple[str, dict[int, list[str]]]:
 
 
 def search(rows: DataFrame, anchors: DataFrame, allowed: Callable[..., np.ndarray], band: Callable[..., tuple], count: int) -> DataFrame:
-    """(anchor_id, other_id, wanted, score): each task's ``count`` best rows for every anchor.
+    """(anchor_id, other_id, wanted, score): each task's ``count`` best rows for every anchor and score it wants.
 
     ``allowed(labels, anchor_labels)`` compares labels, and ``band(wanted)`` gives the least and the
     largest score. An anchor never finds its own id. Only vectors of one length meet.
@@ -161,15 +174,15 @@ def search(rows: DataFrame, anchors: DataFrame, allowed: Callable[..., np.ndarra
             vectors = part["v"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(ids), size)
             codes = Codes(vectors)
             for name in files.get(int(size), []):
-                keys, data = open_array(folder, f"{name}-keys"), open_array(folder, f"{name}-vectors")
+                keys, scores_of, data = (open_array(folder, f"{name}-{part}") for part in ("keys", "wanted", "vectors"))
                 for start in range(0, len(keys), ANCHORS_AT_ONCE):
-                    own, label, wanted = np.array(keys[start : start + ANCHORS_AT_ONCE]).T
-                    wanted = np.ascontiguousarray(wanted).view(np.float64)
+                    some = slice(start, start + ANCHORS_AT_ONCE)
+                    (own, label), wanted = np.array(keys[some]).T, np.array(scores_of[some])
                     fits = allowed(labels[None, :], label[:, None]) & (ids[None, :] != own[:, None])
-                    for row, near, scores in best_in_band(codes, vectors, ids, np.array(data[start : start + ANCHORS_AT_ONCE]), fits, *band(wanted), count):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(np.full(len(near), own[row])), pa.array(ids[near]), pa.array(np.full(len(near), wanted[row])), pa.array(scores)],
-                            ["anchor_id", "other_id", "wanted", "score"])
+                    best = [(np.full(len(near), own[row]), ids[near], np.full(len(near), wanted[row, column]), scores) for row, column, near, scores
+                            in best_in_bands(codes, vectors, ids, np.array(data[some]), fits, *band(wanted), count)]
+                    if best:
+                        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*best, strict=True)], ["anchor_id", "other_id", "wanted", "score"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -196,13 +209,14 @@ def hard_negatives(rows: DataFrame, anchors: DataFrame, positives: int = POSITIV
     Returns anchor_id, positive_id, rank (from 1), negative_id, positive_score, negative_score.
     """
     anchors = materialize(anchors.groupBy("vec_id").agg(F.min(F.struct("label", "v")).alias("a")).select("vec_id", "a.*"), "anchors")
-    everything = lambda wanted: (np.full(len(wanted), -np.inf), np.full(len(wanted), np.inf))
-    same = search(rows, anchors.withColumn("wanted", F.lit(None).cast("double")), np.equal, everything, positives)
+    everything = lambda wanted: (np.full(wanted.shape, -np.inf), np.full(wanted.shape, np.inf))
+    same = search(rows, anchors.withColumn("wanted", F.array(F.lit(None).cast("double"))), np.equal, everything, positives)
     best = Window.partitionBy("anchor_id").orderBy(F.desc("score"), "other_id")
     chosen = materialize(same.withColumn("place", F.row_number().over(best)).where(F.col("place") <= positives)
                          .select("anchor_id", F.col("other_id").alias("positive_id"), F.col("score").alias("positive_score"), "place"), "positives")
-    # Positives of equal score want the same negatives, so these are searched once.
-    wanted = chosen.select(F.col("anchor_id").alias("vec_id"), F.col("positive_score").alias("wanted")).distinct().join(anchors, "vec_id")
+    # Positives of equal score want the same negatives, so these are searched once. An anchor meets each row once for all its positives.
+    wanted = (chosen.select(F.col("anchor_id").alias("vec_id"), "positive_score").distinct()
+              .groupBy("vec_id").agg(F.collect_list("positive_score").alias("wanted")).join(anchors, "vec_id"))
     # The scores are whole numbers, and so are the bounds once rounded inwards.
     within = lambda wanted: (np.ceil(band[0] * wanted / 100), np.floor(band[1] * wanted / 100))
     other = search(rows, wanted, np.not_equal, within, negatives)

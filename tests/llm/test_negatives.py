@@ -45,3 +45,24 @@ def test_no_anchors_or_one_label(spark):
     rows = spark.createDataFrame([(i, 1, [float(i), 1.0]) for i in range(5)], ROWS)
     assert negatives.hard_negatives(rows, rows.limit(0)).count() == 0
     assert negatives.hard_negatives(rows, rows).count() == 0
+
+
+def test_bands_of_an_anchor_share_one_search():
+    rng = np.random.default_rng(2)
+    vectors, ids = np.floor(rng.normal(size=(500, 8)) * 9), rng.permutation(500)
+    anchors, allowed = vectors[:3], rng.random((3, 500)) < 0.7
+    least = np.array([[10.0, -50.0], [100.0, np.nan], [0.0, 5000.0]])
+    found = list(negatives.best_in_bands(negatives.Codes(vectors), vectors, ids, anchors, allowed, least, least + 80, 4))
+    assert [(row, band) for row, band, _, _ in found] == [(0, 0), (0, 1), (1, 0), (2, 0), (2, 1)]
+    for row, band, near, scores in found:
+        every = vectors @ anchors[row]
+        fits = [i for i in range(500) if allowed[row, i] and least[row, band] <= every[i] <= least[row, band] + 80]
+        assert near.tolist() == sorted(fits, key=lambda i: (-every[i], ids[i]))[:4] and scores.tolist() == every[near].tolist()
+
+
+def test_rows_that_repeat_an_id_each_take_part(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, i % 2, np.floor(40 * (1 + rng.normal(size=5))).tolist()) for i in range(60)]
+    frame = spark.createDataFrame(rows + rows[:20], ROWS)
+    got = negatives.hard_negatives(frame, frame.where("vec_id < 6")).collect()
+    assert {tuple(r) for r in got} == brute(rows + rows[:20], rows[:6]) != set()
