@@ -115,6 +115,26 @@ def test_language_model_of_nothing(spark):
     assert ngrams.with_scores(frame(spark, ["a b"]), model).first()["lm"]["n_known"] == 0
 
 
+def test_runs_hold_every_passage_once():
+    rng = np.random.default_rng(3)
+    sizes = [0, 99, 100, 350, 0, 40, 101, 700, 0]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    runs = repeats.Runs(np.concatenate([rng.integers(0, 200, 900), np.full(490, 7)]).astype(np.uint8), ends)
+    starts, owner = runs.passages(np.arange(len(runs.run)))
+    assert starts.tolist() == [a + i for a, n in zip(ends, sizes) for i in range(n - repeats.LENGTH + 1)]
+    assert (ends[runs.row[owner]] <= starts).all() and (starts + repeats.LENGTH <= ends[runs.row[owner] + 1]).all()
+    assert len(repeats.Runs(np.zeros(0, np.uint8), np.zeros(3, np.int64)).run) == 0
+
+
+def test_single_passages_are_found_without_anchors(tmp_path):
+    known = {"run": np.array([5, 8], np.uint64), "doc": np.array([1, 4]), "place": np.array([30, 0])}
+    for name, array in known.items():
+        write_array(str(tmp_path), f"passages-{name}-0", array)
+    asked = np.array([8, 5, 5, 5, 6], np.uint64)
+    before, _ = repeats.Index(str(tmp_path), "passages", 5).earlier(asked, asked, np.array([4, 1, 1, 0, 9]), np.array([0, 31, 30, 99, 9]))
+    assert before.tolist() == [False, True, False, False, False]
+
+
 def brute_repeats(texts):
     seen, out = set(), []
     for text in texts:
